@@ -251,10 +251,14 @@ def normality_test(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequenc
         F.kurtosis("value").alias("g2"),
     )
     full = grid(facts, [("cohort", [c for c, _ in cohorts]), ("metric", list(metrics))])
-    m = full.join(moments, ["cohort", "metric"], "left").withColumn("_b2", F.col("g2") + 3.0)
-    m = with_dagostino_k2(m, "n", "g1", "_b2")
     has_spread = F.col("n").isNotNull() & (F.col("n") > 0) & (F.col("m2") > 0)
     testable = has_spread & (F.col("n") >= 8)
+    # The statistic only runs on testable rows: a null n keeps the formula
+    # from dividing by zero on small samples.
+    m = full.join(moments, ["cohort", "metric"], "left").withColumns(
+        {"_b2": F.col("g2") + 3.0, "_n": F.when(testable, F.col("n"))}
+    )
+    m = with_dagostino_k2(m, "_n", "g1", "_b2")
     return m.select(
         "cohort",
         "metric",
@@ -276,9 +280,9 @@ def pooled_t_columns(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column,
     """
     df = (n1 + n2 - 2).cast("double")
     ss = F.coalesce((n1 - 1) * v1, F.lit(0.0)) + F.coalesce((n2 - 1) * v2, F.lit(0.0))
-    s2 = ss / df
-    ok = (df >= 1) & (s2 != 0)
-    t = (m1 - m2) / F.sqrt(s2 * (1.0 / n1 + 1.0 / n2))
+    s2 = F.try_divide(ss, df)
+    ok = (df >= 1) & (n1 > 0) & (n2 > 0) & (s2 != 0)
+    t = F.try_divide(m1 - m2, F.sqrt(s2 * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2))))
     return [
         F.when(ok, t).alias("t"),
         df.alias("df"),

@@ -292,3 +292,126 @@ def country_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.release_year_summary(_facts(spark, folder))
+
+
+# ---------------------------------------------------------------- classifiers
+
+
+def _feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier feature table, checkpointed to the shared folder.
+
+    Every classifier reads it several times (fit aggregates, extent,
+    positions, scoring); the checkpoint computes the clean-film pipeline
+    once and cuts the lineage, so a lost executor re-reads the files
+    instead of re-running the joins.
+    """
+    from reelstats.operators.features import feature_table
+    from reelstats.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return feature_table(_facts(spark, folder)).checkpoint(eager=True)
+
+
+def _year_split(spark: SparkSession, folder: str):
+    from reelstats.operators.features import split_by_year as split
+
+    return split(_feature_rows(spark, folder))
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import features
+
+    return features.feature_table(_facts(spark, folder))
+
+
+def random_split(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import features
+
+    return features.random_split(features.feature_table(_facts(spark, folder)), seed=42, test_share=0.25)
+
+
+def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import neighbours
+
+    train, test = _year_split(spark, folder)
+    return neighbours.knn_classify(train, test, k=40)
+
+
+def approx_knn_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import neighbours
+
+    train, test = _year_split(spark, folder)
+    return neighbours.knn_classify(train, test, k=40, approximate=True)
+
+
+def gaussian_nb_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import bayes
+
+    train, test = _year_split(spark, folder)
+    return bayes.gaussian_nb_classify(train, test)
+
+
+def _svm_rows(test: DataFrame, positions: DataFrame) -> DataFrame:
+    from reelstats.operators import neighbours
+    from reelstats.operators.features import FEATURES, LABEL
+
+    return neighbours.predict_rows(test, positions).select(
+        "wikidata_id", *FEATURES, F.col(LABEL).alias("truth"), F.col("prediction").cast("bigint")
+    )
+
+
+def kernel_svm_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import svm
+
+    train, test = _year_split(spark, folder)
+    return _svm_rows(test, svm.kernel_svm_positions(train, test, c=10.0, gamma=0.5))
+
+
+def linear_svm_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import svm
+
+    train, test = _year_split(spark, folder)
+    return _svm_rows(test, svm.linear_svm_positions(train, test, c=0.001))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import features
+
+    train, test = _year_split(spark, folder)
+    return features.standardize_features(train, test)
+
+
+def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import evaluate
+
+    train, test = _year_split(spark, folder)
+    return evaluate.prediction_table(train, test)
+
+
+def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import evaluate
+
+    train, test = _year_split(spark, folder)
+    return evaluate.model_accuracy(train, test)
+
+
+def misclassified_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import evaluate
+
+    return evaluate.misclassified_rows(knn_classify(spark, folder))
+
+
+def compare_models_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import evaluate
+
+    train, test = _year_split(spark, folder)
+    return evaluate.compare_models(train, test)
+
+
+def compare_models_random(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import evaluate, features
+
+    split = features.random_split(_feature_rows(spark, folder), seed=42, test_share=0.25)
+    train = split.filter(F.col("split") == "train").drop("split")
+    test = split.filter(F.col("split") == "test").drop("split")
+    return evaluate.compare_models(train, test)
