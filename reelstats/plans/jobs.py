@@ -415,3 +415,104 @@ def compare_models_random(spark: SparkSession, folder: str) -> DataFrame:
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     return evaluate.compare_models(train, test)
+
+
+# ---------------------------------------------------------------- outputs and streams
+
+
+def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """A fixed location in the shared folder for one job over one input folder.
+
+    Fixed, so that a rerun finds the previous checkpoint and output and
+    resumes or replaces them instead of starting a second copy.
+    """
+    import hashlib
+    import os
+
+    from reelstats.session import shared_folder
+
+    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(shared_folder(spark), "reelstats", job, tag)
+
+
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the director profile as CSV with a header line and read it back."""
+    import os
+
+    from reelstats.sources.files import read_csv_with_header, write_csv_with_header
+
+    profile = director_profile(spark, folder)
+    path = os.path.join(_work_dir(spark, "sink_csv", folder), "director_profile")
+    write_csv_with_header(profile, path)
+    return read_csv_with_header(spark, path, profile.schema)
+
+
+def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis from the four Parquet inputs of ``folder``, written to the shared folder."""
+    import os
+
+    from reelstats.plans.analysis import run_full_analysis
+    from reelstats.sources.tables import table_path
+
+    return run_full_analysis(
+        spark,
+        table_path(folder, "movies"),
+        table_path(folder, "awards"),
+        table_path(folder, "ratings"),
+        table_path(folder, "genres"),
+        os.path.join(_work_dir(spark, "full_analysis_run", folder), "outputs"),
+    )
+
+
+def rating_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.plans.report import rating_statistics_report as report
+
+    return report(_facts(spark, folder))
+
+
+def ratings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.ratings_latest_upsert(spark, table_stream_path(folder, "ratings"), _work_dir(spark, "ratings_latest_upsert", folder))
+
+
+def awards_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.awards_latest_upsert(spark, table_stream_path(folder, "awards"), _work_dir(spark, "awards_latest_upsert", folder))
+
+
+def award_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.award_counts_stream(spark, table_stream_path(folder, "awards"), _work_dir(spark, "award_counts_stream", folder))
+
+
+def movie_facts_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.movie_facts_incremental(
+        spark, read_table(spark, folder, "movies"), table_stream_path(folder, "ratings"), table_stream_path(folder, "awards"),
+        _work_dir(spark, "movie_facts_incremental", folder),
+    )
+
+
+def director_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.director_profile_stream(
+        spark, read_table(spark, folder, "movies"), table_stream_path(folder, "ratings"), table_stream_path(folder, "awards"),
+        _work_dir(spark, "director_profile_stream", folder),
+    )
+
+
+def daily_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.daily_fetch_counts(spark, table_stream_path(folder, "ratings"), _work_dir(spark, "daily_fetch_counts", folder))

@@ -28,6 +28,15 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """A glob naming the table's file or folder, for file-stream sources.
+
+    Stream sources take a folder or a glob; a glob also works when the
+    table is a single file rather than a folder of files.
+    """
+    return table_path(folder, name) + "*"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(folder, name))
