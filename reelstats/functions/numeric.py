@@ -1,0 +1,21 @@
+"""Numeric helpers shared by the aggregations."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Scores carry a few decimals; twelve keep every stored digit of a double.
+MEAN_DECIMAL = "decimal(38,12)"
+
+
+def exact_mean(c) -> Column:
+    """Arithmetic mean of a decimal-valued score column, summed exactly.
+
+    Scores such as 0.638 are not exact in binary, so a double sum depends
+    on the order in which tasks add it up, and a mean that lands on a
+    rounding tie can round either way.  Casting to a wide decimal first
+    makes the sum exact and the mean the same under any partitioning.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast(MEAN_DECIMAL)).cast("double")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.numeric import exact_mean
+
 CREDIT_COLUMNS = (
     "director_id",
     "wikidata_id",
@@ -81,9 +83,14 @@ def _all_not_null(cols: Sequence[str]):
     return pred
 
 
+def _mean(src: str):
+    """Scores are averaged exactly as decimals; award counts are whole numbers and average as doubles."""
+    return exact_mean(src) if src in ("audience_average", "critic_average") else F.avg(src)
+
+
 def director_profile(credits: DataFrame) -> DataFrame:
     """Per director, unweighted means of both averages and all four award counts."""
-    return credits.groupBy("director_id").agg(*[F.avg(src).alias(name) for name, src in PROFILE_MEASURES])
+    return credits.groupBy("director_id").agg(*[_mean(src).alias(name) for name, src in PROFILE_MEASURES])
 
 
 def join_director_metrics(credits: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def join_director_metrics(credits: DataFrame) -> DataFrame:
     ``director_id``; ``director_profile`` computes the same table in one
     aggregation and is the cheaper choice.
     """
-    parts = [credits.groupBy("director_id").agg(F.avg(src).alias(name)) for name, src in PROFILE_MEASURES]
+    parts = [credits.groupBy("director_id").agg(_mean(src).alias(name)) for name, src in PROFILE_MEASURES]
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, "director_id", "inner")
@@ -121,8 +128,8 @@ def director_cohorts(profile: DataFrame) -> DataFrame:
 def director_critic_means(credits: DataFrame) -> DataFrame:
     """Per director, mean critic average and mean critic percent over all credits."""
     return credits.groupBy("director_id").agg(
-        F.avg("critic_average").alias("mean_critic_average"),
-        F.avg("critic_percent").alias("mean_critic_percent"),
+        exact_mean("critic_average").alias("mean_critic_average"),
+        exact_mean("critic_percent").alias("mean_critic_percent"),
     )
 
 
@@ -140,8 +147,8 @@ def director_filmography(credits: DataFrame) -> DataFrame:
     grouped = credits.groupBy("director_id").agg(
         F.count(F.lit(1)).alias("n_credits"),
         F.array_sort(F.collect_list(entry)).alias("films"),
-        F.avg("audience_average").alias("mean_audience_average"),
-        F.avg("critic_average").alias("mean_critic_average"),
+        exact_mean("audience_average").alias("mean_audience_average"),
+        exact_mean("critic_average").alias("mean_critic_average"),
     )
     return grouped.select(
         "director_id",

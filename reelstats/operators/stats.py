@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.numeric import exact_mean
+
 from reelstats.operators.cohorts import Cohort, label_cohorts
 
 AUDIENCE_PAIR = ("audience", "audience_average", "audience_percent")
@@ -298,8 +300,8 @@ def cohort_t_test(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> D
     s = long.groupBy("metric").agg(
         F.count_if(F.col("_w") & F.col("value").isNotNull()).alias("n1"),
         F.count_if(F.col("_o") & F.col("value").isNotNull()).alias("n2"),
-        F.avg(F.when(F.col("_w"), F.col("value"))).alias("mean1"),
-        F.avg(F.when(F.col("_o"), F.col("value"))).alias("mean2"),
+        exact_mean(F.when(F.col("_w"), F.col("value"))).alias("mean1"),
+        exact_mean(F.when(F.col("_o"), F.col("value"))).alias("mean2"),
         F.var_samp(F.when(F.col("_w"), F.col("value"))).alias("v1"),
         F.var_samp(F.when(F.col("_o"), F.col("value"))).alias("v2"),
     )
@@ -324,8 +326,8 @@ def column_t_test(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count("x").alias("n1"),
         F.count("y").alias("n2"),
-        F.avg("x").alias("mean_average"),
-        F.avg("y").alias("mean_percent"),
+        exact_mean("x").alias("mean_average"),
+        exact_mean("y").alias("mean_percent"),
         F.var_samp("x").alias("v1"),
         F.var_samp("y").alias("v2"),
     )
@@ -348,8 +350,8 @@ def cohort_means(facts: DataFrame) -> DataFrame:
     cohorts = [("winner", F.col("oscar_wins") > 0), ("non_winner", F.col("oscar_wins") == 0)]
     s = label_cohorts(facts, cohorts).groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg("audience_average").alias("mean_audience_average"),
-        F.avg("critic_average").alias("mean_critic_average"),
+        exact_mean("audience_average").alias("mean_audience_average"),
+        exact_mean("critic_average").alias("mean_critic_average"),
     )
     full = grid(facts, [("cohort", [c for c, _ in cohorts])])
     return full.join(s, "cohort", "left").select(

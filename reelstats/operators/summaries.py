@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.numeric import exact_mean
+
 from reelstats.operators.prepare import PLACEHOLDER
 
 
@@ -17,8 +19,8 @@ def _rating_summary_aggs(extra: list[Column] | None = None) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("wikidata_id").alias("n_films"),
-        F.avg("audience_average").alias("mean_audience_average"),
-        F.avg("critic_average").alias("mean_critic_average"),
+        exact_mean("audience_average").alias("mean_audience_average"),
+        exact_mean("critic_average").alias("mean_critic_average"),
         F.count_if(F.col("oscar_wins") > 0).alias("n_oscar_winner_rows"),
     ]
     return aggs + (extra or [])
@@ -66,7 +68,7 @@ def cast_profile(facts: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     return credits.groupBy("cast_id").agg(
         F.count(F.lit(1)).alias("n_credits"),
         F.countDistinct("wikidata_id").alias("n_films"),
-        F.avg("audience_average").alias("avg_audience_average"),
-        F.avg("critic_average").alias("avg_critic_average"),
+        exact_mean("audience_average").alias("avg_audience_average"),
+        exact_mean("critic_average").alias("avg_critic_average"),
         F.avg("oscar_wins").alias("avg_oscar_wins"),
     )
