@@ -62,16 +62,27 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", ISO_TIMESTAMP)
         .csv(path)
     )
 
 
 def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header-less CSV as all-text columns ``_c0``.. in file order; empty fields read as null."""
-    return spark.read.option("header", "false").option("quote", '"').option("escape", '"').option(
-        "multiLine", "true"
-    ).csv(path)
+    """Read header-less CSV as all-text columns ``_c0``.. in file order; empty fields read as null.
+
+    Surrounding spaces inside a field are kept: they are part of the text.
+    """
+    return (
+        spark.read.option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
@@ -82,9 +93,24 @@ def write_csv_with_header(df: DataFrame, path: str) -> None:
             for f in df.schema.fields
         ]
     )
-    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written with a header line, using the given column types."""
-    return spark.read.option("header", "true").option("escape", '"').option("mode", "FAILFAST").schema(schema).csv(path)
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .schema(schema)
+        .csv(path)
+    )
