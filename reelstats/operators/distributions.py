@@ -37,8 +37,11 @@ def value_counts(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequence[
 def _box_from_quartiles(counts: DataFrame, quartiles: DataFrame, cohorts, metrics) -> DataFrame:
     """Whiskers, notches and outlier counts from a quartile table and the value histogram.
 
-    ``quartiles`` has one row per (cohort, metric), so its size is fixed by
-    the cohort and metric lists and it is broadcast to the histogram.
+    The whiskers are the extreme values inside the fences, so a value lies
+    outside the whiskers exactly when it lies outside the fences; both come
+    from one pass over the histogram.  ``quartiles`` has one row per
+    (cohort, metric), a size fixed by the cohort and metric lists, so it is
+    broadcast to the histogram.
     """
     q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {
@@ -53,17 +56,11 @@ def _box_from_quartiles(counts: DataFrame, quartiles: DataFrame, cohorts, metric
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+            F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("n_outliers"),
         )
     )
-    with_whiskers = q.join(whiskers, ["cohort", "metric"], "left")
-    outside = (F.col("value") < F.col("whisker_low")) | (F.col("value") > F.col("whisker_high"))
-    outliers = (
-        counts.join(F.broadcast(with_whiskers.select("cohort", "metric", "whisker_low", "whisker_high")), ["cohort", "metric"])
-        .groupBy("cohort", "metric")
-        .agg(F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outliers"))
-    )
     full = grid(counts, [("cohort", [c for c, _ in cohorts]), ("metric", list(metrics))])
-    out = full.join(with_whiskers, ["cohort", "metric"], "left").join(outliers, ["cohort", "metric"], "left")
+    out = full.join(q, ["cohort", "metric"], "left").join(whiskers, ["cohort", "metric"], "left")
     half_notch = NOTCH_FACTOR * F.col("iqr") / F.sqrt(F.col("n").cast("double"))
     nonempty = F.coalesce(F.col("n"), F.lit(0)) > 0
     return out.select(
