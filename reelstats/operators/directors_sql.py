@@ -64,3 +64,20 @@ WITH labels AS (
 SELECT director_id, arg_min(genre_label, (-n, genre_label)) AS top_genre, CAST(max(n) AS BIGINT) AS n_credits
 FROM counted GROUP BY director_id
 """
+
+
+def _director_oscar_t_test() -> str:
+    from reelstats.operators.stats_sql import pooled_t_sql
+
+    samples = "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS metric, CASE WHEN avg_oscar_wins > 0 THEN 1 ELSE 2 END AS g, avg_{m} AS v "
+        f"FROM ({DIRECTOR_PROFILE_SQL}) p WHERE avg_oscar_wins >= 0"
+        for m in ("audience_average", "critic_average")
+    )
+    return f"""
+SELECT metric, CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2, mean1, mean2, t, df, p_value
+FROM ({pooled_t_sql(samples, "metric", ("n", "mean1", "mean2", ""))}) x
+"""
+
+
+DIRECTOR_OSCAR_T_TEST_SQL = _director_oscar_t_test()

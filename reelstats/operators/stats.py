@@ -383,3 +383,51 @@ def oscar_rating_tests(facts: DataFrame, normality: DataFrame | None = None) ->
         "winner_normality_p",
         "nominee_normality_p",
     )
+
+
+def director_oscar_t_test(profile: DataFrame) -> DataFrame:
+    """Directors with Oscar wins against directors without, per mean score, by pooled t test.
+
+    Sample 1 holds directors whose mean Oscar wins is above 0, sample 2
+    those at 0; each director counts once, with its mean score over its
+    credits.  The test and its null rules are those of ``cohort_t_test``.
+    """
+    metrics = [("audience_average", "avg_audience_average"), ("critic_average", "avg_critic_average")]
+    winner = F.col("avg_oscar_wins") > 0
+    other = F.col("avg_oscar_wins") == 0
+    stack = F.stack(
+        F.lit(len(metrics)), *[v for m, c in metrics for v in (F.lit(m), F.col(c))]
+    ).alias("metric", "value")
+    long = profile.select(winner.alias("_w"), other.alias("_o"), stack)
+    s = long.groupBy("metric").agg(
+        F.count_if(F.col("_w") & F.col("value").isNotNull()).alias("n1"),
+        F.count_if(F.col("_o") & F.col("value").isNotNull()).alias("n2"),
+        F.avg(F.when(F.col("_w"), F.col("value"))).alias("mean1"),
+        F.avg(F.when(F.col("_o"), F.col("value"))).alias("mean2"),
+        F.var_samp(F.when(F.col("_w"), F.col("value"))).alias("v1"),
+        F.var_samp(F.when(F.col("_o"), F.col("value"))).alias("v2"),
+    )
+    full = grid(profile, [("metric", [m for m, _ in metrics])])
+    s = full.join(s, "metric", "left").select(
+        "metric",
+        F.coalesce(F.col("n1"), F.lit(0)).cast("bigint").alias("n1"),
+        F.coalesce(F.col("n2"), F.lit(0)).cast("bigint").alias("n2"),
+        "mean1", "mean2", "v1", "v2",
+    )
+    return s.select(
+        "metric", "n1", "n2", "mean1", "mean2",
+        *pooled_t_columns(F.col("n1"), F.col("n2"), F.col("mean1"), F.col("mean2"), F.col("v1"), F.col("v2")),
+    )
+
+
+def genre_regression(facts: DataFrame, film_labels: DataFrame) -> DataFrame:
+    """Percentage on average score, for audiences and critics, within each normalized genre label.
+
+    A clean row counts once per distinct label of its film, as in the
+    genre summary; the regression rules are those of ``regression_summary``.
+    """
+    from reelstats.operators.summaries import normalized_label
+
+    labels = film_labels.select("wikidata_id", normalized_label().alias("genre_label")).distinct()
+    rows = facts.select("wikidata_id", *AUDIENCE_PAIR[1:], *CRITIC_PAIR[1:]).join(labels, "wikidata_id", "inner")
+    return regression(rows, [AUDIENCE_PAIR, CRITIC_PAIR], keys=["genre_label"])

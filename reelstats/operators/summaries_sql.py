@@ -31,3 +31,17 @@ FROM (SELECT unnest(cast_member) AS cast_id, wikidata_id, audience_average, crit
 WHERE cast_id IS NOT NULL AND cast_id <> 'null'
 GROUP BY cast_id
 """
+
+
+def _genre_regression() -> str:
+    from reelstats.operators.stats_sql import regression_sql
+
+    rows = f"""
+SELECT l.genre_label, f.audience_average, f.audience_percent, f.critic_average, f.critic_percent
+FROM ({CLEAN_FILMS_SQL}) f
+JOIN (SELECT DISTINCT wikidata_id, lower(regexp_replace(genre_label, '^\\s+|\\s+$', '', 'g')) AS genre_label
+      FROM ({JOIN_GENRE_LABELS_SQL}) g) l ON f.wikidata_id = l.wikidata_id"""
+    return regression_sql(rows, ["genre_label"])
+
+
+GENRE_REGRESSION_SQL = _genre_regression()

@@ -516,3 +516,16 @@ def daily_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     from reelstats.streaming import jobs as stream_jobs
 
     return stream_jobs.daily_fetch_counts(spark, table_stream_path(folder, "ratings"), _work_dir(spark, "daily_fetch_counts", folder))
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def director_oscar_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.director_oscar_t_test(director_profile(spark, folder))
+
+
+def genre_regression(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_inputs(spark, folder)
+    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
+    return stats.genre_regression(facts, genres.join_genre_labels(t.movies, t.genres))

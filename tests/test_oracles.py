@@ -66,6 +66,14 @@ CASES = [
     (jobs.release_year_summary, su.RELEASE_YEAR_SUMMARY_SQL),
     (jobs.feature_table, fe.FEATURE_TABLE_SQL),
     (jobs.standardize_features, fe.STANDARDIZE_FEATURES_SQL),
+    (jobs.regression_summary, st.REGRESSION_SUMMARY_SQL),
+    (jobs.regression_by_cohort, st.REGRESSION_BY_COHORT_SQL),
+    (jobs.cohort_t_test, st.COHORT_T_TEST_SQL),
+    (jobs.column_t_test, st.COLUMN_T_TEST_SQL),
+    (jobs.normality_test, st.NORMALITY_TEST_SQL),
+    (jobs.oscar_rating_tests, st.OSCAR_RATING_TESTS_SQL),
+    (jobs.director_oscar_t_test, di.DIRECTOR_OSCAR_T_TEST_SQL),
+    (jobs.genre_regression, su.GENRE_REGRESSION_SQL),
 ]
 
 
