@@ -39,3 +39,22 @@ AWARD_WINS_FALLBACK_SQL = (
 RELEASE_YEAR_SQL = (
     f"SELECT wikidata_id, publication_date, {RELEASE_YEAR.format(d='publication_date')} AS release_year FROM movies"
 )
+
+# Release timestamps: YYYY, YYYY-MM, YYYY-MM-DD in groups 1-3, +YYYY-MM-DDT00:00:00Z in groups 4-6.
+_DATE_SHAPE = r"^(?:([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?|\+([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00Z)$"
+
+
+def _part(plain: int, signed: int) -> str:
+    return (
+        f"CAST(coalesce(nullif(regexp_extract(publication_date, '{_DATE_SHAPE}', {plain}), ''), "
+        f"nullif(regexp_extract(publication_date, '{_DATE_SHAPE}', {signed}), '')) AS INTEGER)"
+    )
+
+
+RELEASE_TIMESTAMP_SQL = f"""
+SELECT wikidata_id, publication_date,
+       CASE WHEN regexp_matches(publication_date, '{_DATE_SHAPE}')
+            THEN try(make_timestamp({_part(1, 4)}, coalesce({_part(2, 5)}, 1), coalesce({_part(3, 6)}, 1), 0, 0, 0)) END
+       AS release_ts
+FROM movies
+"""

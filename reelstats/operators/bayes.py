@@ -28,6 +28,7 @@ class GaussianNB:
     features: tuple[str, ...]
     # (label, log prior, ((mean, variance) per feature)), sorted by label.
     classes: tuple[tuple[int, float, tuple[tuple[float, float], ...]], ...]
+    n_train: int = 0
 
     def log_joint(self, c: int) -> Column:
         """Log prior plus the Gaussian log densities of the features for class ``c``."""
@@ -55,7 +56,13 @@ class GaussianNB:
 
 
 def fit_gaussian_nb(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> GaussianNB:
-    """Fit class priors, means and smoothed population variances."""
+    """Fit class priors, means and smoothed population variances in one aggregation.
+
+    The population variance of each feature over all training rows, which
+    sets the smoothing, follows from the per-class counts, means and
+    variances (total variance = mean of within-class second moments minus
+    the squared overall mean), so no second pass is needed.
+    """
     per_class = (
         train.groupBy(label)
         .agg(
@@ -65,15 +72,20 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str] = FEATURES, label:
         )
         .collect()
     )
-    overall = train.agg(*[F.var_pop(f).alias(f"v_{f}") for f in features]).first()
-    largest = max((overall[f"v_{f}"] or 0.0) for f in features)
-    eps = VAR_SMOOTHING * largest
     total = sum(r["n"] for r in per_class)
+    largest = 0.0
+    for f in features:
+        if total == 0:
+            break
+        mean = sum(r["n"] * r[f"m_{f}"] for r in per_class) / total
+        second = sum(r["n"] * (r[f"v_{f}"] + r[f"m_{f}"] ** 2) for r in per_class) / total
+        largest = max(largest, second - mean * mean)
+    eps = VAR_SMOOTHING * largest
     classes = []
     for r in sorted(per_class, key=lambda r: r[label]):
         params = tuple((float(r[f"m_{f}"]), float(r[f"v_{f}"]) + eps) for f in features)
         classes.append((int(r[label]), math.log(r["n"] / total), params))
-    return GaussianNB(tuple(features), tuple(classes))
+    return GaussianNB(tuple(features), tuple(classes), total)
 
 
 def gaussian_nb_classify(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -27,11 +27,11 @@ def majority_label(train: DataFrame, label: str = LABEL):
     return None if row is None else row["m"]
 
 
-def prediction_table(train: DataFrame, test: DataFrame, k: int = 40) -> DataFrame:
+def prediction_table(train: DataFrame, test: DataFrame, k: int = 40, nb: bayes.GaussianNB | None = None) -> DataFrame:
     """Per test row: id, features, truth and the kNN, naive Bayes and kernel SVM predictions."""
     knn = neighbours.knn_positions(train, test, k).withColumnRenamed("prediction", "knn_prediction")
     kern = svm.kernel_svm_positions(train, test).withColumnRenamed("prediction", "svm_prediction")
-    nb = bayes.fit_gaussian_nb(train)
+    nb = nb or bayes.fit_gaussian_nb(train)
     positions = knn.join(kern, list(FEATURES), "full")
     return neighbours.predict_rows(test, positions.withColumnRenamed("knn_prediction", "prediction")).select(
         "wikidata_id",
@@ -45,8 +45,9 @@ def prediction_table(train: DataFrame, test: DataFrame, k: int = 40) -> DataFram
 
 def compare_models(train: DataFrame, test: DataFrame, k: int = 40) -> DataFrame:
     """Training and test sizes and exact-match accuracy of the three classifiers."""
-    n_train = train.count()
-    table = prediction_table(train, test, k)
+    nb = bayes.fit_gaussian_nb(train)
+    n_train = nb.n_train
+    table = prediction_table(train, test, k, nb)
     sums = table.agg(
         F.count(F.lit(1)).alias("n_test"),
         *[F.count_if(F.col(c) == F.col("truth")).alias(f"ok_{m}") for m, c in MODEL_COLUMNS],

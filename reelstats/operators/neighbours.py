@@ -33,24 +33,25 @@ def labelled_points(train: DataFrame, features: Sequence[str], label: str) -> Da
 
 
 def _extent(points: DataFrame, queries: DataFrame, features: Sequence[str]) -> tuple[list[float], float, int]:
-    """Lower corner and largest side of the box holding all points and queries, and the row total."""
-    p = points.agg(
+    """Lower corner and largest side of the box holding all points and queries, and the row total.
+
+    One aggregation over the union of both small tables.
+    """
+    both = points.select(*features, F.col("cnt").cast("bigint").alias("cnt")).unionByName(
+        queries.select(*features, F.lit(0).cast("bigint").alias("cnt"))
+    )
+    row = both.agg(
         F.sum("cnt").alias("total"),
         *[F.min(f).alias(f"lo_{f}") for f in features],
         *[F.max(f).alias(f"hi_{f}") for f in features],
     ).first()
-    q = queries.agg(
-        *[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]
-    ).first()
     lows, span = [], 0.0
     for f in features:
-        vals_lo = [v for v in (p[f"lo_{f}"], q[f"lo_{f}"]) if v is not None]
-        vals_hi = [v for v in (p[f"hi_{f}"], q[f"hi_{f}"]) if v is not None]
-        lo = float(min(vals_lo)) if vals_lo else 0.0
-        hi = float(max(vals_hi)) if vals_hi else 0.0
+        lo = float(row[f"lo_{f}"]) if row[f"lo_{f}"] is not None else 0.0
+        hi = float(row[f"hi_{f}"]) if row[f"hi_{f}"] is not None else 0.0
         lows.append(lo)
         span = max(span, hi - lo)
-    return lows, span, int(p["total"] or 0)
+    return lows, span, int(row["total"] or 0)
 
 
 def _cells(features: Sequence[str], lows: Sequence[float], size: Column) -> list[Column]:

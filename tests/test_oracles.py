@@ -17,6 +17,7 @@ from reelstats.operators import features_sql as fe
 from reelstats.operators import prepare_sql as pr
 from reelstats.operators import stats_sql as st
 from reelstats.operators import summaries_sql as su
+from reelstats.plans import analysis_sql as an
 from reelstats.plans import jobs
 
 CASES = [
@@ -74,6 +75,12 @@ CASES = [
     (jobs.oscar_rating_tests, st.OSCAR_RATING_TESTS_SQL),
     (jobs.director_oscar_t_test, di.DIRECTOR_OSCAR_T_TEST_SQL),
     (jobs.genre_regression, su.GENRE_REGRESSION_SQL),
+    (jobs.release_timestamp, fa.RELEASE_TIMESTAMP_SQL),
+    (jobs.full_analysis_run, an.FULL_ANALYSIS_RUN_SQL),
+    (jobs.knn_classify, fe.KNN_CLASSIFY_SQL),
+    (jobs.misclassified_rows, fe.MISCLASSIFIED_ROWS_SQL),
+    (jobs.gaussian_nb_classify, fe.GAUSSIAN_NB_CLASSIFY_SQL),
+    (jobs.model_accuracy, fe.MODEL_ACCURACY_SQL),
 ]
 
 
