@@ -151,11 +151,3 @@ def split_by_year(facts: DataFrame, cutoff: int = 2016) -> DataFrame:
         F.col("min_year").cast("int"),
         F.col("max_year").cast("int"),
     )
-
-
-def train_test_rows(facts: DataFrame, cutoff: int = 2016) -> tuple[DataFrame, DataFrame]:
-    """The clean rows before and from the cutoff year; null years are in neither."""
-    return (
-        facts.filter(F.col("release_year") < cutoff),
-        facts.filter(F.col("release_year") >= cutoff),
-    )

@@ -75,6 +75,7 @@ def test_daily_counts_accept_late_rows(spark, scratch):
 
     from reelstats import schemas
 
+    # Made-up crawl rows: three pages fetched on two days.
     day = datetime.datetime(2017, 3, 1, 12)
     early = [("m/a", "tt1", 1.0, 1, 1, 1.0, 1, day), ("m/b", "tt2", 1.0, 1, 1, 1.0, 1, day)]
     later = [("m/a", "tt1", 1.0, 1, 1, 1.0, 1, day + datetime.timedelta(days=30))]
