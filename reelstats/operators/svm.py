@@ -113,6 +113,7 @@ def fit_one_vs_one(
     max_iter: int = 20,
     parallelism: int = 8,
     rows_per_partition: int = 200_000,
+    tol: float = 1e-4,
 ) -> list[tuple[int, int, list[float], float]]:
     """Fit one hinge-loss linear SVM (MLlib ``LinearSVC``) per pair of training classes.
 
@@ -147,6 +148,7 @@ def fit_one_vs_one(
             weightCol="weight",
             regParam=1.0 / (c * n),
             maxIter=max_iter,
+            tol=tol,
             standardization=False,
             fitIntercept=True,
         ).fit(data)
