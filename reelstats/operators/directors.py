@@ -185,8 +185,9 @@ def director_top_genre(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
     a map-side partial step, so no window has to hold a director's rows.
     """
     labels = (
-        film_labels.select("wikidata_id", F.lower(F.trim(F.col("genre_label"))).alias("genre_label"))
-        .distinct()
+        film_labels.select(
+            "wikidata_id", F.lower(F.regexp_replace(F.col("genre_label"), r"^\s+|\s+$", "")).alias("genre_label")
+        ).distinct()
     )
     credit_labels = credits.select("director_id", "wikidata_id").join(labels, "wikidata_id", "inner")
     per_label = credit_labels.groupBy("director_id", "genre_label").agg(F.count(F.lit(1)).alias("n"))
@@ -198,3 +199,24 @@ def director_top_genre(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
         F.col("best.genre_label").alias("top_genre"),
         F.col("best.n").cast("bigint").alias("n_credits"),
     )
+
+
+def director_genre_profile(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
+    """Per director and normalized genre label: credits, distinct films and mean scores.
+
+    Each credit counts once per distinct label of its film, as in the top
+    genre table; this is the full table that the top genre is read from,
+    showing how far a director specialises.
+    """
+    labels = film_labels.select(
+        "wikidata_id", F.lower(F.regexp_replace(F.col("genre_label"), r"^\s+|\s+$", "")).alias("genre_label")
+    ).distinct()
+    rows = credits.select("director_id", "wikidata_id", "audience_average", "critic_average").join(
+        labels, "wikidata_id", "inner"
+    )
+    return rows.groupBy("director_id", "genre_label").agg(
+        F.count(F.lit(1)).alias("n_credits"),
+        F.countDistinct("wikidata_id").alias("n_films"),
+        exact_mean("audience_average").alias("mean_audience_average"),
+        exact_mean("critic_average").alias("mean_critic_average"),
+    )

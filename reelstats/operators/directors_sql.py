@@ -81,3 +81,16 @@ FROM ({pooled_t_sql(samples, "metric", ("n", "mean1", "mean2", ""))}) x
 
 
 DIRECTOR_OSCAR_T_TEST_SQL = _director_oscar_t_test()
+
+DIRECTOR_GENRE_PROFILE_SQL = f"""
+WITH labels AS (
+  SELECT DISTINCT wikidata_id, lower(regexp_replace(genre_label, '^\\s+|\\s+$', '', 'g')) AS genre_label
+  FROM ({JOIN_GENRE_LABELS_SQL}) g
+)
+SELECT c.director_id, l.genre_label, CAST(count(*) AS BIGINT) AS n_credits,
+       CAST(count(DISTINCT c.wikidata_id) AS BIGINT) AS n_films,
+       avg(CAST(c.audience_average AS DECIMAL(38,12))) AS mean_audience_average,
+       avg(CAST(c.critic_average AS DECIMAL(38,12))) AS mean_critic_average
+FROM ({DIRECTOR_CREDITS_SQL}) c JOIN labels l ON c.wikidata_id = l.wikidata_id
+GROUP BY c.director_id, l.genre_label
+"""

@@ -25,6 +25,7 @@ from reelstats.operators.cohorts import Cohort, label_cohorts
 AUDIENCE_PAIR = ("audience", "audience_average", "audience_percent")
 CRITIC_PAIR = ("critic", "critic_average", "critic_percent")
 SCORE_METRICS = ("audience_average", "critic_average")
+PERFECT_FIT = 1e-10
 
 
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
@@ -73,10 +74,16 @@ def _regression_columns(min_n: int) -> list[Column]:
     ok = (F.col("n") >= min_n) & (F.col("sxx") != 0)
     slope = F.col("sxy") / F.col("sxx")
     r_raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw))
+    # A fit whose unexplained share 1 - r^2 is below PERFECT_FIT is perfect up
+    # to rounding in the sums: it gets r = +-1, stderr 0 and p 0 exactly, so
+    # the result does not depend on the order in which tasks add the sums.
+    perfect = (1.0 - r_raw * r_raw) <= PERFECT_FIT
+    r = F.when(perfect, F.signum(F.col("sxy"))).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw)))
     r_ok = ok & (F.col("syy") != 0)
     df = n - 2.0
-    stderr = F.sqrt(F.greatest(F.lit(0.0), (1.0 - r * r)) * F.col("syy") / F.col("sxx") / df)
+    stderr = F.when(perfect, F.lit(0.0)).otherwise(
+        F.sqrt(F.greatest(F.lit(0.0), (1.0 - r * r)) * F.col("syy") / F.col("sxx") / df)
+    )
     t = slope / stderr
     p = F.when(stderr == 0, F.lit(0.0)).otherwise(student_t_two_sided_p(t, df))
     return [

@@ -84,9 +84,13 @@ FROM (
   SELECT *, n >= 3 AND sxx <> 0 AS ok, n >= 3 AND sxx <> 0 AND syy <> 0 AS r_ok,
          CASE WHEN n >= 3 AND sxx <> 0 THEN sxy / sxx END AS slope,
          CASE WHEN n >= 3 AND sxx <> 0 THEN my - sxy / sxx * mx END AS intercept,
-         CASE WHEN n >= 3 AND sxx <> 0 AND syy <> 0 THEN greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS r,
          CASE WHEN n >= 3 AND sxx <> 0 AND syy <> 0
-              THEN sqrt(greatest(0.0, 1 - pow(greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))), 2)) * syy / sxx / (n - 2))
+              THEN CASE WHEN 1 - pow(sxy / sqrt(sxx * syy), 2) <= 1e-10 THEN sign(sxy)
+                        ELSE greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END END AS r,
+         CASE WHEN n >= 3 AND sxx <> 0 AND syy <> 0
+              THEN CASE WHEN 1 - pow(sxy / sqrt(sxx * syy), 2) <= 1e-10 THEN 0.0
+                        ELSE sqrt(greatest(0.0, 1 - pow(greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))), 2))
+                                  * syy / sxx / (n - 2)) END
               WHEN n >= 3 AND sxx <> 0 THEN 0.0 END AS stderr
   FROM (SELECT {group}, CAST(regr_count(y, x) AS BIGINT) AS n, regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my,
                regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy

@@ -529,3 +529,10 @@ def genre_regression(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
     facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
     return stats.genre_regression(facts, genres.join_genre_labels(t.movies, t.genres))
+
+
+def director_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_inputs(spark, folder)
+    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
+    labels = genres.join_genre_labels(t.movies, t.genres)
+    return directors.director_genre_profile(directors.director_credits(facts), labels)

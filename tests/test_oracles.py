@@ -81,6 +81,7 @@ CASES = [
     (jobs.misclassified_rows, fe.MISCLASSIFIED_ROWS_SQL),
     (jobs.gaussian_nb_classify, fe.GAUSSIAN_NB_CLASSIFY_SQL),
     (jobs.model_accuracy, fe.MODEL_ACCURACY_SQL),
+    (jobs.director_genre_profile, di.DIRECTOR_GENRE_PROFILE_SQL),
 ]
 
 
