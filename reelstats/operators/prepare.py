@@ -12,10 +12,12 @@ award text is parsed once per award row before the join multiplies it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions import awards as award_fn
 from reelstats.functions.dates import release_year
@@ -151,6 +153,37 @@ def filter_rating_ranges(
     return rescaled.filter(rating_range_predicate(average_bounds, percent_bounds))
 
 
+def raw_range_prefilter(
+    ratings: DataFrame,
+    average_divisor: float = 10.0,
+    percent_divisor: float = 100.0,
+    average_bounds: tuple[float, float] = (0.0, 10.0),
+    percent_bounds: tuple[float, float] = (0.0, 100.0),
+) -> DataFrame:
+    """A filter on the raw scores that keeps every row the rescaled range rules can keep.
+
+    Comparisons of stored columns with literals reach the Parquet reader,
+    which skips row groups whose statistics exclude them; the exact rules
+    still run on the rescaled values afterwards.  The upper bound carries a
+    small margin so that rounding in the division can never make this
+    filter stricter than the exact one.
+    """
+    preds = []
+    for cols, divisor, (low, high) in (
+        (AVERAGE_COLUMNS, average_divisor, average_bounds),
+        (PERCENT_COLUMNS, percent_divisor, percent_bounds),
+    ):
+        for c in cols:
+            bound = high * divisor * (1 + 1e-9)
+            if isinstance(ratings.schema[c].dataType, T.IntegralType):
+                # Whole-number columns compare with a whole-number literal, which
+                # keeps the comparison free of casts and so pushable.
+                bound = math.floor(bound)
+            upper = F.col(c) <= F.lit(bound)
+            preds.append(upper & (F.col(c) >= F.lit(0)) if low >= 0 else upper)
+    return ratings.filter(_all(preds))
+
+
 # ---------------------------------------------------------------- joins
 
 
@@ -214,7 +247,7 @@ def movie_facts(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> Dat
         "country_of_origin",
         "based_on",
     )
-    scores = filter_rating_ranges(rescale_ratings(project_columns(ratings)))
+    scores = filter_rating_ranges(rescale_ratings(raw_range_prefilter(project_columns(ratings))))
     text = award_text_counts(awards)
     joined = films.join(scores, "imdb_id", "inner").join(text, "imdb_id", "inner")
     return joined.withColumn("release_year", release_year("publication_date")).select(*MOVIE_FACT_COLUMNS)

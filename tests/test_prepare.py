@@ -86,11 +86,15 @@ def test_rating_ranges(spark):
         ("tt5", dict(ca=math.nan)),   # NaN dropped
         ("tt6", dict(cp=None)),       # null dropped
         ("tt7", dict(ap=-1)),
+        ("tt8", dict(ca=99.99999999999999)),  # just under 100: kept
+        ("tt9", dict(cp=9999)),               # 99.99 after rescaling: kept
+        ("tt10", dict(cp=10000)),             # exactly 100 after rescaling: dropped
+        ("tt11", dict(aa=-0.0)),              # negative zero is not below 0: kept
     ]
     movies = [_movie(f"Q{i}", imdb) for i, (imdb, _) in enumerate(cases)]
     ratings = [_rating(f"m/{imdb}", imdb, **kw) for imdb, kw in cases]
     facts = _facts(spark, movies, ratings, [_award(imdb) for imdb, _ in cases])
-    assert sorted(r.imdb_id for r in facts.collect()) == ["tt1", "tt2"]
+    assert sorted(r.imdb_id for r in facts.collect()) == ["tt1", "tt11", "tt2", "tt8", "tt9"]
 
 
 def test_null_award_text_gives_zero_counts(spark):
