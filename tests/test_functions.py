@@ -82,3 +82,17 @@ def test_release_timestamp(spark, text, day):
     df = spark.createDataFrame([(text,)], "publication_date string")
     got = df.select(dates.release_timestamp().alias("ts")).first().ts
     assert got == day
+
+
+def test_nested_casts(spark):
+    from reelstats.functions import nested
+
+    df = spark.createDataFrame(
+        [(["L1", None, "L2"], ["D1", None]), (None, None), ([], ["D2"])],
+        "filming_location array<string>, director array<string>",
+    )
+    rows = df.select(nested.array_as_text().alias("t"), nested.as_text_array().alias("d")).collect()
+    assert rows[0].t is not None and rows[0].t.index("L1") < rows[0].t.index("L2")
+    assert rows[0].d == ["D1", None]
+    assert rows[1].t is None and rows[1].d is None
+    assert rows[2].t is not None and rows[2].d == ["D2"]
