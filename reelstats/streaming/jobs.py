@@ -36,6 +36,21 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return q
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The committed output at ``path``, or an empty table when no batch has written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def batch_log_writer(target: str):
     """A ``foreachBatch`` function that writes each batch into ``target/batch_id=N``.
 
@@ -84,6 +99,9 @@ def start_latest_upsert(
 
 def read_latest(spark: SparkSession, target: str, key: str, columns: Sequence[str]) -> DataFrame:
     """The keyed table: for each key, its row with the greatest fetch time across the change log."""
+    if not path_exists(spark, target):
+        schema = schemas.RATINGS if key == "rotten_tomatoes_id" else schemas.AWARDS
+        return spark.createDataFrame([], schema).select(*columns)
     log = spark.read.parquet(target).drop(BATCH_COLUMN)
     return latest_per_key(log.select(*columns), key).select(*columns)
 
@@ -139,7 +157,7 @@ def award_counts_stream(spark: SparkSession, source: str, work: str, max_files_p
         .option("path", target)
     )
     _run(writer)
-    return spark.read.parquet(target)
+    return read_output(spark, target, parsed.schema)
 
 
 INCREMENTAL_COLUMNS = (
@@ -202,16 +220,25 @@ def start_movie_facts_incremental(
     return _run(writer)
 
 
+def _incremental_schema(spark: SparkSession, movies: DataFrame):
+    """Schema of the incremental clean-film table, from the same expressions on no rows."""
+    empty_ratings = spark.createDataFrame([], schemas.RATINGS)
+    empty_awards = spark.createDataFrame([], schemas.AWARDS)
+    empty_movies = spark.createDataFrame([], movies.schema)
+    return prepare.movie_facts(empty_movies, empty_ratings, empty_awards).select(*INCREMENTAL_COLUMNS).schema
+
+
 def movie_facts_incremental(
     spark: SparkSession, movies: DataFrame, ratings_source: str, awards_source: str, work: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The clean film table maintained incrementally; returns the target table."""
     target = os.path.join(work, "table")
-    start_movie_facts_incremental(
+    query = start_movie_facts_incremental(
         spark, movies, ratings_source, awards_source, target, os.path.join(work, "checkpoint"), max_files_per_trigger
     )
-    return spark.read.parquet(target)
+    del query
+    return read_output(spark, target, _incremental_schema(spark, movies))
 
 
 def director_profile_stream(
@@ -230,8 +257,7 @@ def director_profile_stream(
         spark, movies, ratings_source, awards_source, facts_target, os.path.join(work, "facts_checkpoint"),
         max_files_per_trigger,
     )
-    # Read the fact table's schema from its committed files.
-    fact_schema = spark.read.parquet(facts_target).schema
+    fact_schema = _incremental_schema(spark, movies)
     credits = (
         spark.readStream.schema(fact_schema).parquet(facts_target)
         .select(F.explode("director").alias("director_id"), *[src for _, src in PROFILE_MEASURES])
@@ -247,8 +273,11 @@ def director_profile_stream(
         .foreachBatch(batch_log_writer(log))
     )
     _run(writer)
-    changes = spark.read.parquet(log)
     names = [n for n, _ in PROFILE_MEASURES]
+    if not path_exists(spark, log):
+        empty = "director_id string, " + ", ".join(f"{n} double" for n in names)
+        return spark.createDataFrame([], empty)
+    changes = spark.read.parquet(log)
     latest = changes.groupBy("director_id").agg(F.max_by(F.struct(*names), F.col(BATCH_COLUMN)).alias("row"))
     return latest.select("director_id", *[F.col(f"row.{n}").alias(n) for n in names])
 
@@ -287,6 +316,8 @@ def daily_fetch_counts(
         .foreachBatch(batch_log_writer(log))
     )
     _run(writer)
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], "fetch_day date, n_rows bigint, n_pages bigint")
     changes = spark.read.parquet(log)
     latest = changes.groupBy("fetch_day", "rotten_tomatoes_id").agg(F.max_by("n", F.col(BATCH_COLUMN)).alias("n"))
     return latest.groupBy("fetch_day").agg(

@@ -126,3 +126,15 @@ def test_full_analysis_run_replaces_outputs(spark, sf0001):
     assert a["movie_facts"] == jobs.movie_facts(spark, sf0001).count()
     assert a["train"] + a["test"] <= a["movie_facts"]
     assert a["prediction_table"] == a["test"]
+
+
+def test_streams_over_an_empty_folder(spark, scratch):
+    from reelstats import schemas
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    movies = spark.createDataFrame([], schemas.MOVIES)
+    assert stream_jobs.ratings_latest_upsert(spark, src, os.path.join(scratch, "a")).count() == 0
+    assert stream_jobs.award_counts_stream(spark, src, os.path.join(scratch, "b")).count() == 0
+    assert stream_jobs.daily_fetch_counts(spark, src, os.path.join(scratch, "c")).count() == 0
+    assert stream_jobs.director_profile_stream(spark, movies, src, src, os.path.join(scratch, "d")).count() == 0
