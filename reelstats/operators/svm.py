@@ -1,8 +1,8 @@
 """Support vector classifiers, one model per pair of classes, combined by vote.
 
-The linear classifier uses MLlib's hinge-loss ``LinearSVC`` per pair, with
-regularization ``1/(C * n)`` (n the pair's row count), which matches the
-usual ``0.5 |w|^2 + C * sum(hinge)`` objective; pair fits run concurrently.
+The linear classifier uses MLlib's hinge-loss ``LinearSVC``, fitting every
+class pair at once on block-stacked features, with regularization chosen
+so that each pair minimizes the usual ``0.5 |w|^2 + C * sum(hinge)``.
 
 The Gaussian-kernel classifier maps features through random Fourier
 features (Rahimi and Recht, 2007): ``z(x) = sqrt(2/D) cos(Wx + b)`` with
@@ -23,7 +23,6 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC
@@ -110,58 +109,84 @@ def fit_one_vs_one(
     c: float,
     label: str = LABEL,
     features: Sequence[str] = FEATURES,
-    max_iter: int = 20,
-    parallelism: int = 8,
+    max_iter: int = 50,
     rows_per_partition: int = 200_000,
-    tol: float = 1e-4,
+    tol: float = 1e-6,
+    bias_scale: float = 10.0,
 ) -> list[tuple[int, int, list[float], float]]:
-    """Fit one hinge-loss linear SVM (MLlib ``LinearSVC``) per pair of training classes.
+    """Fit one hinge-loss linear SVM per pair of training classes, all in a single MLlib fit.
+
+    Every training point is repeated once per class pair that contains its
+    class, with its mapped features placed in that pair's block of a
+    stacked feature vector and zeros elsewhere.  The blocks share no
+    weights, so the stacked hinge-loss problem splits into the pair
+    problems; with regularization ``1/(C * W)``, W the total weight of the
+    stacked rows, each pair minimizes ``0.5 |w|^2 + C * sum(hinge)``.  Each
+    block carries a constant feature ``bias_scale`` as its intercept, which
+    keeps the intercept's share of the penalty small.  One iterative fit
+    replaces one fit per pair, so the number of Spark jobs no longer grows
+    with the number of classes.
 
     Returns (class a, class b, weights, intercept) per pair, a < b; a
-    positive decision value votes for b.  Pair fits run concurrently.
+    positive decision value votes for b.
     """
-    points = (
-        train.groupBy(*features, label)
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .withColumn("z", array_to_vector(mapped))
+    points = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight")).withColumn(
+        "z", mapped
     )
     per_class = points.groupBy(label).agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("k")).collect()
-    counts = {int(r[label]): int(r["n"]) for r in per_class}
-    classes = sorted(counts)
-    # The collapsed points are bounded by the distinct feature vectors.  Each
-    # solver iteration is a job over them, so they are packed into as few
-    # partitions as their number allows: per-task overhead, not data, is
-    # the cost of a small iteration.
-    n_points = sum(int(r["k"]) for r in per_class)
-    points = points.coalesce(max(1, math.ceil(n_points / rows_per_partition))).cache()
+    classes = sorted(int(r[label]) for r in per_class)
+    if len(classes) < 2:
+        return [(classes[0], classes[0], [], 0.0)] if classes else []
     pairs = list(itertools.combinations(classes, 2))
-
-    def fit(pair):
-        a, b = pair
-        n = counts[a] + counts[b]
-        data = points.filter(F.col(label).isin(a, b)).withColumn(
-            "y", F.when(F.col(label) == b, 1.0).otherwise(0.0)
-        )
+    dim = len(points.select("z").first()["z"]) + 1
+    memberships: dict[int, list[tuple[int, float]]] = {cl: [] for cl in classes}
+    for pid, (a, b) in enumerate(pairs):
+        memberships[a].append((pid, 0.0))
+        memberships[b].append((pid, 1.0))
+    lookup = F.create_map(
+        *[
+            x
+            for cl, ms in memberships.items()
+            for x in (F.lit(cl), F.array(*[F.struct(F.lit(p).alias("pid"), F.lit(y).alias("y")) for p, y in ms]))
+        ]
+    )
+    zb = F.concat(F.col("z"), F.array(F.lit(bias_scale)))
+    stacked = points.select("weight", zb.alias("zb"), F.explode(lookup[F.col(label)]).alias("m")).select(
+        "weight",
+        F.col("m.y").alias("y"),
+        array_to_vector(
+            F.concat(
+                F.array_repeat(F.lit(0.0), F.col("m.pid") * dim),
+                F.col("zb"),
+                F.array_repeat(F.lit(0.0), (len(pairs) - 1 - F.col("m.pid")) * dim),
+            )
+        ).alias("features"),
+    )
+    n_rows = sum(int(r["k"]) for r in per_class) * (len(classes) - 1)
+    total_weight = sum(float(r["n"]) for r in per_class) * (len(classes) - 1)
+    # The stacked points are bounded by distinct feature vectors times pairs;
+    # each solver iteration is a job over them, so they are packed into as
+    # few partitions as their number allows.
+    stacked = stacked.coalesce(max(1, math.ceil(n_rows / rows_per_partition))).cache()
+    try:
         model = LinearSVC(
-            featuresCol="z",
+            featuresCol="features",
             labelCol="y",
             weightCol="weight",
-            regParam=1.0 / (c * n),
+            regParam=1.0 / (c * total_weight),
             maxIter=max_iter,
             tol=tol,
             standardization=False,
-            fitIntercept=True,
-        ).fit(data)
-        return a, b, model.coefficients.toArray().tolist(), float(model.intercept)
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = list(pool.map(fit, pairs))
+            fitIntercept=False,
+        ).fit(stacked)
     finally:
-        points.unpersist()
-    if not pairs:
-        return [(classes[0], classes[0], [], 0.0)] if classes else []
-    return models
+        stacked.unpersist()
+    coef = model.coefficients.toArray()
+    out = []
+    for pid, (a, b) in enumerate(pairs):
+        block = coef[pid * dim : (pid + 1) * dim]
+        out.append((a, b, block[:-1].tolist(), float(block[-1] * bias_scale)))
+    return out
 
 
 def vote_column(mapped: Column, models: Sequence[tuple[int, int, list[float], float]]) -> Column:
