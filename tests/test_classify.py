@@ -120,3 +120,21 @@ def test_majority_and_accuracy(spark):
     empty = spark.createDataFrame([], SCHEMA)
     acc = {r.model: r for r in evaluate.model_accuracy(train, empty).collect()}
     assert acc["knn"].n_test == 0 and acc["knn"].accuracy is None
+
+
+def test_stacked_linear_svm_separates_three_classes(spark):
+    # Three well-separated clusters labelled 0, 2 and 5; every pair is linearly separable.
+    rng = np.random.default_rng(8)
+    rows = []
+    centres = {0: (2, 2), 2: (20, 4), 5: (8, 25)}
+    for i in range(600):
+        lbl = [0, 2, 5][i % 3]
+        cx, cy = centres[lbl]
+        rows.append((f"r{i}", 2000 if i % 5 else 2017, int(cx + rng.integers(-2, 3)), int(cy + rng.integers(-2, 3)), lbl))
+    df = spark.createDataFrame(rows, SCHEMA)
+    train, test = features.split_by_year(df)
+    pos = svm.linear_svm_positions(train, test, c=1.0)
+    scored = neighbours.predict_rows(test, pos)
+    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert acc > 0.95
+    assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0, 2, 5}
