@@ -113,6 +113,7 @@ def fit_one_vs_one(
     rows_per_partition: int = 200_000,
     tol: float = 1e-6,
     bias_scale: float = 10.0,
+    n_mapped: int | None = None,
 ) -> list[tuple[int, int, list[float], float]]:
     """Fit one hinge-loss linear SVM per pair of training classes, all in a single MLlib fit.
 
@@ -138,7 +139,7 @@ def fit_one_vs_one(
     if len(classes) < 2:
         return [(classes[0], classes[0], [], 0.0)] if classes else []
     pairs = list(itertools.combinations(classes, 2))
-    dim = len(points.select("z").first()["z"]) + 1
+    dim = (n_mapped if n_mapped is not None else len(points.select("z").first()["z"])) + 1
     memberships: dict[int, list[tuple[int, float]]] = {cl: [] for cl in classes}
     for pid, (a, b) in enumerate(pairs):
         memberships[a].append((pid, 0.0))
@@ -232,5 +233,5 @@ def linear_svm_positions(train: DataFrame, test: DataFrame, c: float = 0.001) ->
 
     scale = standardization(train)
     mapped = F.array(*[(F.col(f).cast("double") - m) / s for f, (m, s) in scale.items()])
-    models = fit_one_vs_one(train, mapped, c)
+    models = fit_one_vs_one(train, mapped, c, n_mapped=len(scale))
     return predict_positions(test, mapped, models)

@@ -96,3 +96,46 @@ def test_nested_casts(spark):
     assert rows[0].d == ["D1", None]
     assert rows[1].t is None and rows[1].d is None
     assert rows[2].t is not None and rows[2].d == ["D2"]
+
+
+def _python_count(text, pattern):
+    import re
+
+    if text is None:
+        return 0
+    m = re.search(pattern, text)
+    return int(m.group(1)) if m else 0
+
+
+def test_award_counts_match_python_on_generated_text(spark):
+    # Made-up summaries assembled from award phrases, digits in several forms and noise.
+    rng = __import__("numpy").random.default_rng(21)
+    pieces = ["Won ", "won ", "Nominated for ", "Oscars", "Oscar", " wins", " win", " nominations", " nomination",
+              ". ", " & ", "Another ", "1", "12", "3,4", "５", "0", "99", "  ", "N/A", "Golden Globes"]
+    texts = ["".join(rng.choice(pieces, size=int(rng.integers(1, 9)))) for _ in range(400)] + [None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "omdb_awards string")
+    got = df.select("omdb_awards", *[c.alias(n) for n, c in awards.award_count_columns().items()]).collect()
+    patterns = {
+        "nominations": r"([0-9]+) nomination",
+        "wins": r"([0-9]+) win",
+        "oscar_nominations": r"Nominated for ([0-9]+) Oscars",
+        "oscar_wins": r"Won ([0-9]+) Oscars",
+    }
+    for r in got:
+        for name, pat in patterns.items():
+            assert r[name] == _python_count(r.omdb_awards, pat), (r.omdb_awards, name)
+
+
+def test_release_year_matches_python_on_generated_text(spark):
+    import re
+
+    # Made-up date texts: real shapes, signs, spaces and junk.
+    rng = __import__("numpy").random.default_rng(5)
+    alphabet = list("0123456789+- Tx:.")
+    texts = ["".join(rng.choice(alphabet, size=int(rng.integers(0, 12)))) for _ in range(400)] + ["2014-05-03", None]
+    df = spark.createDataFrame([(t,) for t in texts], "publication_date string")
+    got = df.select("publication_date", dates.release_year().alias("y")).collect()
+    for r in got:
+        t = r.publication_date
+        m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", t[:4]) if t is not None else None
+        assert r.y == (int(m.group(1)) if m else None), t
