@@ -69,16 +69,18 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_headerless_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read header-less CSV as all-text columns ``_c0``.. in file order; empty fields read as null.
 
     Surrounding spaces inside a field are kept: they are part of the text.
+    Large files are split across tasks; set ``multi_line`` when quoted
+    fields may hold line breaks, which makes each file a single task.
     """
     return (
         spark.read.option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
