@@ -28,7 +28,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     An absent key and an explicit null both read as null.  Parsing is
     strict: a malformed line fails the read instead of silently becoming
-    a row of nulls.
+    a row of nulls.  A gzip file cannot be split, so each file is read by
+    one task: deliver inputs as many files; the first shuffle after the
+    scan (every join and aggregate here has one) spreads the rows again.
     """
     return (
         spark.read.schema(schema)
