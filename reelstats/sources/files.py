@@ -71,22 +71,36 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_headerless_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read header-less CSV as all-text columns ``_c0``.. in file order; empty fields read as null.
-
-    Surrounding spaces inside a field are kept: they are part of the text.
-    Large files are split across tasks; set ``multi_line`` when quoted
-    fields may hold line breaks, which makes each file a single task.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    header: bool = False,
+    schema: T.StructType | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read CSV text: with or without a header line, with declared types or as all-text columns.
+
+    Without a schema and header, columns are ``_c0``, ``_c1``, ... in file
+    order; empty fields read as null and surrounding spaces inside a field
+    are kept.  Large files are split across tasks; set ``multi_line`` when
+    quoted fields may hold line breaks, which makes each file a single task.
     """
-    return (
-        spark.read.option("header", "false")
+    reader = (
+        spark.read.option("header", "true" if header else "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true" if multi_line else "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
     )
+    if schema is not None:
+        reader = reader.schema(schema).option("mode", "FAILFAST")
+    return reader.csv(path)
+
+
+def read_headerless_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Header-less CSV as all-text columns ``_c0``.. in file order."""
+    return read_csv(spark, path, header=False, schema=None, multi_line=multi_line)
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
@@ -109,12 +123,4 @@ def write_csv_with_header(df: DataFrame, path: str) -> None:
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written with a header line, using the given column types."""
-    return (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    return read_csv(spark, path, header=True, schema=schema)
