@@ -126,3 +126,19 @@ def test_movie_facts_plan_has_no_python_and_prunes_columns(spark, sf0001):
     ratings_scan = [line for line in plan.splitlines() if "ratings" in line and "ReadSchema" in line]
     for line in ratings_scan:
         assert "fetched_at" not in line.split("ReadSchema")[1]
+
+
+def test_source_profile_counts_copies_with_nulls_and_nan(spark):
+    from reelstats.operators import crawl
+
+    # Made-up crawl rows: two exact copies with NaN and null fields, one re-fetch, one null key.
+    rows = [
+        _rating("m/a", None, aa=math.nan, cp=None),
+        _rating("m/a", None, aa=math.nan, cp=None),
+        _rating("m/a", "tt1", aa=2.0),
+        _rating("m/b", "tt2"),
+        (None, "tt3", 1.0, 1, 1, 1.0, 1, _rating("x", "y")[7]),
+    ]
+    df = spark.createDataFrame(rows, schemas.RATINGS)
+    r = crawl.profile_source(df, "ratings", "rotten_tomatoes_id").first()
+    assert (r.n_rows, r.n_null_key, r.n_distinct_keys, r.n_repeated_rows, r.n_repeated_keys) == (5, 1, 2, 1, 1)
