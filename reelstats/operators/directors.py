@@ -102,6 +102,10 @@ def join_director_metrics(credits: DataFrame) -> DataFrame:
     ``director_id``; ``director_profile`` computes the same table in one
     aggregation and is the cheaper choice.
     """
+    from reelstats.session import materialize
+
+    # Six aggregations read the credits; they are computed once and read back.
+    credits = materialize(credits.select("director_id", *[src for _, src in PROFILE_MEASURES]))
     parts = [credits.groupBy("director_id").agg(_mean(src).alias(name)) for name, src in PROFILE_MEASURES]
     out = parts[0]
     for p in parts[1:]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.cohorts import Cohort, label_cohorts
 from reelstats.operators.stats import SCORE_METRICS, grid
+from reelstats.session import materialize
 
 NOTCH_FACTOR = 1.57
 WHISKER_FACTOR = 1.5
@@ -84,7 +85,9 @@ def box_summary(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequence[s
     ``percentile`` takes the histogram counts as frequencies, so the exact
     quartiles need only the distinct values, never the sorted rows.
     """
-    counts = value_counts(facts, cohorts, metrics)
+    # The histogram feeds three branches (quartiles, whiskers, the output
+    # grid); it is small, so it is computed once and read back.
+    counts = materialize(value_counts(facts, cohorts, metrics))
     quartiles = counts.groupBy("cohort", "metric").agg(
         F.sum("n").alias("n"),
         F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("n")).alias("qs"),
@@ -113,8 +116,8 @@ def approx_box_summary(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"),
     ).select("cohort", "metric", "n", *[F.col("qs")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))])
-    counts = long.groupBy("cohort", "metric", "value").agg(F.count(F.lit(1)).alias("n"))
-    return _box_from_quartiles(counts, quartiles, cohorts, metrics)
+    counts = materialize(long.groupBy("cohort", "metric", "value").agg(F.count(F.lit(1)).alias("n")))
+    return _box_from_quartiles(counts, materialize(quartiles), cohorts, metrics)
 
 
 def cohort_histogram(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS, bins: int = 10) -> DataFrame:
@@ -142,7 +145,11 @@ def cohort_histogram(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS, b
         F.lit(len(metrics)), *[v for m in metrics for v in (F.lit(m), F.col(m).cast("double"))]
     ).alias("metric", "value")
     long = facts.select(F.explode(members).alias("m"), stack).filter(F.col("value").isNotNull())
-    counts = long.groupBy("m.comparison", "m.cohort", "metric", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Bounds and bins both read the histogram; it is small, so it is
+    # computed once and read back.
+    counts = materialize(
+        long.groupBy("m.comparison", "m.cohort", "metric", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
 
     raw = counts.groupBy("comparison", "metric").agg(F.min("value").alias("lo0"), F.max("value").alias("hi0"))
     same = F.col("lo0") == F.col("hi0")

@@ -56,3 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's intermediate table."""
     return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared folder and return a DataFrame that reads it back.
+
+    Used where a plan would otherwise recompute the same input for several
+    branches; a reliable checkpoint also cuts the lineage, so a lost
+    executor re-reads files instead of re-running the joins.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
