@@ -369,26 +369,52 @@ def cohort_means(facts: DataFrame) -> DataFrame:
     )
 
 
-def oscar_rating_tests(facts: DataFrame, normality: DataFrame | None = None) -> DataFrame:
-    """Winners against non-winners per score, beside the normality p-values of winners and nominees."""
-    from reelstats.operators.cohorts import oscar_cohorts
-
-    t = cohort_t_test(facts)
-    if normality is None:
-        wanted = [c for c in oscar_cohorts() if c[0] in ("winner", "nominee")]
-        normality = normality_test(facts, wanted)
-    norm = normality.groupBy("metric").agg(
-        F.max(F.when(F.col("cohort") == "winner", F.col("p_value"))).alias("winner_normality_p"),
-        F.max(F.when(F.col("cohort") == "nominee", F.col("p_value"))).alias("nominee_normality_p"),
+def oscar_rating_tests(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> DataFrame:
+    """Winners against non-winners per score, beside the normality p-values of winners and nominees.
+
+    Both tests come from one aggregation: per (cohort, metric), the count,
+    mean, sample and population variances and the population skewness and
+    kurtosis, for the winner, nominee and non-winner cohorts.  The t test
+    and the two normality tests then follow row by row, with the null rules
+    of ``cohort_t_test`` and ``normality_test``.
+    """
+    cohorts = [
+        ("winner", F.col("oscar_wins") > 0),
+        ("nominee", F.col("oscar_nominations") > 0),
+        ("non_winner", F.col("oscar_wins") == 0),
+    ]
+    long = _metrics_long(label_cohorts(facts, cohorts), metrics, ["cohort"])
+    stats_cols = ("n", "mean", "v", "m2", "g1", "g2")
+    per_cohort = long.groupBy("cohort", "metric").agg(
+        F.count("value").alias("n"),
+        exact_mean("value").alias("mean"),
+        F.var_samp("value").alias("v"),
+        F.var_pop("value").alias("m2"),
+        F.skewness("value").alias("g1"),
+        F.kurtosis("value").alias("g2"),
+    )
+    wide = per_cohort.groupBy("metric").agg(
+        *[F.max(F.when(F.col("cohort") == c, F.col(x))).alias(f"{c}_{x}") for c, _ in cohorts for x in stats_cols]
     )
-    return t.join(norm, "metric", "left").select(
+    full = grid(facts, [("metric", list(metrics))])
+    m = full.join(wide, "metric", "left")
+    for c in ("winner", "nominee"):
+        n = F.coalesce(F.col(f"{c}_n"), F.lit(0))
+        testable = (n >= 8) & (F.col(f"{c}_m2") > 0)
+        m = m.withColumns({f"_{c}_n": F.when(testable, n), f"_{c}_b2": F.col(f"{c}_g2") + 3.0})
+        m = with_dagostino_k2(m, f"_{c}_n", f"{c}_g1", f"_{c}_b2", out=f"_{c}_k2")
+        m = m.withColumn(f"{c}_normality_p", F.when(testable, F.exp(-F.col(f"_{c}_k2") / 2.0)))
+    n1 = F.coalesce(F.col("winner_n"), F.lit(0))
+    n2 = F.coalesce(F.col("non_winner_n"), F.lit(0))
+    t_cols = pooled_t_columns(n1, n2, F.col("winner_mean"), F.col("non_winner_mean"), F.col("winner_v"), F.col("non_winner_v"))
+    return m.select(
         "metric",
-        F.col("mean1").alias("mean_winner"),
-        F.col("mean2").alias("mean_non_winner"),
-        "t",
-        "p_value",
-        "winner_normality_p",
-        "nominee_normality_p",
+        F.col("winner_mean").alias("mean_winner"),
+        F.col("non_winner_mean").alias("mean_non_winner"),
+        t_cols[0],
+        t_cols[2],
+        F.col("winner_normality_p"),
+        F.col("nominee_normality_p"),
     )
 
 
