@@ -142,3 +142,18 @@ def test_source_profile_counts_copies_with_nulls_and_nan(spark):
     df = spark.createDataFrame(rows, schemas.RATINGS)
     r = crawl.profile_source(df, "ratings", "rotten_tomatoes_id").first()
     assert (r.n_rows, r.n_null_key, r.n_distinct_keys, r.n_repeated_rows, r.n_repeated_keys) == (5, 1, 2, 1, 1)
+
+
+def test_score_ranges_reach_the_ratings_scan(spark, sf0001):
+    from reelstats.plans import jobs
+
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = jobs.movie_facts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "critic_percent" in line]
+    assert pushed, plan
+    assert "LessThanOrEqual(critic_percent,10000)" in pushed[0]
+    assert "GreaterThanOrEqual(audience_average,0.0)" in pushed[0]
