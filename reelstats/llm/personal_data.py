@@ -149,8 +149,9 @@ def overlaps(span: tuple[int, int], others: list[Span]) -> bool:
 
 def learned_trees(docs: DataFrame, sample: int) -> Trees | None:
     """Trees fitted on the proposals of a bounded sample of documents; None if these are all alike."""
-    marked = docs.where(F.col("text").rlike("[0-9@]"))
-    texts = [row.text for row in marked.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(sample).collect()]
+    chosen = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    sampled = docs.join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").limit(sample)
+    texts = [row.text for row in sampled.select("text").collect()]
     rows, labels, aside = [], [], []
     for i, text in enumerate(texts):
         strict = strict_spans(text)
