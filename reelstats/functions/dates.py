@@ -15,7 +15,7 @@ _SIGNED_INT = r"^\s*([+-]?[0-9]+)\s*$"
 # groups 1-3, and +YYYY-MM-DDT00:00:00Z in groups 4-6.
 _DATE_SHAPE = (
     r"^(?:([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?"
-    r"|\+([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00Z)$"
+    r"|\+([0-9]{4})-([0-9]{2})-([0-9]{2})T00:00:00Z)\z"
 )
 
 

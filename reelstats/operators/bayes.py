@@ -80,7 +80,8 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str] = FEATURES, label:
         mean = sum(r["n"] * r[f"m_{f}"] for r in per_class) / total
         second = sum(r["n"] * (r[f"v_{f}"] + r[f"m_{f}"] ** 2) for r in per_class) / total
         largest = max(largest, second - mean * mean)
-    eps = VAR_SMOOTHING * largest
+    # Constant features leave no spread to smooth with; any positive one then gives all classes the same density.
+    eps = VAR_SMOOTHING * (largest if largest > 0 else 1.0)
     classes = []
     for r in sorted(per_class, key=lambda r: r[label]):
         params = tuple((float(r[f"m_{f}"]), float(r[f"v_{f}"]) + eps) for f in features)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.cohorts import Cohort, label_cohorts
@@ -95,28 +95,22 @@ def box_summary(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequence[s
     return _box_from_quartiles(counts, quartiles, cohorts, metrics)
 
 
-def approx_box_summary(
-    facts: DataFrame,
-    cohorts: Sequence[Cohort],
-    metrics: Sequence[str] = SCORE_METRICS,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Box statistics from approximate quartiles (Greenwald-Khanna sketches).
+def approx_box_summary(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequence[str] = SCORE_METRICS) -> DataFrame:
+    """Box statistics from quartiles that are member values, without sorting rows or interpolating.
 
-    ``percentile_approx`` keeps a bounded sketch per group whatever the
-    group's size, with rank error about 1/accuracy of n; each returned
-    quartile is a member value.  Whiskers, notches and outliers follow the
-    exact rules applied to these quartiles.
+    The clean films are read once, into value counts.  A quartile is the
+    smallest value that the quarter, half or three quarters of the rows do
+    not exceed, found from running counts of each cohort's distinct values.
+    Whiskers, notches and outliers follow the exact rules applied to it.
     """
-    stack = F.stack(
-        F.lit(len(metrics)), *[v for m in metrics for v in (F.lit(m), F.col(m).cast("double"))]
-    ).alias("metric", "value")
-    long = label_cohorts(facts, cohorts).select("cohort", stack).filter(F.col("value").isNotNull())
-    quartiles = long.groupBy("cohort", "metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"),
-    ).select("cohort", "metric", "n", *[F.col("qs")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))])
-    counts = materialize(long.groupBy("cohort", "metric", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(value_counts(facts, cohorts, metrics))
+    group = Window.partitionBy("cohort", "metric")
+    running = counts.withColumn("upto", F.sum("n").over(group.orderBy("value"))).withColumn("total", F.sum("n").over(group))
+    names = ("q1", "median", "q3")
+    quartiles = running.groupBy("cohort", "metric").agg(
+        F.max("total").alias("n"),
+        *[F.min(F.when(F.col("upto") >= p * F.col("total"), F.col("value"))).alias(name) for name, p in zip(names, QUARTILES)],
+    )
     return _box_from_quartiles(counts, materialize(quartiles), cohorts, metrics)
 
 

@@ -253,31 +253,32 @@ def movie_facts(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> Dat
     return joined.withColumn("release_year", release_year("publication_date")).select(*MOVIE_FACT_COLUMNS)
 
 
-def joined_before_cleaning(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> DataFrame:
-    """Films left-joined to rescaled ratings and inner-joined to award text, unfiltered."""
-    films = movies.filter(F.col("imdb_id").isNotNull()).select(
-        "imdb_id", *REQUIRED_TEXT, *REQUIRED_ARRAYS
-    )
-    scores = rescale_ratings(project_columns(ratings)).filter(F.col("imdb_id").isNotNull())
-    text = awards.select("imdb_id").filter(F.col("imdb_id").isNotNull())
-    return films.join(scores, "imdb_id", "left").join(text, "imdb_id", "inner")
-
-
 def filter_rejections(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> DataFrame:
     """How many joined rows each cleaning rule rejects, and how many fail any rule.
 
-    All counts come from one aggregation pass; a row can fail several rules.
+    Every rule is tested on its own input, so only its outcome goes through
+    the joins, never a title or a list of people.  All counts come from one
+    aggregation pass; a row can fail several rules, and a film without
+    ratings fails all rating rules.
     """
-    rules: list[tuple[str, Column]] = [(c, ~present(c)) for c in REQUIRED_TEXT]
-    rules += [(c, ~first_element_present(c)) for c in REQUIRED_ARRAYS]
-    rules += [(c, ~F.coalesce(in_range(c, 0.0, 10.0), F.lit(False))) for c in AVERAGE_COLUMNS]
-    rules += [(c, ~F.coalesce(in_range(c, 0.0, 100.0), F.lit(False))) for c in PERCENT_COLUMNS]
-    fails = [F.coalesce(p, F.lit(True)) for _, p in rules]
-    any_fail = fails[0]
-    for p in fails[1:]:
-        any_fail = any_fail | p
-    named = [(n, f) for (n, _), f in zip(rules, fails)] + [("any", any_fail)]
-    counts = joined_before_cleaning(movies, ratings, awards).agg(
+    film_rules: list[tuple[str, Column]] = [(c, present(c)) for c in REQUIRED_TEXT]
+    film_rules += [(c, first_element_present(c)) for c in REQUIRED_ARRAYS]
+    score_rules: list[tuple[str, Column]] = [(c, in_range(c, 0.0, 10.0)) for c in AVERAGE_COLUMNS]
+    score_rules += [(c, in_range(c, 0.0, 100.0)) for c in PERCENT_COLUMNS]
+
+    def passed(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+        return df.filter(F.col("imdb_id").isNotNull()).select("imdb_id", *[p.alias(f"ok_{name}") for name, p in rules])
+
+    films = passed(movies, film_rules)
+    scores = passed(rescale_ratings(project_columns(ratings)), score_rules)
+    text = awards.select("imdb_id").filter(F.col("imdb_id").isNotNull())
+    joined = films.join(scores, "imdb_id", "left").join(text, "imdb_id", "inner")
+    fails = [(name, ~F.coalesce(F.col(f"ok_{name}"), F.lit(False))) for name, _ in film_rules + score_rules]
+    any_fail = fails[0][1]
+    for _, fail in fails[1:]:
+        any_fail = any_fail | fail
+    named = [*fails, ("any", any_fail)]
+    counts = joined.agg(
         *[F.count_if(f).alias(f"n_{i}") for i, (_, f) in enumerate(named)]
     )
     stack = F.stack(

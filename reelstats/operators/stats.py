@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.numeric import exact_mean
-
 from reelstats.operators.cohorts import Cohort, label_cohorts
+from reelstats.session import materialize
 
 AUDIENCE_PAIR = ("audience", "audience_average", "audience_percent")
 CRITIC_PAIR = ("critic", "critic_average", "critic_percent")
 SCORE_METRICS = ("audience_average", "critic_average")
-PERFECT_FIT = 1e-10
+# Unexplained share below which a fit can't be told from a perfect one in double precision.
+ROUNDING = 1e-14
 
 
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
@@ -74,10 +74,7 @@ def _regression_columns(min_n: int) -> list[Column]:
     ok = (F.col("n") >= min_n) & (F.col("sxx") != 0)
     slope = F.col("sxy") / F.col("sxx")
     r_raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    # A fit whose unexplained share 1 - r^2 is below PERFECT_FIT is perfect up
-    # to rounding in the sums: it gets r = +-1, stderr 0 and p 0 exactly, so
-    # the result does not depend on the order in which tasks add the sums.
-    perfect = (1.0 - r_raw * r_raw) <= PERFECT_FIT
+    perfect = (1.0 - r_raw * r_raw) <= ROUNDING
     r = F.when(perfect, F.signum(F.col("sxy"))).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw)))
     r_ok = ok & (F.col("syy") != 0)
     df = n - 2.0
@@ -111,8 +108,14 @@ def regression(df: DataFrame, pairs: Sequence[tuple[str, str, str]], keys: Seque
 
 
 def regression_summary(facts: DataFrame) -> DataFrame:
-    """Percentage on average score, for audiences and for critics."""
-    return regression(facts, [AUDIENCE_PAIR, CRITIC_PAIR])
+    """Percentage on average score, for audiences and for critics; both pairs appear even without films."""
+    return every_row(regression(facts, [AUDIENCE_PAIR, CRITIC_PAIR]), "pair", ["audience", "critic"])
+
+
+def every_row(results: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """One row per name: the result, or a count of 0 and nulls where no input row gave one."""
+    out = grid(results, [(key, names)]).join(results, key, "left")
+    return out.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")).select(*results.columns)
 
 
 def regression_by_cohort(facts: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
@@ -130,8 +133,7 @@ def regression_by_cohort(facts: DataFrame, cohorts: Sequence[Cohort]) -> DataFra
 def grid(anchor: DataFrame, dims: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """A small literal table holding every combination of the given values.
 
-    Its size is the product of the literal lists, so joining it is cheap
-    and Spark broadcasts it.
+    Its size is the product of the literal lists, so joining it is cheap.
     """
     spark = anchor.sparkSession
     rows = [()]
@@ -164,20 +166,25 @@ def ols_fit(facts: DataFrame) -> DataFrame:
     sums = _regression_sums(_pairs_long(rows, pairs, "fit"), ["fit"])
     ok = (F.col("n") >= 2) & (F.col("sxx") != 0)
     slope = F.col("sxy") / F.col("sxx")
-    return sums.select(
+    fits = sums.select(
         "fit",
         F.col("n").cast("bigint").alias("n"),
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
     )
+    return every_row(fits, "fit", [name for name, _, _ in pairs])
 
 
 def ols_predict(facts: DataFrame) -> DataFrame:
     """Each clean row's fitted percent from the audience and critic lines.
 
     The coefficient table has one row per fit, a size fixed by the code,
-    so it is broadcast to the rows; the fit itself is a global aggregate.
+    so it is broadcast to the rows.  The fit and the prediction both read the
+    few columns they need from one materialized copy of the clean films.
     """
+    facts = materialize(
+        facts.select("wikidata_id", "audience_average", "audience_percent", "critic_average", "critic_percent", "oscar_nominations")
+    )
     coef = F.broadcast(ols_fit(facts).filter(F.col("fit").isin("audience", "critic")).select("fit", "slope", "intercept"))
     long = _pairs_long(
         facts.select("wikidata_id", "audience_average", "audience_percent", "critic_average", "critic_percent"),
@@ -307,8 +314,8 @@ def cohort_t_test(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> D
     s = long.groupBy("metric").agg(
         F.count_if(F.col("_w") & F.col("value").isNotNull()).alias("n1"),
         F.count_if(F.col("_o") & F.col("value").isNotNull()).alias("n2"),
-        exact_mean(F.when(F.col("_w"), F.col("value"))).alias("mean1"),
-        exact_mean(F.when(F.col("_o"), F.col("value"))).alias("mean2"),
+        F.avg(F.when(F.col("_w"), F.col("value"))).alias("mean1"),
+        F.avg(F.when(F.col("_o"), F.col("value"))).alias("mean2"),
         F.var_samp(F.when(F.col("_w"), F.col("value"))).alias("v1"),
         F.var_samp(F.when(F.col("_o"), F.col("value"))).alias("v2"),
     )
@@ -333,8 +340,8 @@ def column_t_test(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count("x").alias("n1"),
         F.count("y").alias("n2"),
-        exact_mean("x").alias("mean_average"),
-        exact_mean("y").alias("mean_percent"),
+        F.avg("x").alias("mean_average"),
+        F.avg("y").alias("mean_percent"),
         F.var_samp("x").alias("v1"),
         F.var_samp("y").alias("v2"),
     )
@@ -357,8 +364,8 @@ def cohort_means(facts: DataFrame) -> DataFrame:
     cohorts = [("winner", F.col("oscar_wins") > 0), ("non_winner", F.col("oscar_wins") == 0)]
     s = label_cohorts(facts, cohorts).groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        exact_mean("audience_average").alias("mean_audience_average"),
-        exact_mean("critic_average").alias("mean_critic_average"),
+        F.avg("audience_average").alias("mean_audience_average"),
+        F.avg("critic_average").alias("mean_critic_average"),
     )
     full = grid(facts, [("cohort", [c for c, _ in cohorts])])
     return full.join(s, "cohort", "left").select(
@@ -387,7 +394,7 @@ def oscar_rating_tests(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS)
     stats_cols = ("n", "mean", "v", "m2", "g1", "g2")
     per_cohort = long.groupBy("cohort", "metric").agg(
         F.count("value").alias("n"),
-        exact_mean("value").alias("mean"),
+        F.avg("value").alias("mean"),
         F.var_samp("value").alias("v"),
         F.var_pop("value").alias("m2"),
         F.skewness("value").alias("g1"),

@@ -29,18 +29,33 @@ def _credits(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- clean films
 
 
+def _written(spark: SparkSession, job: str, folder: str, df: DataFrame) -> DataFrame:
+    """Write a result table to its place in the shared folder, replacing an earlier one, and read it back."""
+    import os
+
+    path = os.path.join(_work_dir(spark, job, folder), "table")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def movie_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _facts(spark, folder)
+    """The clean film table, written to the shared folder for other jobs."""
+    return _written(spark, "movie_facts", folder, _facts(spark, folder))
 
 
 def director_credits(spark: SparkSession, folder: str) -> DataFrame:
     return _credits(spark, folder)
 
 
-def director_profile(spark: SparkSession, folder: str) -> DataFrame:
+def _profile(spark: SparkSession, folder: str) -> DataFrame:
     return directors.director_profile(_credits(spark, folder))
 
 
+def director_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The director profile table, written to the shared folder for other jobs."""
+    return _written(spark, "director_profile", folder, _profile(spark, folder))
+
+
 def join_ratings(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
     return prepare.join_ratings(t.movies, t.ratings)
@@ -119,7 +134,7 @@ def general_award_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return directors.director_cohorts(director_profile(spark, folder))
+    return directors.director_cohorts(_profile(spark, folder))
 
 
 # ---------------------------------------------------------------- sources and crawl
@@ -431,7 +446,7 @@ def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
 
     from reelstats.session import shared_folder
 
-    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_folder(spark), "reelstats", job, tag)
 
 
@@ -441,7 +456,7 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     from reelstats.sources.files import read_csv_with_header, write_csv_with_header
 
-    profile = director_profile(spark, folder)
+    profile = _profile(spark, folder)
     path = os.path.join(_work_dir(spark, "sink_csv", folder), "director_profile")
     write_csv_with_header(profile, path)
     return read_csv_with_header(spark, path, profile.schema)
@@ -522,7 +537,7 @@ def daily_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_oscar_t_test(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.director_oscar_t_test(director_profile(spark, folder))
+    return stats.director_oscar_t_test(_profile(spark, folder))
 
 
 def genre_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,9 +32,10 @@ def table_stream_path(folder: str, name: str) -> str:
     """A glob naming the table's file or folder, for file-stream sources.
 
     Stream sources take a folder or a glob; a glob also works when the
-    table is a single file rather than a folder of files.
+    table is a single file rather than a folder of files.  The last letter
+    stands in a set of one, so only the table's own path matches.
     """
-    return table_path(folder, name) + "*"
+    return table_path(folder, name)[:-1] + "[t]"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats import schemas
 from reelstats.functions import awards as award_fn
 from reelstats.functions.dates import release_year
-from reelstats.functions.numeric import exact_mean
 from reelstats.operators import prepare
 from reelstats.operators.crawl import latest_per_key
 from reelstats.operators.directors import PROFILE_MEASURES
@@ -264,7 +263,7 @@ def director_profile_stream(
         .filter(F.col("director_id").isNotNull())
     )
     profile = credits.groupBy("director_id").agg(
-        *[(exact_mean(src) if src.endswith("_average") else F.avg(src)).alias(name) for name, src in PROFILE_MEASURES]
+        *[F.avg(src).alias(name) for name, src in PROFILE_MEASURES]
     )
     log = os.path.join(work, "profile")
     writer = (

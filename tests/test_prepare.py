@@ -150,7 +150,7 @@ def test_score_ranges_reach_the_ratings_scan(spark, sf0001):
     previous = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = jobs.movie_facts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        plan = jobs._facts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "critic_percent" in line]
