@@ -70,3 +70,23 @@ def cast_profile(facts: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
         F.avg("critic_average").alias("avg_critic_average"),
         F.avg("oscar_wins").alias("avg_oscar_wins"),
     )
+
+
+def cast_director_pairs(facts: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Per director and cast member: the distinct clean films they share and the mean scores over their rows.
+
+    A row counts once per pair, even if it lists a person repeatedly; null
+    and placeholder elements form no pair.  Pairs are summed within each
+    task before the shuffle, so a large cast costs one row per pair there.
+    """
+
+    def people(name: str) -> Column:
+        return F.explode(F.array_distinct(F.filter(name, lambda p: p.isNotNull() & (p != placeholder))))
+
+    scored = facts.select(people("director").alias("director_id"), "cast_member", "wikidata_id", "audience_average", "critic_average")
+    pairs = scored.select("director_id", people("cast_member").alias("cast_id"), "wikidata_id", "audience_average", "critic_average")
+    return pairs.groupBy("director_id", "cast_id").agg(
+        F.countDistinct("wikidata_id").alias("n_films"),
+        F.avg("audience_average").alias("avg_audience_average"),
+        F.avg("critic_average").alias("avg_critic_average"),
+    )

@@ -301,6 +301,11 @@ def cast_profile(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.cast_profile(_facts(spark, folder))
 
 
+def cast_director_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring collaborations of directors and cast members."""
+    return summaries.cast_director_pairs(_facts(spark, folder))
+
+
 def country_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.country_rating_summary(_facts(spark, folder))
 

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from reelstats.functions.dates import release_timestamp
-from reelstats.operators import stats
+from reelstats.operators import stats, summaries
 from reelstats.operators.bayes import gaussian_nb_classify
 from reelstats.plans import jobs
 from reelstats.sources.files import read_headerless_csv, write_headerless_csv
@@ -59,3 +59,11 @@ def test_written_tables_are_replaced_on_rerun(spark, sf0001, scratch):
     assert files and all("director_profile" in f for f in files)
     expected = sorted(map(tuple, first.collect()))
     assert sorted(map(tuple, jobs.director_profile(spark, sf0001).collect())) == expected
+
+
+def test_pairs_of_directors_and_cast(spark):
+    # Films and people are made up for the test.
+    rows = [("f1", ["d", "d", None], ["a", "b", "a", "null"], 0.5, 0.7), ("f1", ["d"], ["a"], 0.7, 0.9), ("f2", ["d", "a"], ["a"], 0.9, 0.2), ("f3", None, ["a"], 0.1, 0.1)]
+    facts = spark.createDataFrame(rows, "wikidata_id string, director array<string>, cast_member array<string>, audience_average double, critic_average double")
+    found = {(r.director_id, r.cast_id): (r.n_films, round(r.avg_audience_average, 9), round(r.avg_critic_average, 9)) for r in summaries.cast_director_pairs(facts).collect()}
+    assert found == {("d", "a"): (2, 0.7, 0.6), ("d", "b"): (1, 0.5, 0.7), ("a", "a"): (1, 0.9, 0.2)}
