@@ -17,6 +17,9 @@ NOMINATIONS_PATTERN = r"([0-9]+) nomination"
 WINS_PATTERN = r"([0-9]+) win"
 OSCAR_NOMINATIONS_PATTERN = r"Nominated for ([0-9]+) Oscars"
 OSCAR_WINS_PATTERN = r"Won ([0-9]+) Oscars"
+# The same phrases with the plural "s" left open, so a single Oscar counts too.
+ANY_OSCAR_NOMINATIONS_PATTERN = r"Nominated for ([0-9]+) Oscar"
+ANY_OSCAR_WINS_PATTERN = r"Won ([0-9]+) Oscar"
 # Fallback for wins: "won N" in any letter case.
 WON_PATTERN = r"(?i:won) ([0-9]+)"
 
@@ -50,12 +53,14 @@ def wins(text="omdb_awards") -> Column:
     return count_or_zero(text, WINS_PATTERN)
 
 
-def oscar_nominations(text="omdb_awards") -> Column:
-    return count_or_zero(text, OSCAR_NOMINATIONS_PATTERN)
+def oscar_nominations(text="omdb_awards", singular: bool = False) -> Column:
+    """Oscar nominations; with ``singular``, "Nominated for 1 Oscar." counts as well."""
+    return count_or_zero(text, ANY_OSCAR_NOMINATIONS_PATTERN if singular else OSCAR_NOMINATIONS_PATTERN)
 
 
-def oscar_wins(text="omdb_awards") -> Column:
-    return count_or_zero(text, OSCAR_WINS_PATTERN)
+def oscar_wins(text="omdb_awards", singular: bool = False) -> Column:
+    """Oscars won; with ``singular``, "Won 1 Oscar." counts as well."""
+    return count_or_zero(text, ANY_OSCAR_WINS_PATTERN if singular else OSCAR_WINS_PATTERN)
 
 
 def wins_with_fallback(text="omdb_awards") -> Column:

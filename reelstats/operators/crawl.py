@@ -1,4 +1,4 @@
-"""Crawl hygiene: latest fetch per key and input profiling.
+"""Crawl hygiene: latest fetch per key, page histories, current film records and input profiling.
 
 The aggregator and award crawls re-deliver rows and re-fetch pages.  The
 latest fetch of a key is its row with the greatest ``fetched_at``; rows
@@ -9,9 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions import awards as award_fn
+
+# What a fetch of an aggregator page says, besides its page and time.
+RATING_VALUES = (
+    "imdb_id",
+    "audience_average",
+    "audience_percent",
+    "audience_ratings",
+    "critic_average",
+    "critic_percent",
+)
+
 
 def latest_per_key(df: DataFrame, key: str, order: str = "fetched_at") -> DataFrame:
     """The row with the greatest ``order`` value for each key, all columns as stored.
@@ -48,6 +60,74 @@ def dedupe_awards(awards: DataFrame) -> DataFrame:
     )
 
 
+def ratings_history(ratings: DataFrame) -> DataFrame:
+    """The periods during which each page's scores stayed the same.
+
+    Repeated rows collapse per (page, fetch time) before the page's fetches
+    are put in order, so what one task sorts for a page is its distinct
+    fetch times, however often rows were delivered.  A period starts where
+    any value differs from the fetch before (null equals null and NaN
+    equals NaN), and ends where the page's next one starts.
+    """
+    page, values = "rotten_tomatoes_id", RATING_VALUES
+    fetches = (
+        ratings.filter(F.col(page).isNotNull())
+        .groupBy(page, "fetched_at")
+        .agg(F.first(F.struct(*values)).alias("row"))
+    )
+    in_time = Window.partitionBy(page).orderBy("fetched_at")
+    same = F.lag("row").over(in_time).eqNullSafe(F.col("row"))
+    periods = (
+        fetches.withColumn("starts", F.when(same, 0).otherwise(1))
+        .withColumn("period", F.sum("starts").over(in_time))
+        .groupBy(page, "period")
+        .agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("n_fetches"), F.first("row").alias("row"))
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy(page).orderBy("valid_from"))
+    return periods.select(page, "valid_from", valid_to.alias("valid_to"), *[f"row.{c}" for c in values], "n_fetches")
+
+
+def film_master(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> DataFrame:
+    """One current record per film item, from its latest ratings and award text; no film is dropped.
+
+    A film's ratings come from its own page, else from the latest fetched
+    page that names the film's imdb id (the smallest page id on a tie).
+    Both lookup tables hold one row per key, so joins never multiply films.
+    """
+    pages = dedupe_ratings(ratings)
+    values = [c for c in RATING_VALUES if c != "imdb_id"]
+    record = F.struct(F.col("rotten_tomatoes_id").alias("page"), *values)
+    own = pages.select(F.col("rotten_tomatoes_id").alias("page_key"), record.alias("own"))
+    newest_first = F.struct(-F.unix_micros("fetched_at"), F.col("rotten_tomatoes_id"))
+    linked = (
+        pages.filter(F.col("imdb_id").isNotNull())
+        .groupBy(F.col("imdb_id").alias("film_key"))
+        .agg(F.min_by(record, newest_first).alias("linked"))
+    )
+    texts = dedupe_awards(awards).select(F.col("imdb_id").alias("text_key"), F.col("omdb_awards").alias("awards"))
+
+    films = movies.select("wikidata_id", "label", "imdb_id", "rotten_tomatoes_id")
+    films = _lookup(films, "rotten_tomatoes_id", own, "page_key")
+    films = _lookup(_lookup(films, "imdb_id", linked, "film_key"), "imdb_id", texts, "text_key")
+    used = F.coalesce("own", "linked")
+    return films.select(
+        "wikidata_id",
+        "label",
+        "imdb_id",
+        F.when(F.col("own").isNotNull(), "page").when(F.col("linked").isNotNull(), "film").otherwise("none").alias("linked_by"),
+        used["page"].alias("rating_page_id"),
+        *[used[c].alias(c) for c in values],
+        "awards",
+        *[c.alias(n) for n, c in award_fn.award_count_columns("awards").items()],
+    )
+
+
+def _lookup(films: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """Left join on ``key``; films without one match nothing and are spread by their own id."""
+    spread = F.coalesce(F.col(key), F.col("wikidata_id"))
+    return films.join(table, (spread == F.col(table_key)) & F.col(key).isNotNull(), "left").drop(table_key)
+
+
 def profile_source(df: DataFrame, source: str, key: str) -> DataFrame:
     """Row, null-key, distinct-key, repeated-row and repeated-key counts of one input.
 

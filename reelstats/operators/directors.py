@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -112,8 +112,8 @@ def join_director_metrics(credits: DataFrame) -> DataFrame:
     return out.select("director_id", *[n for n, _ in PROFILE_MEASURES])
 
 
-def director_cohorts(profile: DataFrame) -> DataFrame:
-    """(cohort, director) memberships: nominated, winner, or neither.
+def director_cohorts(profile: DataFrame, *carried: str) -> DataFrame:
+    """(cohort, director) memberships: nominated, winner, or neither, with any ``carried`` profile columns.
 
     A director can be both nominated and a winner; the long form comes from
     exploding the names of the cohorts each profile row meets.
@@ -125,7 +125,7 @@ def director_cohorts(profile: DataFrame) -> DataFrame:
             F.when((F.col("avg_oscar_nominations") == 0) & (F.col("avg_oscar_wins") == 0), F.lit("neither")),
         )
     )
-    return profile.select(F.explode(names).alias("cohort"), "director_id")
+    return profile.select(F.explode(names).alias("cohort"), "director_id", *carried)
 
 
 def director_critic_means(credits: DataFrame) -> DataFrame:
@@ -178,6 +178,40 @@ def director_award_record(credits: DataFrame) -> DataFrame:
     )
 
 
+def director_after_first_oscar(credits: DataFrame) -> DataFrame:
+    """Per director with an Oscar-winning film: film counts and mean scores before and after that first year.
+
+    Credits are first summed per director and year.  A film has one release
+    year, so its distinct films add up over years, and finding the first
+    Oscar year only has to look at a director's years, not credits.
+    """
+    scores = ("audience", "critic")
+    years = (
+        credits.filter(F.col("release_year").isNotNull())
+        .groupBy("director_id", "release_year")
+        .agg(
+            F.countDistinct("wikidata_id").alias("films"),
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(f"{s}_average").alias(s) for s in scores],
+            F.max(F.col("oscar_wins") > 0).alias("won"),
+        )
+    )
+    first = F.min(F.when(F.col("won"), F.col("release_year"))).over(Window.partitionBy("director_id"))
+    dated = years.withColumn("first_oscar_year", first).filter(F.col("first_oscar_year").isNotNull())
+    sides = {
+        "before": F.col("release_year") < F.col("first_oscar_year"),
+        "after": F.col("release_year") > F.col("first_oscar_year"),
+    }
+
+    def total(side: str, c: str):
+        return F.sum(F.when(sides[side], F.col(c)))
+
+    return dated.groupBy("director_id", "first_oscar_year").agg(
+        *[F.coalesce(total(side, "films"), F.lit(0)).alias(f"n_films_{side}") for side in sides],
+        *[(total(side, s) / total(side, "n")).alias(f"avg_{s}_{side}") for s in scores for side in sides],
+    )
+
+
 def director_top_genre(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
     """Each director's most credited genre label; ties go to the smallest label.
 

@@ -94,3 +94,16 @@ SELECT c.director_id, l.genre_label, CAST(count(*) AS BIGINT) AS n_credits,
 FROM ({DIRECTOR_CREDITS_SQL}) c JOIN labels l ON c.wikidata_id = l.wikidata_id
 GROUP BY c.director_id, l.genre_label
 """
+
+DIRECTOR_AFTER_FIRST_OSCAR_SQL = f"""
+WITH credits AS (SELECT * FROM ({DIRECTOR_CREDITS_SQL}) c WHERE release_year IS NOT NULL),
+first AS (SELECT director_id, min(release_year) AS y FROM credits WHERE oscar_wins > 0 GROUP BY director_id)
+SELECT director_id, y AS first_oscar_year,
+       count(DISTINCT wikidata_id) FILTER (WHERE release_year < y) AS n_films_before,
+       count(DISTINCT wikidata_id) FILTER (WHERE release_year > y) AS n_films_after,
+       avg(audience_average) FILTER (WHERE release_year < y) AS avg_audience_before,
+       avg(audience_average) FILTER (WHERE release_year > y) AS avg_audience_after,
+       avg(critic_average) FILTER (WHERE release_year < y) AS avg_critic_before,
+       avg(critic_average) FILTER (WHERE release_year > y) AS avg_critic_after
+FROM credits JOIN first USING (director_id) GROUP BY director_id, y
+"""

@@ -193,19 +193,54 @@ def cohort_histogram(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS, b
 
 
 def cohort_scatter(facts: DataFrame) -> DataFrame:
-    """Rating pairs counted per plot, cohort and exact (x, y) point.
+    """Rating pairs counted per plot, cohort and exact (x, y) point."""
+    from reelstats.operators.cohorts import scatter_oscar_cohorts, win_cohorts
+
+    return scatter_points(
+        facts,
+        [
+            ("audience_avg_vs_pct", "audience_average", "audience_percent", win_cohorts()),
+            ("critic_avg_vs_pct", "critic_average", "critic_percent", win_cohorts()),
+            ("audience_vs_critic_avg", "audience_average", "critic_average", scatter_oscar_cohorts()),
+            ("audience_vs_critic_pct", "audience_percent", "critic_percent", scatter_oscar_cohorts()),
+        ],
+    )
+
+
+def award_cohort_scatter(facts: DataFrame) -> DataFrame:
+    """Audience against critic averages: films by general awards and by Oscars, directors by Oscar record.
+
+    Film points are counted; directors are points of their own, named by
+    ``director_id``.  Films and profiles read one stored copy of the films.
+    """
+    from reelstats.operators.cohorts import general_award_cohorts, nominee_winner_cohorts
+    from reelstats.operators.directors import PROFILE_MEASURES, director_cohorts, director_credits, director_profile
+    from reelstats.session import materialize
+
+    facts = materialize(facts)
+    averages = ("audience_average", "critic_average")
+    films = scatter_points(
+        facts,
+        [("general_awards", *averages, general_award_cohorts()), ("oscars", *averages, nominee_winner_cohorts())],
+    )
+    profile = director_profile(director_credits(facts))
+    directors = director_cohorts(profile, PROFILE_MEASURES[0][0], PROFILE_MEASURES[1][0]).select(
+        F.lit("directors").alias("plot"),
+        "cohort",
+        "director_id",
+        F.col(PROFILE_MEASURES[0][0]).alias("x"),
+        F.col(PROFILE_MEASURES[1][0]).alias("y"),
+        F.lit(1).cast("bigint").alias("n"),
+    )
+    return films.select("plot", "cohort", F.lit(None).cast("string").alias("director_id"), "x", "y", "n").unionByName(directors)
+
+
+def scatter_points(facts: DataFrame, plots: Sequence[tuple[str, str, str, Sequence[Cohort]]]) -> DataFrame:
+    """Rows counted per plot, cohort and exact (x, y) point, for plots given as (name, x column, y column, cohorts).
 
     The output size is bounded by the distinct score pairs, whatever the
     number of films.
     """
-    from reelstats.operators.cohorts import scatter_oscar_cohorts, win_cohorts
-
-    plots = [
-        ("audience_avg_vs_pct", "audience_average", "audience_percent", win_cohorts()),
-        ("critic_avg_vs_pct", "critic_average", "critic_percent", win_cohorts()),
-        ("audience_vs_critic_avg", "audience_average", "critic_average", scatter_oscar_cohorts()),
-        ("audience_vs_critic_pct", "audience_percent", "critic_percent", scatter_oscar_cohorts()),
-    ]
     points = F.array_compact(
         F.array(
             *[

@@ -1,5 +1,6 @@
 """DuckDB statements of the box, histogram and scatter tables."""
 
+from reelstats.operators.directors_sql import DIRECTOR_COHORTS_SQL, DIRECTOR_PROFILE_SQL
 from reelstats.operators.prepare_sql import CLEAN_FILMS_SQL
 
 _WINNER_NOMINEE_LONG = f"""
@@ -91,3 +92,25 @@ COHORT_SCATTER_SQL = "\nUNION ALL\n".join(
     for plot, x, y, cohorts in _PLOTS
     for name, pred in cohorts
 )
+
+
+def _film_points(plot: str, cohort: str, test: str) -> str:
+    return f"""
+SELECT '{plot}' AS plot, '{cohort}' AS cohort, CAST(NULL AS VARCHAR) AS director_id, audience_average AS x, critic_average AS y,
+       count(*) AS n
+FROM ({CLEAN_FILMS_SQL}) f WHERE {test} GROUP BY audience_average, critic_average"""
+
+
+AWARD_COHORT_SCATTER_SQL = "\nUNION ALL\n".join(
+    [
+        _film_points("general_awards", "no_award", "wins = 0 AND nominations = 0"),
+        _film_points("general_awards", "some_nomination", "nominations > 0"),
+        _film_points("general_awards", "some_win", "wins > 0"),
+        _film_points("oscars", "neither", "oscar_nominations = 0 AND oscar_wins = 0"),
+        _film_points("oscars", "nominee", "oscar_nominations > 0"),
+        _film_points("oscars", "nominee_winner", "oscar_nominations > 0 AND oscar_wins > 0"),
+        f"""
+SELECT 'directors', cohort, director_id, avg_audience_average, avg_critic_average, 1
+FROM ({DIRECTOR_COHORTS_SQL}) c JOIN ({DIRECTOR_PROFILE_SQL}) p USING (director_id)""",
+    ]
+)

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions import awards as award_fn
 from reelstats.operators.cohorts import Cohort, label_cohorts
 from reelstats.session import materialize
 
@@ -425,6 +426,35 @@ def oscar_rating_tests(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS)
     )
 
 
+def oscar_counting_effect(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> DataFrame:
+    """Oscar winners against others, with single Oscars left out ('plural') and counted ('all').
+
+    Both countings and all metrics come from one aggregation; the test and
+    its null rules are those of ``cohort_t_test``.
+    """
+    countings = ("plural", "all")
+    counts = F.stack(
+        F.lit(len(countings)),
+        *[
+            v
+            for name in countings
+            for v in (F.lit(name), award_fn.oscar_wins("awards", name == "all"), award_fn.oscar_nominations("awards", name == "all"))
+        ],
+    ).alias("counting", "won", "named")
+    groups = {"winners": F.col("won") > 0, "others": F.col("won") == 0, "nominees": F.col("named") > 0}
+    counted = facts.select(*metrics, counts).select("*", *[test.alias(g) for g, test in groups.items()])
+    value = F.col("value")
+    sums = _metrics_long(counted, metrics, ["counting", *groups]).groupBy("counting", "metric").agg(
+        *[F.count_if(F.col(g)).alias(f"n_{g}") for g in groups],
+        *[F.avg(F.when(F.col(g), value)).alias(f"mean_{g}") for g in groups],
+        *[F.var_samp(F.when(F.col(g), value)).alias(f"v_{g}") for g in groups],
+    )
+    rows = grid(facts, [("counting", countings), ("metric", list(metrics))]).join(sums, ["counting", "metric"], "left")
+    rows = rows.withColumns({f"n_{g}": F.coalesce(f"n_{g}", F.lit(0)).cast("bigint") for g in groups})
+    t, _, p_value = pooled_t_columns(*[F.col(f"{c}_{g}") for c in ("n", "mean", "v") for g in ("winners", "others")])
+    return rows.select("counting", "metric", *[f"n_{g}" for g in groups], *[f"mean_{g}" for g in groups], t, p_value)
+
+
 def director_oscar_t_test(profile: DataFrame) -> DataFrame:
     """Directors with Oscar wins against directors without, per mean score, by pooled t test.
 

@@ -467,6 +467,36 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_with_header(spark, path, profile.schema)
 
 
+def export_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Film facts, director credits, training and test films as CSV folders for other tools.
+
+    Returns all four read back, with the columns that they share and the
+    credits' director; ``output`` names the folder.
+    """
+    import os
+    from functools import reduce
+
+    from reelstats.session import materialize
+    from reelstats.sources.files import read_csv_with_header, write_csv_with_header
+
+    facts = materialize(_facts(spark, folder))
+    tables = {
+        "movie_facts": facts,
+        "director_credits": directors.director_credits(facts),
+        "train": facts.filter(F.col("release_year") < 2016),
+        "test": facts.filter(F.col("release_year") >= 2016),
+    }
+    shared = [c for c in facts.columns if c in directors.CREDIT_COLUMNS]
+    base = _work_dir(spark, "export_tables_csv", folder)
+    parts = []
+    for name, table in tables.items():
+        write_csv_with_header(table, os.path.join(base, name))
+        back = read_csv_with_header(spark, os.path.join(base, name), table.schema)
+        director = F.col("director_id") if "director_id" in back.columns else F.lit(None).cast("string")
+        parts.append(back.select(F.lit(name).alias("output"), director.alias("director_id"), *shared))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis from the four Parquet inputs of ``folder``, written to the shared folder."""
     import os
@@ -556,3 +586,36 @@ def director_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
     labels = genres.join_genre_labels(t.movies, t.genres)
     return directors.director_genre_profile(directors.director_credits(facts), labels)
+
+
+def film_master(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_inputs(spark, folder)
+    return crawl.film_master(t.movies, t.ratings, t.awards)
+
+
+def ratings_history(spark: SparkSession, folder: str) -> DataFrame:
+    return crawl.ratings_history(read_table(spark, folder, "ratings"))
+
+
+def critic_score_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import forecast
+
+    return forecast.critic_score_forecast(_facts(spark, folder))
+
+
+def fill_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
+    from reelstats.operators import plots
+
+    return plots.fill_missing_genres(crawl.dedupe_awards(read_table(spark, folder, "awards")))
+
+
+def oscar_counting_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.oscar_counting_effect(_facts(spark, folder))
+
+
+def director_after_first_oscar(spark: SparkSession, folder: str) -> DataFrame:
+    return directors.director_after_first_oscar(_credits(spark, folder))
+
+
+def award_cohort_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.award_cohort_scatter(_facts(spark, folder))

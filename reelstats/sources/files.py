@@ -7,6 +7,8 @@ as text named ``_c0``, ``_c1``, ...
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +79,7 @@ def read_csv(
     header: bool = False,
     schema: T.StructType | None = None,
     multi_line: bool = False,
+    quoted_empty: bool = False,
 ) -> DataFrame:
     """Read CSV text: with or without a header line, with declared types or as all-text columns.
 
@@ -84,6 +87,7 @@ def read_csv(
     order; empty fields read as null and surrounding spaces inside a field
     are kept.  Large files are split across tasks; set ``multi_line`` when
     quoted fields may hold line breaks, which makes each file a single task.
+    With ``quoted_empty`` a field written as "" reads as empty text, not null.
     """
     reader = (
         spark.read.option("header", "true" if header else "false")
@@ -95,6 +99,9 @@ def read_csv(
     )
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
+    if quoted_empty:
+        # Any text equal to nullValue reads as null, so it must be one that no file holds.
+        reader = reader.option("nullValue", uuid.uuid4().hex).option("emptyValue", "")
     return reader.csv(path)
 
 
@@ -103,24 +110,31 @@ def read_headerless_csv(spark: SparkSession, path: str, multi_line: bool = False
     return read_csv(spark, path, header=False, schema=None, multi_line=multi_line)
 
 
-def write_csv_with_header(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each starting with a header line; replaces the folder."""
-    out = df.select(
-        *[
-            F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+def write_csv_with_header(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a folder of CSV files, each starting with a header line; replaces the folder.
+
+    Lists are written as JSON text.  Null is an empty field and empty text a
+    quoted one, so they stay apart.  A file whose texts hold line breaks is
+    read by one task, so files are cut at ``rows_per_file`` rows.
+    """
+    out = df.select(*[F.to_json(f.name).alias(f.name) if _nested(f) else F.col(f.name) for f in df.schema.fields])
     (
         out.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", str(rows_per_file))
         .csv(path)
     )
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written with a header line, using the given column types."""
-    return read_csv(spark, path, header=True, schema=schema)
+    """Read back a CSV folder that was written with a header line, as the table of ``schema``."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if _nested(f) else f.dataType) for f in schema.fields])
+    rows = read_csv(spark, path, header=True, schema=as_text, multi_line=True, quoted_empty=True)
+    return rows.select(*[F.from_json(f.name, f.dataType).alias(f.name) if _nested(f) else F.col(f.name) for f in schema.fields])
+
+
+def _nested(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))

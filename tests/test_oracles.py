@@ -82,6 +82,11 @@ CASES = [
     (jobs.gaussian_nb_classify, fe.GAUSSIAN_NB_CLASSIFY_SQL),
     (jobs.model_accuracy, fe.MODEL_ACCURACY_SQL),
     (jobs.director_genre_profile, di.DIRECTOR_GENRE_PROFILE_SQL),
+    (jobs.film_master, cr.FILM_MASTER_SQL),
+    (jobs.ratings_history, cr.RATINGS_HISTORY_SQL),
+    (jobs.director_after_first_oscar, di.DIRECTOR_AFTER_FIRST_OSCAR_SQL),
+    (jobs.award_cohort_scatter, ds.AWARD_COHORT_SCATTER_SQL),
+    (jobs.export_tables_csv, an.EXPORTED_TABLES_SQL),
 ]
 
 
