@@ -4,7 +4,7 @@ a live director profile and late-tolerant daily fetch counts."""
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,20 +50,37 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def batch_log_writer(target: str):
-    """A ``foreachBatch`` function that writes each batch into ``target/batch_id=N``.
+# ---------------------------------------------------------------- merged tables
 
-    A replayed batch overwrites its own folder, so the log holds every
-    batch exactly once whatever the restarts.
-    """
+# A merged table keeps its last two versions, so one is whole while the other is being replaced.
+VERSIONS = ("a", "b")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COLUMN}={batch_id}"))
 
-    return write
+def read_version(spark: SparkSession, table: str, schema, before: int | None = None) -> tuple[DataFrame, str | None]:
+    """The newest whole version of a merged table (older than batch ``before``) and its folder; empty if there is none."""
+    found = {}
+    for version in VERSIONS:
+        path = os.path.join(table, version)
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            row = spark.read.parquet(path).select(BATCH_COLUMN).first()
+            if row and (before is None or row[0] < before):
+                found[row[0]] = path
+    if not found:
+        return spark.createDataFrame([], schema), None
+    path = found[max(found)]
+    return spark.read.schema(schema).parquet(path), path
 
 
-# ---------------------------------------------------------------- keyed upserts
+def merge_batch(table: str, schema, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the older version of ``table`` by ``merge(current rows, batch)``.
+
+    A batch that is repeated after a stop starts from the version before it
+    again, so nothing is lost or applied twice.  Every batch rewrites the
+    table, so large tables want few, large batches.
+    """
+    current, path = read_version(batch.sparkSession, table, schema, before=batch_id)
+    target = next(p for p in (os.path.join(table, v) for v in VERSIONS) if p != path)
+    merge(current, batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
 
 
 def start_latest_upsert(
@@ -76,35 +93,23 @@ def start_latest_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the latest row per key as rows stream in.
+    """Merge each micro-batch into a table that holds the latest row per key.
 
-    The keyed table lives in the stream's state store: a ``max_by`` over
-    ``fetched_at`` per key, so late older fetches and repeats never
-    replace a stored row.  Each micro-batch emits the keys it touched,
-    with their current row, into a change log; ``read_latest`` folds the
-    log into the table.
+    Only a greater fetch time replaces a stored row, so late older fetches
+    and repeats change nothing.  The table itself is all that is kept.
     """
-    stream = file_stream(spark, source, schema, max_files_per_trigger).filter(F.col(key).isNotNull())
-    others = [c for c in stream.columns if c != key]
-    latest = stream.groupBy(key).agg(F.max_by(F.struct(*others), F.col("fetched_at")).alias("row"))
-    rows = latest.select(key, *[F.col(f"row.{c}").alias(c) for c in others])
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_per_key(current.unionByName(batch.filter(F.col(key).isNotNull())), key)
+
     writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_log_writer(target))
+        file_stream(spark, source, schema, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: merge_batch(target, schema, batch, batch_id, merge))
     )
     return _run(writer, available_now)
 
 
-def read_latest(spark: SparkSession, target: str, key: str, columns: Sequence[str]) -> DataFrame:
-    """The keyed table: for each key, its row with the greatest fetch time across the change log."""
-    if not path_exists(spark, target):
-        schema = schemas.RATINGS if key == "rotten_tomatoes_id" else schemas.AWARDS
-        return spark.createDataFrame([], schema).select(*columns)
-    log = spark.read.parquet(target).drop(BATCH_COLUMN)
-    return latest_per_key(log.select(*columns), key).select(*columns)
-
-
 RATINGS_COLUMNS = (
     "rotten_tomatoes_id",
     "imdb_id",
@@ -124,7 +129,7 @@ def ratings_latest_upsert(spark: SparkSession, source: str, work: str, max_files
         spark, source, schemas.RATINGS, "rotten_tomatoes_id",
         os.path.join(work, "table"), os.path.join(work, "checkpoint"), max_files_per_trigger,
     )
-    return read_latest(spark, os.path.join(work, "table"), "rotten_tomatoes_id", RATINGS_COLUMNS)
+    return read_version(spark, os.path.join(work, "table"), schemas.RATINGS)[0].select(*RATINGS_COLUMNS)
 
 
 def awards_latest_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -133,7 +138,7 @@ def awards_latest_upsert(spark: SparkSession, source: str, work: str, max_files_
         spark, source, schemas.AWARDS, "imdb_id",
         os.path.join(work, "table"), os.path.join(work, "checkpoint"), max_files_per_trigger,
     )
-    return read_latest(spark, os.path.join(work, "table"), "imdb_id", AWARDS_COLUMNS)
+    return read_version(spark, os.path.join(work, "table"), schemas.AWARDS)[0].select(*AWARDS_COLUMNS)
 
 
 # ---------------------------------------------------------------- appends
@@ -177,16 +182,14 @@ INCREMENTAL_COLUMNS = (
 )
 
 
-def start_movie_facts_incremental(
+def clean_film_stream(
     spark: SparkSession,
     movies: DataFrame,
     ratings_source: str,
     awards_source: str,
-    target: str,
-    checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Append clean film rows as their rating and award partners arrive.
+) -> DataFrame:
+    """Clean film rows, each as soon as its rating and award text have both arrived.
 
     Ratings stream through the range rules and meet the static, cleaned
     film table; award rows stream through the parser; the two streams
@@ -209,14 +212,7 @@ def start_movie_facts_incremental(
         "audience_average", "audience_percent", "critic_average", "critic_percent",
     )
     texts = prepare.award_text_counts(file_stream(spark, awards_source, schemas.AWARDS, max_files_per_trigger))
-    joined = rated.join(texts, F.col("r_imdb_id") == F.col("imdb_id"), "inner").select(*INCREMENTAL_COLUMNS)
-    writer = (
-        joined.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", target)
-    )
-    return _run(writer)
+    return rated.join(texts, F.col("r_imdb_id") == F.col("imdb_id"), "inner").select(*INCREMENTAL_COLUMNS)
 
 
 def _incremental_schema(spark: SparkSession, movies: DataFrame):
@@ -233,10 +229,14 @@ def movie_facts_incremental(
 ) -> DataFrame:
     """The clean film table maintained incrementally; returns the target table."""
     target = os.path.join(work, "table")
-    query = start_movie_facts_incremental(
-        spark, movies, ratings_source, awards_source, target, os.path.join(work, "checkpoint"), max_files_per_trigger
+    writer = (
+        clean_film_stream(spark, movies, ratings_source, awards_source, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .option("path", target)
     )
-    del query
+    _run(writer)
     return read_output(spark, target, _incremental_schema(spark, movies))
 
 
@@ -244,81 +244,82 @@ def director_profile_stream(
     spark: SparkSession, movies: DataFrame, ratings_source: str, awards_source: str, work: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The per-director profile kept current from the incremental clean-film table.
+    """The per-director profile, brought up to date by every micro-batch of clean films.
 
-    The clean-film job appends to its table; a second stream reads that
-    table's committed files, explodes directors and keeps running means in
-    its state store, emitting the directors each batch touched into a
-    change log.  The profile is each director's row from the latest batch.
+    The table holds each director's credits and totals beside the means,
+    so a batch only adds its own credits, summed per director.
     """
-    facts_target = os.path.join(work, "facts")
-    start_movie_facts_incremental(
-        spark, movies, ratings_source, awards_source, facts_target, os.path.join(work, "facts_checkpoint"),
-        max_files_per_trigger,
-    )
-    fact_schema = _incremental_schema(spark, movies)
-    credits = (
-        spark.readStream.schema(fact_schema).parquet(facts_target)
-        .select(F.explode("director").alias("director_id"), *[src for _, src in PROFILE_MEASURES])
-        .filter(F.col("director_id").isNotNull())
-    )
-    profile = credits.groupBy("director_id").agg(
-        *[F.avg(src).alias(name) for name, src in PROFILE_MEASURES]
-    )
-    log = os.path.join(work, "profile")
+    totals = {f"total_{source}": source for _, source in PROFILE_MEASURES}
+    means = [(F.col(f"total_{source}") / F.col("n_credits")).alias(name) for name, source in PROFILE_MEASURES]
+    schema = ", ".join(["director_id string", "n_credits bigint", *[f"{c} double" for c in (*totals, *dict(PROFILE_MEASURES))]])
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        credits = batch.select(
+            F.explode("director").alias("director_id"),
+            F.lit(1).cast("bigint").alias("n_credits"),
+            *[F.col(source).cast("double").alias(total) for total, source in totals.items()],
+        ).filter(F.col("director_id").isNotNull())
+        summed = current.select(*credits.columns).unionByName(credits).groupBy("director_id").agg(
+            *[F.sum(c).alias(c) for c in ("n_credits", *totals)]
+        )
+        return summed.select("*", *means)
+
+    target = os.path.join(work, "table")
     writer = (
-        profile.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(work, "profile_checkpoint"))
-        .foreachBatch(batch_log_writer(log))
+        clean_film_stream(spark, movies, ratings_source, awards_source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .foreachBatch(lambda batch, batch_id: merge_batch(target, schema, batch, batch_id, merge))
     )
     _run(writer)
-    names = [n for n, _ in PROFILE_MEASURES]
-    if not path_exists(spark, log):
-        empty = "director_id string, " + ", ".join(f"{n} double" for n in names)
-        return spark.createDataFrame([], empty)
-    changes = spark.read.parquet(log)
-    latest = changes.groupBy("director_id").agg(F.max_by(F.struct(*names), F.col(BATCH_COLUMN)).alias("row"))
-    return latest.select("director_id", *[F.col(f"row.{n}").alias(n) for n in names])
+    return read_version(spark, target, schema)[0].select("director_id", *dict(PROFILE_MEASURES))
 
 
 # ---------------------------------------------------------------- late-tolerant counts
 
 
+PAGE_COUNTS = "fetch_day date, rotten_tomatoes_id string, n_rows bigint, n_pages bigint"
+DAY_COUNTS = "fetch_day date, n_rows bigint, n_pages bigint"
+
+
 def daily_fetch_counts(
     spark: SparkSession,
     source: str,
     work: str,
-    lateness: str = "32 days",
+    lateness_days: int = 32,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows and distinct pages per UTC day of fetch time, accepting rows up to ``lateness`` late.
-
-    The stream counts rows per (day, page) under an event-time watermark,
-    so state for a day is dropped only once rows that late can no longer
-    arrive.  Each micro-batch emits the (day, page) counts it changed into
-    a change log; the result keeps each pair's latest count and sums per
-    day.  The day is computed from epoch seconds, so it is the UTC day
-    whatever the session time zone.
+    """Rows and distinct pages per UTC day of fetch time, brought up to date by every micro-batch.
+
+    Distinct pages need a count per day and page.  Once a day lies more than
+    ``lateness_days`` before the newest one it is closed: its pages shrink to
+    one row, and rows that arrive for it even later are left out.  The day is
+    computed from epoch seconds, so it is the UTC day in any session time zone.
     """
-    log = os.path.join(work, "table")
-    stream = file_stream(spark, source, schemas.RATINGS, max_files_per_trigger)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at")) / 86400).cast("int"))
-    counted = (
-        stream.withWatermark("fetched_at", lateness)
-        .withColumn("fetch_day", day)
-        .groupBy("fetch_day", "rotten_tomatoes_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pages, days = os.path.join(work, "pages"), os.path.join(work, "table")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    page = F.col("rotten_tomatoes_id")
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        newest = current.agg(F.max("fetch_day")).first()[0]
+        is_open = F.col("fetch_day") >= F.date_sub(F.lit(newest), lateness_days) if newest else F.lit(True)
+        arrived = batch.select(
+            day.alias("fetch_day"), page, F.lit(1).cast("bigint").alias("n_rows"), page.isNotNull().cast("bigint").alias("n_pages")
+        ).filter(is_open)
+        keys = ["fetch_day", "rotten_tomatoes_id"]
+        counted = current.unionByName(arrived).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.max("n_pages").alias("n_pages"))
+        closed = counted.withColumn("rotten_tomatoes_id", F.when(is_open, page))
+        return closed.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pages").alias("n_pages"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(pages, PAGE_COUNTS, batch, batch_id, merge)
+        counts, _ = read_version(batch.sparkSession, pages, PAGE_COUNTS)
+        per_day = counts.groupBy("fetch_day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pages").alias("n_pages"))
+        merge_batch(days, DAY_COUNTS, per_day, batch_id, lambda _, counted: counted)
+
     writer = (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .foreachBatch(batch_log_writer(log))
+        file_stream(spark, source, schemas.RATINGS, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .foreachBatch(write)
     )
     _run(writer)
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], "fetch_day date, n_rows bigint, n_pages bigint")
-    changes = spark.read.parquet(log)
-    latest = changes.groupBy("fetch_day", "rotten_tomatoes_id").agg(F.max_by("n", F.col(BATCH_COLUMN)).alias("n"))
-    return latest.groupBy("fetch_day").agg(
-        F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_pages")
-    )
+    return read_version(spark, days, DAY_COUNTS)[0]

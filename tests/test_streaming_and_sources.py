@@ -36,7 +36,8 @@ def test_ratings_upsert_survives_restart(spark, odd, scratch):
     # First run sees two files, one micro-batch each; the second run resumes with the rest.
     for p in ("part000", "part001"):
         os.rename(os.path.join(staged, p), os.path.join(src, p))
-    stream_jobs.ratings_latest_upsert(spark, src + "/*", work, max_files_per_trigger=1)
+    half = stream_jobs.ratings_latest_upsert(spark, src + "/*", work, max_files_per_trigger=1)
+    assert diff(half.collect(), crawl.dedupe_ratings(spark.read.parquet(src + "/*")).collect()) == []
     for p in ("part002", "part003"):
         os.rename(os.path.join(staged, p), os.path.join(src, p))
     got = stream_jobs.ratings_latest_upsert(spark, src + "/*", work, max_files_per_trigger=1)
@@ -90,6 +91,33 @@ def test_daily_counts_accept_late_rows(spark, scratch):
     assert got[datetime.date(2017, 3, 31)] == (1, 1)
 
 
+def test_repeated_batch_is_merged_once(spark, scratch):
+    def add(current, batch):
+        return current.unionByName(batch).groupBy().sum("n").toDF("n")
+
+    for batch_id, n in ((0, 1), (1, 10), (1, 10), (2, 100), (2, 100)):
+        stream_jobs.merge_batch(scratch, "n bigint", spark.createDataFrame([(n,)], "n bigint"), batch_id, add)
+        got = stream_jobs.read_version(spark, scratch, "n bigint")[0].collect()
+        assert [r.n for r in got] == [[1, 11, 111][batch_id]]
+
+
+def test_daily_counts_close_old_days(spark, scratch):
+    import datetime
+
+    from reelstats import schemas
+
+    # Made-up fetches of two pages, 100 days apart per file.
+    src, days = os.path.join(scratch, "src"), [datetime.datetime(2017, 1, 1) + datetime.timedelta(days=100 * i) for i in range(3)]
+    for i, day in enumerate(days):
+        rows = [(page, "tt1", 1.0, 1, 1, 1.0, 1, day) for page in ("m/a", "m/b", "m/b")]
+        spark.createDataFrame(rows, schemas.RATINGS).coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
+    work = os.path.join(scratch, "w")
+    got = stream_jobs.daily_fetch_counts(spark, src + "/*", work, max_files_per_trigger=1).collect()
+    assert sorted((r.fetch_day, r.n_rows, r.n_pages) for r in got) == [(d.date(), 3, 2) for d in days]
+    pages, _ = stream_jobs.read_version(spark, os.path.join(work, "pages"), stream_jobs.PAGE_COUNTS)
+    assert pages.filter("fetch_day = '2017-01-01'").count() == 1
+
+
 def test_json_round_trip(spark, odd, scratch):
     movies = read_table(spark, odd, "movies")
     path = os.path.join(scratch, "movies_json")
