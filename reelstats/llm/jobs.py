@@ -21,7 +21,7 @@ def piece_model() -> str:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without passages of 50 words and more in whole lines that an earlier one has."""
+    """Every document without passages of 50 words and more that an earlier one has."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_passages(documents)
 

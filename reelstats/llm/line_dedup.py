@@ -1,92 +1,138 @@
-"""Remove passages of whole lines that occurred before, in this document or an earlier one.
-
-Winnowing over line hashes, in DataFrame operations only:
-
-1. Every line gets a hash and a word count.  A window is the shortest run of lines that has at least
-   ``min_words`` words, and its smallest line hash is its fingerprint.  A repeated passage of that length
-   contains a whole window, so it is sure to share a fingerprint with its earlier occurrence.
-2. The places of equal fingerprints are joined, the whole window's hash confirms the match, and the first
-   place by doc_id and line is the original.
-3. Matches extend both ways: windows begin at every line of a passage and also end at every line of it, so
-   together they cover the passage from its first line to its last.
-4. Lines of later occurrences go; the original stays.
+"""Remove passages that occurred before, in this document or an earlier one, wherever in a text they begin.
+
+Winnowing over line hashes, in DataFrame operations only.  Copies of a passage may be broken into lines
+differently, so a line here is a fixed number of words, and one begins at every word:
+
+1. Every text becomes an array of word hashes, and folding neighbours gives the hash of the line from each word on.
+   Of all lines in a window the one with the smallest hash is a fingerprint, so a repeated passage as long as a
+   window and a line is sure to share one with its earlier occurrence.
+2. The places of equal fingerprints are joined; the first place by doc_id and word is the original.
+3. Matches extend both ways: a fingerprint carries hashes of the words around it, a few words each, as far as the
+   window reaches.  That leads to the next fingerprint or to the end of the passage.
+4. Matches that touch make one run.  Runs that are long enough go; the original stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.tables import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\f\r"
+#: A cut where a word begins leaves each word with the white space after it.
+WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 #: What tells documents apart: rows that repeat both are one document.
 KEY = ["doc_id", "text_hash"]
-
-
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line, hash, words) of every line that has a word; lines count from 0."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lines).alias("line", "own"))
-    kept = rows.select(*KEY, "line", "own.*").where("words > 0").repartition("doc_id")
-    return kept.groupBy(*KEY, "line").agg(F.min("hash").alias("hash"), F.min("words").cast("long").alias("words"))
-
-
-def windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, text_hash, first, last, fingerprint, content) of the windows from each line on and up to each line.
-
-    ``before`` and ``after`` count the document's words up to a line, so a range over them takes in lines
-    until the window is long enough.
-    """
-    document = Window.partitionBy(*KEY)
-    counted = (
-        lines.withColumn("after", F.sum("words").over(document.orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("before", F.col("after") - F.col("words"))
-        .withColumn("total", F.sum("words").over(document))
-        .where(F.col("total") >= min_words)
-    )
-    onward = window_summary(document.orderBy("before").rangeBetween(0, min_words - 1))
-    backward = window_summary(document.orderBy("after").rangeBetween(-(min_words - 1), 0))
-    spans = counted.select(*KEY, F.when(F.col("total") - F.col("before") >= min_words, onward).alias("onward"), F.when(F.col("after") >= min_words, backward).alias("backward"))
-    return spans.select(*KEY, F.explode(F.array_compact(F.array_distinct(F.array("onward", "backward")))).alias("window")).select(*KEY, "window.*")
-
-
-def window_summary(frame: WindowSpec) -> Column:
-    return F.struct(
-        F.min("line").over(frame).alias("first"),
-        F.max("line").over(frame).alias("last"),
-        F.min("hash").over(frame).alias("fingerprint"),
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("line", "hash")).over(frame)).getField("hash")).alias("content"),
+#: A hash and its place share one number, the place in the lower bits.
+PLACE = (1 << 28) - 1
+
+
+@dataclass
+class Lengths:
+    """Words of a line, lines of a window and words of one step of an extension, all powers of two."""
+
+    line: int
+    window: int
+    step: int
+
+    @property
+    def sure(self) -> int:
+        """Words of the shortest passage that always has a fingerprint."""
+        return self.line + self.window - 1
+
+
+def lengths(min_words: int) -> Lengths:
+    """The longest line and window that still find every passage of ``min_words`` words."""
+    below = lambda n: 1 << max(0, n.bit_length() - 1)
+    line = below(max(1, min_words // 2))
+    return Lengths(line, below(max(1, min_words - line + 1)), max(1, line // 4))
+
+
+def folded(rows: DataFrame, source: str, target: str, size: int, pair: Callable[[Column, Column], Column], done: int = 1) -> DataFrame:
+    """Add ``target``: what ``pair`` makes of the ``size`` elements from each place on; ``source`` has it for ``done``."""
+    rows = rows.withColumn(target, F.col(source))
+    while done < size:
+        rows = rows.withColumn(target, F.zip_with(target, F.slice(target, F.lit(done + 1), F.size(target)), lambda a, b: pair(a, b)))
+        done *= 2
+    return rows
+
+
+def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, place, before, after) of every text's window minima; places count words from 0."""
+    margin = F.array_repeat(F.lit(0).cast("long"), n.window)  # stands before the first word, so that copies match up to it
+    words = F.transform(F.split(F.rtrim("text", F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.concat(margin, words).alias("words"))
+    rows = folded(rows, "words", "steps", n.step, F.xxhash64)
+    rows = folded(rows, "steps", "lines", n.line, F.xxhash64, n.step)
+    rows = rows.withColumn("ranked", F.transform("lines", lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
+    rows = folded(rows, "ranked", "least", n.window, F.least)
+    whole = F.slice("least", F.lit(n.window + 1), F.greatest(F.size("words") - (n.window + n.sure - 1), F.lit(0)))
+    places = F.array_distinct(F.transform(whole, lambda x: x.bitwiseAND(F.lit(PLACE)).cast("int")))
+    short = lambda at: F.get("steps", at).bitwiseAND(F.lit(0x7FFF)).cast("short")
+
+    def fingerprint(at: Column) -> Column:
+        before = F.array(*[short(at - k) for k in range(n.step, n.window + 1, n.step)])
+        after = F.array(*[short(at + n.line + k) for k in range(0, n.window, n.step)])
+        return F.struct(F.get("lines", at).alias("fingerprint"), (at - n.window).alias("place"), before.alias("before"), after.alias("after"))
+
+    # An inner inline would have the optimizer test for empty arrays first, and so compute all of them twice.
+    found = rows.select(*KEY, F.transform(places, fingerprint).alias("found"))
+    return found.select(*KEY, F.inline_outer("found")).where("fingerprint IS NOT NULL")
+
+
+def extension(own: str, other: str, n: Lengths) -> Column:
+    """Words by which a match extends: all steps up to the first that differs."""
+    differs = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
+    return (F.when(differs > 0, differs - 1).otherwise(n.window // n.step) * n.step).cast("int")
+
+
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_hash, runs): the words to remove, as sorted (first, end), for documents that have any."""
+    n = lengths(min_words)
+    found = stored(fingerprints(docs, n), "fingerprints")
+    own = F.struct(*KEY, "place", "before", "after")
+    originals = found.groupBy("fingerprint").agg(F.min(own).alias("original"), F.count("*").alias("places")).where("places > 1")
+    same = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
+    later = found.join(originals, "fingerprint").where(~same | (F.col("place") > F.col("original.place")))
+    matches = (
+        later.withColumn("onward", extension("after", "original.after", n) + n.line)
+        .withColumn("first", F.greatest(F.col("place") - extension("before", "original.before", n), F.when(same, F.col("original.place") + F.col("onward")), F.lit(0)))
+        .select(*KEY, "first", (F.col("place") + F.col("onward")).alias("end"))
+        .where("end > first")
     )
-
-
-def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, text_hash, gone): the sorted numbers of the lines to remove, for documents that have any."""
-    found = stored(windows(hashed_lines(docs), min_words), "windows")
-    place = F.struct(*KEY, "first", "last")
-    originals = found.groupBy("fingerprint", "content").agg(F.min(place).alias("original"), F.count("*").alias("places")).where("places > 1")
-    other = (F.col("doc_id") != F.col("original.doc_id")) | (F.col("text_hash") != F.col("original.text_hash"))
-    later = found.join(originals, ["fingerprint", "content"]).where(other | (F.col("first") > F.col("original.last")))
-    gone = later.groupBy(*KEY, "first").agg(F.max("last").alias("last")).select(*KEY, F.explode(F.sequence("first", "last")).alias("line"))
-    return gone.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("gone"))
+    document = Window.partitionBy(*KEY).orderBy("first", "end")
+    reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    opened = matches.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(document))
+    runs = opened.groupBy(*KEY, "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    long_enough = runs.where(F.col("end") - F.col("first") >= min_words - 2 * (n.step - 1))
+    return long_enough.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Documents without passages of at least ``min_words`` words in whole lines that occurred before.
-
-    ``docs`` needs doc_id and text; all columns are returned, with the text cut, and removed_lines.  Earlier
-    means a smaller doc_id, or further up in the same document.  Lines of white space have no words and stay
-    unless a removed passage encloses them.  A document that consists of earlier passages keeps its row with an
-    empty text.  A null text stays null, texts without repetition stay as they are to the byte, and rows that
-    repeat doc_id and text are one document.
+    """Documents without passages of at least ``min_words`` words that occurred before.
+
+    ``docs`` needs doc_id and text; all columns are returned, with the text cut, and removed_words.  Earlier
+    means a smaller doc_id, or further up in the same document.  Words are compared exactly, the white space between
+    them isn't; a removed word takes the white space after it along.  Edges are found in steps of an eighth of
+    ``min_words`` or less (4 words for 50): up to 3 words may stay at either end of a passage, and a passage
+    may be shorter than ``min_words`` by as much.  A document that consists of earlier passages keeps its row with
+    an empty text.  A null text stays null, texts without repetition stay as they are to the byte, and rows
+    that repeat doc_id and text are one document.
     """
     keyed = [F.col("doc_id").cast("long").alias("doc_id"), "text"]
-    gone = repeated_lines(docs.select(*keyed), min_words)
-    lines = F.split("text", "\n")
-    edges = F.concat(F.array(F.lit(-1)), F.col("gone"), F.array(F.size(lines)))
-    marked = docs.select(F.struct("*").alias("row"), *keyed, F.xxhash64("text").alias("text_hash")).join(gone, KEY, "left")
-    cut = marked.withColumn("lines", F.when(F.col("gone").isNotNull(), lines)).withColumn("edges", F.when(F.col("gone").isNotNull(), edges))
-    kept = F.expr("flatten(transform(sequence(0, size(gone)), i -> slice(lines, edges[i] + 2, edges[i + 1] - edges[i] - 1)))")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    own = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
-    return cut.select(*own, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
+    found = repeated_runs(docs.select(*keyed).dropna(), min_words)
+    marked = docs.select(F.struct("*").alias("row"), *keyed, F.xxhash64("text").alias("text_hash")).join(found, KEY, "left")
+    cut = marked.withColumn("words", F.when(F.col("runs").isNotNull(), F.split("text", WORD_START)))
+
+    def between(i: Column) -> Column:
+        start = F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))
+        return F.slice("words", start + 1, F.greatest(F.coalesce(F.get("runs", i)["first"], F.size("words")) - start, F.lit(0)))
+
+    kept = cut.withColumn("kept", F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), between)))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join("kept", ""))
+    own = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_words"]
+    return kept.select(*own, F.coalesce(F.size("words") - F.size("kept"), F.lit(0)).alias("removed_words"))
