@@ -3,9 +3,9 @@
 Winnowing over line hashes, in DataFrame operations only.  Copies of a passage may be broken into lines
 differently, so a line here is a fixed number of words, and one begins at every word:
 
-1. Every text becomes an array of word hashes, and folding neighbours gives the hash of the line from each word on.
-   Of all lines in a window the one with the smallest hash is a fingerprint, so a repeated passage as long as a
-   window and a line is sure to share one with its earlier occurrence.
+1. Every text becomes an array of hashes of the words from each place on.  Of all lines in a window the one whose
+   first words have the smallest hash is chosen, and the hash of that whole line is a fingerprint.  So a repeated
+   passage as long as a window and a line is sure to share one with its earlier occurrence.
 2. The places of equal fingerprints are joined; the first place by doc_id and word is the original.
 3. Matches extend both ways: a fingerprint carries hashes of the words around it, a few words each, as far as the
    window reaches.  That leads to the next fingerprint or to the end of the passage.
@@ -52,9 +52,9 @@ def lengths(min_words: int) -> Lengths:
     return Lengths(line, below(max(1, min_words - line + 1)), max(1, line // 4))
 
 
-def folded(rows: DataFrame, source: str, target: str, size: int, pair: Callable[[Column, Column], Column], done: int = 1) -> DataFrame:
-    """Add ``target``: what ``pair`` makes of the ``size`` elements from each place on; ``source`` has it for ``done``."""
-    rows = rows.withColumn(target, F.col(source))
+def folded(rows: DataFrame, source: str, target: str, size: int, pair: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``target``: what ``pair`` makes of the ``size`` elements of ``source`` from each place on."""
+    rows, done = rows.withColumn(target, F.col(source)), 1
     while done < size:
         rows = rows.withColumn(target, F.zip_with(target, F.slice(target, F.lit(done + 1), F.size(target)), lambda a, b: pair(a, b)))
         done *= 2
@@ -67,8 +67,7 @@ def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
     words = F.transform(F.split(F.rtrim("text", F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.concat(margin, words).alias("words"))
     rows = folded(rows, "words", "steps", n.step, F.xxhash64)
-    rows = folded(rows, "steps", "lines", n.line, F.xxhash64, n.step)
-    rows = rows.withColumn("ranked", F.transform("lines", lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
+    rows = rows.withColumn("ranked", F.transform("steps", lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
     rows = folded(rows, "ranked", "least", n.window, F.least)
     whole = F.slice("least", F.lit(n.window + 1), F.greatest(F.size("words") - (n.window + n.sure - 1), F.lit(0)))
     places = F.array_distinct(F.transform(whole, lambda x: x.bitwiseAND(F.lit(PLACE)).cast("int")))
@@ -77,7 +76,8 @@ def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
     def fingerprint(at: Column) -> Column:
         before = F.array(*[short(at - k) for k in range(n.step, n.window + 1, n.step)])
         after = F.array(*[short(at + n.line + k) for k in range(0, n.window, n.step)])
-        return F.struct(F.get("lines", at).alias("fingerprint"), (at - n.window).alias("place"), before.alias("before"), after.alias("after"))
+        line = F.xxhash64(*[F.get("steps", at + k) for k in range(0, n.line, n.step)])
+        return F.struct(line.alias("fingerprint"), (at - n.window).alias("place"), before.alias("before"), after.alias("after"))
 
     # An inner inline would have the optimizer test for empty arrays first, and so compute all of them twice.
     found = rows.select(*KEY, F.transform(places, fingerprint).alias("found"))

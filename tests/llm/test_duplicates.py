@@ -80,40 +80,64 @@ def test_components_of_chains_and_rings(spark):
     assert found == {i: 100 for i in range(100, 141)} | {5: 5, 7: 5, 9: 5}
 
 
-def without_passages_by_hand(rows, least):
-    """A line goes if it lies in a run of at least ``least`` words that stands in full further up."""
-    seen, out = {}, {}
+def repeats(rows, least):
+    """Documents in which a run of ``least`` words stands that an earlier document, or a part further up, has."""
+    seen, out = {}, set()
     for doc_id, text in sorted(rows):
-        lines = text.split("\n")
-        filled = [i for i, line in enumerate(lines) if line.split()]
-        gone = set()
-        for a in range(len(filled)):
-            for b in range(a, len(filled)):
-                run = filled[a : b + 1]
-                if sum(len(lines[i].split()) for i in run) < least:
-                    continue
-                key = tuple(lines[i] for i in run)
-                first = seen.setdefault(key, (doc_id, run[-1]))
-                if first[0] != doc_id or run[0] > first[1]:
-                    gone.update(range(run[0], run[-1] + 1))
-        out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        words = (text or "").split()
+        for a in range(len(words) - least + 1):
+            first = seen.setdefault(tuple(words[a : a + least]), (doc_id, a))
+            if first[0] != doc_id or a - first[1] >= least:
+                out.add(doc_id)
     return out
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_repeated_passages_equal_brute_force(spark, seed):
+def test_repeated_passages_go_wherever_they_begin(spark, seed):
     rng = random.Random(seed)
-    pool = [" ".join(rng.choices(WORDS, k=rng.choice([1, 2, 4, 7, 12]))) for _ in range(12)] + ["", "  "]
-    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for i in range(40)]
-    rows += [(100 + i, rows[i][1] + "\nown line " + str(i)) for i in range(10)]
-    found = {r.doc_id: r.text for r in without_repeated_passages(documents(spark, rows), min_words=10).collect()}
-    assert found == without_passages_by_hand(rows, 10)
+    fresh = iter(range(10**6))
+    own = lambda n: [f"own{next(fresh)}" for _ in range(n)]
+    passages = [rng.choices(WORDS, k=rng.choice([50, 51, 64, 90, 300])) for _ in range(6)]
+    rows, expected = [], {}
+    for i in range(60):
+        k = rng.randrange(len(passages))
+        before, after = own(rng.randrange(60)), own(rng.randrange(60))
+        broken = "".join(word + rng.choice([" ", " ", " ", "\n", "  "]) for word in passages[k])
+        rows.append((i, " ".join(before) + " " + broken + " ".join(after)))
+        expected[i] = (before, passages[k], after)
+    found = {r.doc_id: r.text.split() for r in without_repeated_passages(documents(spark, rows)).collect()}
+    assert repeats(rows, 50) and not repeats([(i, " ".join(words)) for i, words in found.items()], 50)
+    met = set()
+    for i, (before, passage, after) in expected.items():
+        if tuple(passage) in met:
+            left = found[i]
+            assert left[: len(before)] == before and left[len(left) - len(after) :] == after
+            assert len(left) - len(before) - len(after) <= 6
+        else:
+            assert found[i] == before + passage + after
+        met.add(tuple(passage))
+
+
+def test_clean_documents_and_short_repetitions_stay_to_the_byte(spark):
+    rng = random.Random(5)
+    quote = " ".join(rng.choices(WORDS, k=40))
+    rows = [(i, f" {i}a\t" + " ".join(f"{i}x{k}" for k in range(80)) + "\n\n" + quote + f"  {i}z \n") for i in range(20)]
+    assert {r.doc_id: r.text for r in without_repeated_passages(documents(spark, rows)).collect()} == dict(rows)
+
+
+def test_repetition_inside_a_document_leaves_the_first_occurrence(spark):
+    passage = [f"w{i}" for i in range(70)]
+    rows = [(1, " ".join([*passage, "between", *passage, "end"])), (2, " ".join(["spam"] * 500))]
+    found = {r.doc_id: r.text.split() for r in without_repeated_passages(documents(spark, rows)).collect()}
+    assert found[1][:71] == [*passage, "between"] and found[1][-1] == "end" and len(found[1]) <= 78
+    assert 16 <= len(found[2]) < 100
 
 
 def test_repeated_passages_keep_other_columns_and_odd_rows(spark):
     passage = " ".join(WORDS[:60])
-    rows = [(1, passage, "a"), (2, "intro\n" + passage, "b"), (2, "intro\n" + passage, "b"), (3, None, "c"), (4, "", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
-    found = sorted((r.doc_id, r.text, r.gone, r.removed_lines) for r in without_repeated_passages(docs).collect() if r.text is not None)
-    assert found == [(1, passage, "a", 0), (2, "intro", "b", 1), (2, "intro", "b", 1), (4, "", None, 0)]
+    rows = [(1, passage, "a"), (2, "intro\n" + passage, "b"), (2, "intro\n" + passage, "b"), (3, None, "c"), (4, "", None), (5, passage, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
+    found = sorted((r.doc_id, r.text or "", r.runs, r.removed_words) for r in without_repeated_passages(docs).collect())
+    # The passage begins at the second word of document 2, so an edge of up to three words stays there.
+    assert found == [(1, passage, "a", 0), (2, "intro\nw0 w1 ", "b", 58), (2, "intro\nw0 w1 ", "b", 58), (3, "", "c", 0), (4, "", None, 0), (5, "", "d", 60)]
     assert without_repeated_passages(docs.limit(0)).count() == 0
