@@ -1,7 +1,8 @@
 """Remove passages that occurred before, in this document or an earlier one, wherever in a text they begin.
 
-Winnowing over line hashes, in DataFrame operations only.  Copies of a passage may be broken into lines
-differently, so a line here is a fixed number of words, and one begins at every word:
+Winnowing over line hashes.  Copies of a passage may be broken into lines differently, so a line here is a fixed
+number of words, and one begins at every word.  NumPy chooses the fingerprints of each text; all else is
+DataFrame operations:
 
 1. Every text becomes an array of hashes of the words from each place on.  Of all lines in a window the one whose
    first words have the smallest hash is chosen, and the hash of that whole line is a fingerprint.  So a repeated
@@ -14,15 +15,18 @@ differently, so a line here is a fixed number of words, and one begins at every
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.llm.setsketch import multiplier
 from reelstats.llm.tables import stored
+from reelstats.llm.words import Texts, mix, slices
 
-SPACES = " \t\n\x0b\f\r"
 #: A cut where a word begins leaves each word with the white space after it.
 WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 #: What tells documents apart: rows that repeat both are one document.
@@ -33,11 +37,15 @@ PLACE = (1 << 28) - 1
 
 @dataclass
 class Lengths:
-    """Words of a line, lines of a window and words of one step of an extension, all powers of two."""
+    """Words of a line and lines of a window, both powers of two."""
 
     line: int
     window: int
-    step: int
+
+    @property
+    def step(self) -> int:
+        """Words of one step of an extension: eight steps reach as far as a window."""
+        return max(1, self.window // 8)
 
     @property
     def sure(self) -> int:
@@ -46,61 +54,93 @@ class Lengths:
 
 
 def lengths(min_words: int) -> Lengths:
-    """The longest line and window that still find every passage of ``min_words`` words."""
+    """A line and a window that find every passage of ``min_words`` words, which are 12 at least."""
     below = lambda n: 1 << max(0, n.bit_length() - 1)
-    line = below(max(1, min_words // 2))
-    return Lengths(line, below(max(1, min_words - line + 1)), max(1, line // 4))
+    line = below(min_words // 3)
+    return Lengths(line, below(min_words - line + 1))
+
 
+def summed(values: np.ndarray, size: int, apart: int = 1) -> np.ndarray:
+    """One hash of the ``size`` values from each place on, taken ``apart`` places from each other."""
+    out = values.copy()
+    for k in range(1, size):
+        out[: len(out) - k * apart] += values[k * apart :] * multiplier(k)
+    return mix(out)
 
-def folded(rows: DataFrame, source: str, target: str, size: int, pair: Callable[[Column, Column], Column]) -> DataFrame:
-    """Add ``target``: what ``pair`` makes of the ``size`` elements of ``source`` from each place on."""
-    rows, done = rows.withColumn(target, F.col(source)), 1
-    while done < size:
-        rows = rows.withColumn(target, F.zip_with(target, F.slice(target, F.lit(done + 1), F.size(target)), lambda a, b: pair(a, b)))
-        done *= 2
-    return rows
+
+def window_minima(texts: Texts, n: Lengths) -> dict[str, np.ndarray]:
+    """Text, place, fingerprint and surroundings of the chosen lines; places count words from 0.
+
+    Zeros stand before and after each text's words, so that copies match up to their first and last word.
+    """
+    counts = np.diff(texts.first)
+    margin = 2 * n.window + n.line
+    owner = texts.owner
+    words = np.zeros(len(owner) + (len(texts) + 1) * margin, dtype=np.uint64)
+    at = np.arange(len(owner)) + owner * margin + n.window
+    words[at] = texts.hashes(texts.prefix_sums(folded=False), texts.starts, texts.ends)
+    steps = summed(words, n.step)
+    least, size = (steps & ~np.uint64(PLACE)) | np.arange(len(steps), dtype=np.uint64), 1
+    while size < n.window:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    whole = np.arange(len(owner)) - texts.first[owner] <= counts[owner] - n.sure
+    chosen = np.unique(least[at[whole]] & np.uint64(PLACE)).astype(np.int64)
+    text = owner[np.searchsorted(at, chosen)]
+    lines = summed(steps, n.line // n.step, n.step)
+    around = lambda first, apart: sum((steps[chosen + first + k * apart] & np.uint64(0xFFFF)) << np.uint64(16 * k) for k in range(4)).astype(np.int64)
+    blank = texts.starts[texts.first[text]] > texts.offsets[text]  # white space before the first word is cut off as a word
+    return {
+        "text": text,
+        "fingerprint": lines[chosen].astype(np.int64),
+        "place": chosen - at[texts.first[text]] + blank,
+        "before": around(-n.step, -n.step),
+        "far_before": around(-5 * n.step, -n.step),
+        "after": around(n.line, n.step),
+        "far_after": around(n.line + 4 * n.step, n.step),
+    }
 
 
 def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, place, before, after) of every text's window minima; places count words from 0."""
-    margin = F.array_repeat(F.lit(0).cast("long"), n.window)  # stands before the first word, so that copies match up to it
-    words = F.transform(F.split(F.rtrim("text", F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.concat(margin, words).alias("words"))
-    rows = folded(rows, "words", "steps", n.step, F.xxhash64)
-    rows = rows.withColumn("ranked", F.transform("steps", lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
-    rows = folded(rows, "ranked", "least", n.window, F.least)
-    whole = F.slice("least", F.lit(n.window + 1), F.greatest(F.size("words") - (n.window + n.sure - 1), F.lit(0)))
-    places = F.array_distinct(F.transform(whole, lambda x: x.bitwiseAND(F.lit(PLACE)).cast("int")))
-    short = lambda at: F.get("steps", at).bitwiseAND(F.lit(0x7FFF)).cast("short")
-
-    def fingerprint(at: Column) -> Column:
-        before = F.array(*[short(at - k) for k in range(n.step, n.window + 1, n.step)])
-        after = F.array(*[short(at + n.line + k) for k in range(0, n.window, n.step)])
-        line = F.xxhash64(*[F.get("steps", at + k) for k in range(0, n.line, n.step)])
-        return F.struct(line.alias("fingerprint"), (at - n.window).alias("place"), before.alias("before"), after.alias("after"))
-
-    # An inner inline would have the optimizer test for empty arrays first, and so compute all of them twice.
-    found = rows.select(*KEY, F.transform(places, fingerprint).alias("found"))
-    return found.select(*KEY, F.inline_outer("found")).where("fingerprint IS NOT NULL")
-
-
-def extension(own: str, other: str, n: Lengths) -> Column:
-    """Words by which a match extends: all steps up to the first that differs."""
-    differs = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
-    return (F.when(differs > 0, differs - 1).otherwise(n.window // n.step) * n.step).cast("int")
+    """(doc_id, text_hash, fingerprint, place) of every text's chosen lines, with 16 bits for each step around them."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch["text"]):
+                found = window_minima(texts, n) if len(texts.starts) else None
+                if found:
+                    rows = pa.array(found.pop("text") + at)
+                    yield pa.record_batch({k: batch[k].take(rows) for k in KEY} | found)
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        choose, "doc_id long, text_hash long, fingerprint long, place long, before long, far_before long, after long, far_after long"
+    )
+
+
+def extension(side: str, n: Lengths) -> Column:
+    """Words by which a match extends to a side: all steps up to the first that differs."""
+
+    def equal(name: str) -> Column:
+        differs = F.col(name).bitwiseXOR(F.col(f"original.{name}"))
+        found = F.when(differs == 0, 4)
+        for steps in (3, 2, 1):
+            found = found.when(differs.bitwiseAND(F.lit((1 << 16 * steps) - 1)) == 0, steps)
+        return found.otherwise(0)
+
+    return (equal(side) + F.when(equal(side) == 4, equal(f"far_{side}")).otherwise(0)) * n.step
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, runs): the words to remove, as sorted (first, end), for documents that have any."""
     n = lengths(min_words)
     found = stored(fingerprints(docs, n), "fingerprints")
-    own = F.struct(*KEY, "place", "before", "after")
+    own = F.struct(*KEY, "place", "before", "far_before", "after", "far_after")
     originals = found.groupBy("fingerprint").agg(F.min(own).alias("original"), F.count("*").alias("places")).where("places > 1")
     same = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
     later = found.join(originals, "fingerprint").where(~same | (F.col("place") > F.col("original.place")))
     matches = (
-        later.withColumn("onward", extension("after", "original.after", n) + n.line)
-        .withColumn("first", F.greatest(F.col("place") - extension("before", "original.before", n), F.when(same, F.col("original.place") + F.col("onward")), F.lit(0)))
+        later.withColumn("onward", extension("after", n) + n.line)
+        .withColumn("first", F.greatest(F.col("place") - extension("before", n), F.when(same, F.col("original.place") + F.col("onward")), F.lit(0)))
         .select(*KEY, "first", (F.col("place") + F.col("onward")).alias("end"))
         .where("end > first")
     )
@@ -125,14 +165,14 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
     """
     keyed = [F.col("doc_id").cast("long").alias("doc_id"), "text"]
     found = repeated_runs(docs.select(*keyed).dropna(), min_words)
-    marked = docs.select(F.struct("*").alias("row"), *keyed, F.xxhash64("text").alias("text_hash")).join(found, KEY, "left")
-    cut = marked.withColumn("words", F.when(F.col("runs").isNotNull(), F.split("text", WORD_START)))
+    marked = docs.select(F.struct("*").alias("row"), keyed[0], F.xxhash64("text").alias("text_hash")).join(found, KEY, "left")
+    cut = marked.withColumn("words", F.when(F.col("runs").isNotNull(), F.split("row.text", WORD_START)))
 
     def between(i: Column) -> Column:
         start = F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))
         return F.slice("words", start + 1, F.greatest(F.coalesce(F.get("runs", i)["first"], F.size("words")) - start, F.lit(0)))
 
     kept = cut.withColumn("kept", F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), between)))
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join("kept", ""))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join("kept", ""))
     own = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_words"]
     return kept.select(*own, F.coalesce(F.size("words") - F.size("kept"), F.lit(0)).alias("removed_words"))
