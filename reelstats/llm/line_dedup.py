@@ -88,21 +88,19 @@ def window_minima(texts: Texts, n: Lengths) -> dict[str, np.ndarray]:
     chosen = np.unique(least[at[whole]] & np.uint64(PLACE)).astype(np.int64)
     text = owner[np.searchsorted(at, chosen)]
     lines = summed(steps, n.line // n.step, n.step)
-    around = lambda first, apart: sum((steps[chosen + first + k * apart] & np.uint64(0xFFFF)) << np.uint64(16 * k) for k in range(4)).astype(np.int64)
+    around = lambda first, apart: sum((steps[chosen + first + k * apart] & np.uint64(0xFF)) << np.uint64(8 * k) for k in range(8)).astype(np.int64)
     blank = texts.starts[texts.first[text]] > texts.offsets[text]  # white space before the first word is cut off as a word
     return {
         "text": text,
         "fingerprint": lines[chosen].astype(np.int64),
         "place": chosen - at[texts.first[text]] + blank,
         "before": around(-n.step, -n.step),
-        "far_before": around(-5 * n.step, -n.step),
         "after": around(n.line, n.step),
-        "far_after": around(n.line + 4 * n.step, n.step),
     }
 
 
 def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, place) of every text's chosen lines, with 16 bits for each step around them."""
+    """(doc_id, text_hash, fingerprint, place) of every text's chosen lines, with 8 bits for each step around them."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,28 +111,25 @@ def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
                     yield pa.record_batch({k: batch[k].take(rows) for k in KEY} | found)
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        choose, "doc_id long, text_hash long, fingerprint long, place long, before long, far_before long, after long, far_after long"
+        choose, "doc_id long, text_hash long, fingerprint long, place long, before long, after long"
     )
 
 
 def extension(side: str, n: Lengths) -> Column:
     """Words by which a match extends to a side: all steps up to the first that differs."""
 
-    def equal(name: str) -> Column:
-        differs = F.col(name).bitwiseXOR(F.col(f"original.{name}"))
-        found = F.when(differs == 0, 4)
-        for steps in (3, 2, 1):
-            found = found.when(differs.bitwiseAND(F.lit((1 << 16 * steps) - 1)) == 0, steps)
-        return found.otherwise(0)
-
-    return (equal(side) + F.when(equal(side) == 4, equal(f"far_{side}")).otherwise(0)) * n.step
+    differs = F.col(side).bitwiseXOR(F.col(f"original.{side}"))
+    found = F.when(differs == 0, 8)
+    for steps in range(7, 0, -1):
+        found = found.when(differs.bitwiseAND(F.lit((1 << 8 * steps) - 1)) == 0, steps)
+    return found.otherwise(0) * n.step
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, runs): the words to remove, as sorted (first, end), for documents that have any."""
     n = lengths(min_words)
     found = stored(fingerprints(docs, n), "fingerprints")
-    own = F.struct(*KEY, "place", "before", "far_before", "after", "far_after")
+    own = F.struct(*KEY, "place", "before", "after")
     originals = found.groupBy("fingerprint").agg(F.min(own).alias("original"), F.count("*").alias("places")).where("places > 1")
     same = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
     later = found.join(originals, "fingerprint").where(~same | (F.col("place") > F.col("original.place")))
@@ -159,7 +154,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
     means a smaller doc_id, or further up in the same document.  Words are compared exactly, the white space between
     them isn't; a removed word takes the white space after it along.  Edges are found in steps of an eighth of
     ``min_words`` or less (4 words for 50): up to 3 words may stay at either end of a passage, and a passage
-    may be shorter than ``min_words`` by as much.  A document that consists of earlier passages keeps its row with
+    may be shorter than ``min_words`` by as much; one edge in 256 lies a step too far.  A document that consists of earlier passages keeps its row with
     an empty text.  A null text stays null, texts without repetition stay as they are to the byte, and rows
     that repeat doc_id and text are one document.
     """
