@@ -94,6 +94,7 @@ def window_minima(texts: Texts, n: Lengths) -> dict[str, np.ndarray]:
         "text": text,
         "fingerprint": lines[chosen].astype(np.int64),
         "place": chosen - at[texts.first[text]] + blank,
+        "left": np.minimum(at[texts.first[text]] + counts[text] - chosen, n.line + n.window).astype(np.int32),
         "before": around(-n.step, -n.step),
         "far_before": around(-5 * n.step, -n.step),
         "after": around(n.line, n.step),
@@ -102,7 +103,10 @@ def window_minima(texts: Texts, n: Lengths) -> dict[str, np.ndarray]:
 
 
 def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, place) of every text's chosen lines, with 16 bits for each step around them."""
+    """(doc_id, text_hash, fingerprint, place, left) of every text's chosen lines, with 16 bits for each step around them.
+
+    ``left`` counts the words from the place to the end of the text, as far as an extension may reach.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +117,7 @@ def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
                     yield pa.record_batch({k: batch[k].take(rows) for k in KEY} | found)
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        choose, "doc_id long, text_hash long, fingerprint long, place long, before long, far_before long, after long, far_after long"
+        choose, "doc_id long, text_hash long, fingerprint long, place long, left int, before long, far_before long, after long, far_after long"
     )
 
 
@@ -139,7 +143,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     same = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
     later = found.join(originals, "fingerprint").where(~same | (F.col("place") > F.col("original.place")))
     matches = (
-        later.withColumn("onward", extension("after", n) + n.line)
+        later.withColumn("onward", F.least(extension("after", n) + n.line, "left"))
         .withColumn("first", F.greatest(F.col("place") - extension("before", n), F.when(same, F.col("original.place") + F.col("onward")), F.lit(0)))
         .select(*KEY, "first", (F.col("place") + F.col("onward")).alias("end"))
         .where("end > first")

@@ -125,6 +125,15 @@ def test_clean_documents_and_short_repetitions_stay_to_the_byte(spark):
     assert {r.doc_id: r.text for r in without_repeated_passages(documents(spark, rows)).collect()} == dict(rows)
 
 
+def test_short_shared_beginnings_and_endings_stay(spark):
+    rows = []
+    for k in range(60):
+        own = [[f"d{k}x{side}n{i}" for i in range(80)] for side in range(2)]
+        shared = [f"s{k}n{i}" for i in range(20 + k % 21)]
+        rows += [(2 * k + side, " ".join(own[side] + shared if k % 3 else shared + own[side])) for side in range(2)]
+    assert {r.doc_id: r.text for r in without_repeated_passages(documents(spark, rows)).collect()} == dict(rows)
+
+
 def test_repetition_inside_a_document_leaves_the_first_occurrence(spark):
     passage = [f"w{i}" for i in range(70)]
     rows = [(1, " ".join([*passage, "between", *passage, "end"])), (2, " ".join(["spam"] * 500))]
