@@ -7,9 +7,10 @@ DataFrame operations:
 1. Every text becomes an array of hashes of the words from each place on.  Of all lines in a window the one whose
    first words have the smallest hash is chosen, and the hash of that whole line is a fingerprint.  So a repeated
    passage as long as a window and a line is sure to share one with its earlier occurrence.
-2. The places of equal fingerprints are joined; the first place by doc_id and word is the original.
-3. Matches extend both ways: a fingerprint carries hashes of the words around it, a few words each, as far as the
-   window reaches.  That leads to the next fingerprint or to the end of the passage.
+2. A fingerprint carries hashes of the words around it, a few words each, as far as the window reaches.  That
+   leads to the next fingerprint or to the end of the passage.
+3. A place is joined to the first one, by doc_id and word, that has the same fingerprint and enough of the same words
+   around it, so a common line doesn't hide a passage that began to repeat later.
 4. Matches that touch make one run.  Runs that are long enough go; the original stays.
 """
 
@@ -33,6 +34,8 @@ WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 KEY = ["doc_id", "text_hash"]
 #: A hash and its place share one number, the place in the lower bits.
 PLACE = (1 << 28) - 1
+#: Hashes of the steps around a line, four in each number, the nearest in the lowest bits.
+AROUND = ["before", "far_before", "after", "far_after"]
 
 
 @dataclass
@@ -121,6 +124,13 @@ def fingerprints(docs: DataFrame, n: Lengths) -> DataFrame:
     )
 
 
+def steps_around(side: str, count: int) -> list[Column]:
+    """The first ``count`` of the eight steps to a side."""
+    near, far = min(count, 4), max(0, count - 4)
+    first = lambda name, steps: F.col(name) if steps == 4 else F.col(name).bitwiseAND(F.lit((1 << 16 * steps) - 1))
+    return [first(name, steps) for name, steps in ((side, near), (f"far_{side}", far)) if steps]
+
+
 def extension(side: str, n: Lengths) -> Column:
     """Words by which a match extends to a side: all steps up to the first that differs."""
 
@@ -134,25 +144,55 @@ def extension(side: str, n: Lengths) -> Column:
     return (equal(side) + F.when(equal(side) == 4, equal(f"far_{side}")).otherwise(0)) * n.step
 
 
+def with_original(places: DataFrame, keys: list[str], *carried: str) -> DataFrame:
+    """Places that have an earlier one with equal keys, and the first of these as ``original``.
+
+    The originals are written before the join, so that Spark can split the places of a very common key.
+    """
+    first = F.min(F.struct(*KEY, "place", *carried)).alias("original")
+    originals = places.groupBy(*keys).agg(first, F.count("*").alias("places")).where("places > 1").drop("places")
+    return places.join(stored(originals, "original-places"), keys).where(F.struct(*KEY, "place") > F.struct(*[F.col(f"original.{c}") for c in (*KEY, "place")]))
+
+
+def matches_of(found: DataFrame, n: Lengths, least: int) -> DataFrame:
+    """(doc_id, text_hash, first, end) of what equals an earlier passage around a fingerprint, ``least`` words or more.
+
+    The first place of a fingerprint may share only its line, and a later one the whole passage.  So places are
+    compared with the first that has the same steps around the line, for every way to deal the steps that a
+    passage has at least to both sides.  Places that are equal in all steps need one comparison.
+    """
+    often = found.groupBy("fingerprint").agg(F.count("*").alias("places")).where("places > 1").select("fingerprint")
+    shared = stored(found.join(stored(often, "repeated-fingerprints"), "fingerprint"), "shared-fingerprints")
+    alike = ["fingerprint", *AROUND]
+    copies = with_original(shared, alike).withColumns({"back": F.lit(n.window), "onward": F.lit(n.line + n.window)})
+    distinct = shared.groupBy(*alike).agg(F.min(F.struct(*KEY, "place", "left")).alias("own")).select(*alike, "own.*")
+    steps = min(8, -(-(least - n.line) // n.step))
+    ways = [F.xxhash64("fingerprint", F.lit(k), *steps_around("before", k), *steps_around("after", steps - k)) for k in range(steps + 1)]
+    partly = with_original(distinct.withColumn("way", F.explode(F.array(*ways))), ["way"], *AROUND)
+    partly = partly.withColumns({"back": extension("before", n), "onward": extension("after", n) + n.line})
+    columns = [*KEY, "place", "left", "original.doc_id", "original.text_hash", "original.place", "back", "onward"]
+    names = [*KEY, "place", "left", "from_doc", "from_text", "from_place", "back", "onward"]
+    both = copies.select(*columns).toDF(*names).unionByName(partly.select(*columns).toDF(*names))
+    same = (F.col("doc_id") == F.col("from_doc")) & (F.col("text_hash") == F.col("from_text"))
+    return (
+        both.withColumn("onward", F.least("onward", "left"))
+        .where(F.least("back", "place") + F.col("onward") >= least)
+        .select(*KEY, F.greatest(F.col("place") - F.col("back"), F.when(same, F.col("from_place") + F.col("onward")), F.lit(0)).alias("first"), (F.col("place") + F.col("onward")).alias("end"))
+        .where("end > first")
+        .distinct()
+    )
+
+
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, runs): the words to remove, as sorted (first, end), for documents that have any."""
     n = lengths(min_words)
-    found = stored(fingerprints(docs, n), "fingerprints")
-    own = F.struct(*KEY, "place", "before", "far_before", "after", "far_after")
-    originals = found.groupBy("fingerprint").agg(F.min(own).alias("original"), F.count("*").alias("places")).where("places > 1")
-    same = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
-    later = found.join(originals, "fingerprint").where(~same | (F.col("place") > F.col("original.place")))
-    matches = (
-        later.withColumn("onward", F.least(extension("after", n) + n.line, "left"))
-        .withColumn("first", F.greatest(F.col("place") - extension("before", n), F.when(same, F.col("original.place") + F.col("onward")), F.lit(0)))
-        .select(*KEY, "first", (F.col("place") + F.col("onward")).alias("end"))
-        .where("end > first")
-    )
+    least = min_words - 2 * (n.step - 1)
+    matches = matches_of(stored(fingerprints(docs, n), "fingerprints"), n, min(least, n.line + n.window))
     document = Window.partitionBy(*KEY).orderBy("first", "end")
     reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
     opened = matches.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(document))
     runs = opened.groupBy(*KEY, "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
-    long_enough = runs.where(F.col("end") - F.col("first") >= min_words - 2 * (n.step - 1))
+    long_enough = runs.where(F.col("end") - F.col("first") >= least)
     return long_enough.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 

@@ -134,6 +134,22 @@ def test_short_shared_beginnings_and_endings_stay(spark):
     assert {r.doc_id: r.text for r in without_repeated_passages(documents(spark, rows)).collect()} == dict(rows)
 
 
+def test_a_common_line_does_not_hide_a_longer_passage(spark):
+    rows, expected = [], {}
+    for k in range(40):
+        passage = [f"p{k}n{i}" for i in range(60)]
+        own = [[f"d{k}x{part}n{i}" for i in range(60)] for part in range(8)]
+        # Lines of the passage stand alone in earlier documents, so that every fingerprint has an earlier place.
+        lines = [word for part, at in enumerate((0, 11, 22, 33, 44)) for word in own[part] + passage[at : at + 27]]
+        texts = [[*lines, *own[5]], own[5][:9] + passage + own[6], own[7] + passage + own[5][9:18]]
+        rows += [(3 * k + i, " ".join(text)) for i, text in enumerate(texts)]
+        expected |= {3 * k: texts[0], 3 * k + 1: texts[1], 3 * k + 2: own[7] + own[5][9:18]}
+    found = {r.doc_id: r.text.split() for r in without_repeated_passages(documents(spark, rows)).collect()}
+    for i, words in expected.items():
+        left = [word for word in found[i] if word not in set(words)]
+        assert [word for word in found[i] if word in set(words)] == words and len(left) <= 6
+
+
 def test_repetition_inside_a_document_leaves_the_first_occurrence(spark):
     passage = [f"w{i}" for i in range(70)]
     rows = [(1, " ".join([*passage, "between", *passage, "end"])), (2, " ".join(["spam"] * 500))]
