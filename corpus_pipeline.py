@@ -8,7 +8,7 @@ The folder holds documents (doc_id, text, lang, source, n_chars) and labels (doc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.jobs import piece_model
@@ -19,6 +19,10 @@ from reelstats.llm.pieces import encode_documents
 from reelstats.llm.tables import read_table, stored
 from reelstats.llm.toxicity import with_toxicity
 
+def row_key() -> Column:
+    """Tells documents apart where doc_id is missing or shared."""
+    return F.xxhash64("doc_id", "text")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier doesn't reject."""
@@ -32,14 +36,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each near-duplicate group, by five-word shingles and a similarity of 0.8."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The first document of each near-duplicate group, by five-word shingles and a similarity of 0.8.
+
+    First means the smallest doc_id; documents without one come last.  Different texts that share a doc_id are
+    documents of their own, and rows that repeat doc_id and text are one.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
+    kept = keyed.select("row_key", "doc_id").join(groups.dropDuplicates(["row_key"]), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the text that the mix takes of them; those it leaves out go."""
-    return recounted(taken_texts(docs))
+    """Documents with the text that the mix takes of them; those it leaves out go.
+
+    The mix tells documents apart by doc_id and text, as a doc_id may be missing or shared.
+    """
+    taken = taken_texts(docs.withColumns({"own_id": F.col("doc_id"), "doc_id": row_key()}))
+    return recounted(taken.withColumn("doc_id", F.col("own_id")).select(*docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from reelstats.llm.components import connected_components
 from reelstats.llm.line_dedup import without_repeated_passages
 from reelstats.llm.near_duplicates import near_duplicates
@@ -73,6 +74,19 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert sorted((r.doc_id, r.component_id, r.kept) for r in same) == [(7, 7, True), (7, 7, True), (9, 7, False)]
 
 
+def test_the_pipeline_keeps_clean_documents_without_an_id_of_their_own(spark):
+    texts = [" ".join(f"t{k}n{i}" for i in range(40)) for k in range(6)]
+    ids = [None, None, 5, 5, 7, 8, None, 9, 5]
+    rows = list(zip(ids, [*texts, texts[4], texts[0], texts[2]], strict=True))
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    key = lambda row: (row[0] or 0, row[1])
+    expected = sorted([(9, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[4]), (8, texts[5])], key=key)
+    assert sorted(((r.doc_id, r.text) for r in once.collect()), key=key) == expected
+    mixed = corpus_pipeline.mix_to_weights(spark, once, "").collect()
+    assert sorted({(r.doc_id, r.text.split("\n")[0]) for r in mixed}, key=key) == expected
+
+
 def test_components_of_chains_and_rings(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     ring = [(5, 9), (9, 7), (7, 5), (3, 3)]
