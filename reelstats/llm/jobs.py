@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import fingerprints, line_dedup, mixing, near_duplicates, personal_data, pieces, quality, sharding, toxicity, vector_search
+from reelstats.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbour_graph, personal_data, pieces, quality, sharding, toxicity, vector_search
 from reelstats.llm.tables import read_table
 
 
@@ -56,6 +56,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors found nearest to every twentieth one in a neighbour graph."""
+    return neighbour_graph.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix with weights 5, 2 and 1 takes of every document."""
     return mixing.mixed_documents(read_table(spark, folder, "documents"))
