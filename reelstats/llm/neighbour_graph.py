@@ -82,7 +82,7 @@ def as_nodes(vectors: DataFrame, members: int) -> tuple[DataFrame, DataFrame]:
 
 
 def with_codes(nodes: DataFrame) -> DataFrame:
-    """Add code (all of length one, for the graph) and query_code (the vector alone)."""
+    """(node, code): the vectors, scaled alike, with a last component that makes each of length one."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest = nodes.agg(F.max(length)).first()[0]
 
@@ -91,9 +91,9 @@ def with_codes(nodes: DataFrame) -> DataFrame:
             if batch.num_rows:
                 scaled = matrix(batch["vector"], batch.num_rows) / longest
                 rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
-                yield pa.record_batch({"node": batch["node"], "code": as_codes(np.hstack([scaled, rest])), "query_code": as_codes(np.hstack([scaled, 0 * rest]))})
+                yield pa.record_batch({"node": batch["node"], "code": as_codes(np.hstack([scaled, rest]))})
 
-    return nodes.select("node", "vector").mapInArrow(run, "node long, code binary, query_code binary")
+    return nodes.select("node", "vector").mapInArrow(run, "node long, code binary")
 
 
 def compared_pairs(links: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -204,38 +204,41 @@ class Graph:
         back = forth.select(F.col("to").alias("node"), F.col("node").alias("to")).withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= self.links)
         anywhere = self.points.select("node", F.explode(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(F.xxhash64("node", F.lit(7), i), F.lit(self.count)))).alias("to"))
         links = stored(forth.unionByName(back.drop("place")).unionByName(anywhere).groupBy("node").agg(F.collect_set("to").alias("links")), "links")
-        own = self.points.select(F.col("node").alias("query"), "query_code")
         points = self.points.select(F.col("node").alias("to"), "code")
-        beams = asked.select("query", F.array("query").alias("near"), F.array(F.lit(2.0).cast("float")).alias("score"), F.array(F.lit(False)).alias("followed"))
+        own = self.points.join(F.broadcast(asked) if self.small else asked, F.col("node") == F.col("query")).select("query", F.col("code").alias("query_code"))
+        beams = stored(own.select("*", F.array("query").alias("near"), F.array(F.lit(2.0).cast("float")).alias("score"), F.array(F.lit(True)).alias("followed"), F.array("query").alias("next")), "beams")
+        schema = beams.schema
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if batch.num_rows:
-                    scores = np.einsum("ij,ij->i", codes(batch["query_code"]), codes(batch["code"]))
+                if batch.num_rows:  # the last component only serves the graph
+                    scores = np.einsum("ij,ij->i", codes(batch["query_code"])[:, :-1], codes(batch["code"])[:, :-1])
                     good = scores > batch["kth"].to_numpy()
                     yield pa.record_batch({"query": batch["query"].to_numpy()[good], "to": batch["to"].to_numpy()[good], "found_score": scores[good]})
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                count = batch.num_rows
                 (rows, ids), (new_rows, new) = ragged(batch["near"]), ragged(batch["found"])
                 scores = np.r_[ragged(batch["score"])[1], ragged(batch["scores"])[1]].astype(np.float32)
                 followed = np.r_[ragged(batch["followed"])[1], np.zeros(len(new), dtype=bool)].astype(bool)
                 rows, ids = np.r_[rows, new_rows], np.r_[ids, new]
                 top = best(rows, ids, scores, beam)
-                yield pa.record_batch({"query": batch["query"], "near": lists(rows[top], ids[top], batch.num_rows), "score": lists(rows[top], scores[top], batch.num_rows), "followed": lists(rows[top], followed[top], batch.num_rows)})
+                rows, ids, scores, followed = rows[top], ids[top], scores[top], followed[top]
+                left = np.flatnonzero(~followed)
+                left = left[np.arange(len(left)) - np.searchsorted(rows[left], rows[left]) < step]
+                followed[left] = True
+                lasting = {"query": batch["query"], "query_code": batch["query_code"]}
+                yield pa.record_batch(lasting | {"near": lists(rows, ids, count), "score": lists(rows, scores, count), "followed": lists(rows, followed, count), "next": lists(rows[left], ids[left], count)})
 
         while True:
-            nodes = F.arrays_zip("near", "followed")
-            open_nodes = F.slice(F.filter(nodes, lambda x: ~x["followed"]), 1, step)["near"]
-            ahead = beams.withColumn("next", open_nodes)
             full = F.when(F.size("near") >= beam, F.element_at("score", -1)).otherwise(F.lit(-2.0)).cast("float")
-            candidates = ahead.select("query", F.explode("next").alias("node")).join(links, "node").groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("found"))
-            known = candidates.join(ahead.select("query", "near", full.alias("kth")), "query").select("query", "kth", F.explode(F.array_except("found", "near")).alias("to"))
-            scored = known.join(self.looked_up(own), "query").join(self.looked_up(points), "to").select("query", "to", "kth", "query_code", "code")
-            news = scored.mapInArrow(score, "query long, to long, found_score float").groupBy("query").agg(F.collect_list("to").alias("found"), F.collect_list("found_score").alias("scores"))
-            marked = ahead.withColumn("followed", F.transform(nodes, lambda x: x["followed"] | F.array_contains("next", x["near"]))).drop("next")
-            beams = stored(marked.join(news, "query", "left").mapInArrow(merge, "query long, near array<long>, score array<float>, followed array<boolean>"), "beams")
-            if beams.where(F.exists("followed", lambda x: ~x)).isEmpty():
+            reached = beams.select("query", F.explode("next").alias("node")).join(links, "node").groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("found"))
+            fresh = reached.join(beams.select("query", "query_code", "near", full.alias("kth")), "query").select("query", "query_code", "kth", F.explode(F.array_except("found", "near")).alias("to"))
+            scored = fresh.join(self.looked_up(points), "to").select("query", "to", "kth", "query_code", "code").mapInArrow(score, "query long, to long, found_score float")
+            news = scored.groupBy("query").agg(F.collect_list("to").alias("found"), F.collect_list("found_score").alias("scores"))
+            beams = stored(beams.drop("next").join(news, "query", "left").mapInArrow(merge, schema), "beams")
+            if beams.where(F.size("next") > 0).isEmpty():
                 return beams.select("query", "near")
 
 
