@@ -122,6 +122,26 @@ def film_master(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> Dat
     )
 
 
+def ratings_at_award_fetch(ratings: DataFrame, awards: DataFrame) -> DataFrame:
+    """Each fetch of a film's award text with the scores known at that moment.
+
+    The scores are those of the film's latest ratings fetch that isn't later, the smallest page id on a tie.  Both
+    crawls shrink to one row per film and time, and then share one pass in order of time instead of a join
+    of all earlier fetches.
+    """
+    scores = ["audience_average", "audience_percent", "critic_average", "critic_percent"]
+    page = F.struct(F.col("rotten_tomatoes_id").alias("rating_page_id"), F.col("fetched_at").alias("rating_fetched_at"), *scores)
+    known = ratings.filter(F.col("imdb_id").isNotNull()).groupBy("imdb_id", "fetched_at").agg(F.min_by(page, "rotten_tomatoes_id").alias("page"))
+    texts = awards.groupBy("imdb_id", "fetched_at").agg(F.first(F.struct("omdb_awards")).alias("text"))
+    both = known.withColumn("text", F.lit(None).cast(texts.schema["text"].dataType)).unionByName(
+        texts.withColumn("page", F.lit(None).cast(known.schema["page"].dataType))
+    )
+    until = Window.partitionBy("imdb_id").orderBy("fetched_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    paired = both.withColumn("page", F.last("page", ignorenulls=True).over(until)).filter(F.col("text").isNotNull())
+    counts = [c.alias(n) for n, c in award_fn.award_count_columns("text.omdb_awards").items()]
+    return paired.select("imdb_id", "fetched_at", *counts, "page.*")
+
+
 def _lookup(films: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
     """Left join on ``key``; films without one match nothing and are spread by their own id."""
     spread = F.coalesce(F.col(key), F.col("wikidata_id"))

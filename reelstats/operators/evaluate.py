@@ -7,11 +7,14 @@ rows joined once to a small table of positions and predictions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators import bayes, neighbours, svm
 from reelstats.operators.features import FEATURES, LABEL
+from reelstats.operators.stats import grid
 
 MODEL_COLUMNS = (("knn", "knn_prediction"), ("naive_bayes", "nb_prediction"), ("svm", "svm_prediction"))
 
@@ -93,3 +96,34 @@ def model_accuracy(train: DataFrame, test: DataFrame, k: int = 40) -> DataFrame:
 def misclassified_rows(knn_rows: DataFrame) -> DataFrame:
     """Rows whose prediction differs from the truth (a missing prediction counts as different)."""
     return knn_rows.filter(~F.col("prediction").eqNullSafe(F.col("truth")))
+
+
+def predictions_from(train: DataFrame, test: DataFrame, features: Sequence[str], cell: float = 1.0, k: int = 40) -> DataFrame:
+    """Test rows with truth and one column per model: knn, naive_bayes, svm and majority, on any feature columns.
+
+    ``cell`` is the side of the smallest cells in which neighbours are sought; it should suit the features' steps.
+    """
+    features = list(features)
+    nb = bayes.fit_gaussian_nb(train, features)
+    knn = neighbours.knn_positions(train, test, k, features, base=cell).withColumnRenamed("prediction", "knn")
+    kern = svm.kernel_svm_positions(train, test, features=features).withColumnRenamed("prediction", "svm")
+    scored = test.join(knn, features, "left").join(kern, features, "left")
+    majority = F.lit(majority_label(train)).cast("bigint").alias("majority")
+    return scored.select("wikidata_id", *features, F.col(LABEL).alias("truth"), F.col("knn").cast("bigint"), nb.prediction().alias("naive_bayes"), "svm", majority)
+
+
+def winner_scores(predicted: DataFrame, n_train: int, models: Sequence[str] = ("knn", "naive_bayes", "svm", "majority")) -> DataFrame:
+    """How often each model is right, and how many of the winners it finds."""
+    long = predicted.select("truth", F.stack(F.lit(len(models)), *[v for m in models for v in (F.lit(m), F.col(m))]).alias("model", "prediction"))
+    won = F.col("truth") > 0
+    sums = long.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(F.col("truth") == F.col("prediction")).alias("n_correct"),
+        F.count_if(won).alias("n_winners"),
+        F.count_if(won & (F.col("prediction") > 0)).alias("n_winners_found"),
+    )
+    full = grid(predicted, [("model", list(models))]).join(sums, "model", "left").fillna(0)
+    return full.select(
+        "model", F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "n_correct",
+        F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double")).alias("accuracy"), "n_winners", "n_winners_found",
+    )

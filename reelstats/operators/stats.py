@@ -46,7 +46,7 @@ def student_t_two_sided_p(t: Column, df: Column) -> Column:
 # ---------------------------------------------------------------- regression
 
 
-def _pairs_long(df: DataFrame, pairs: Sequence[tuple[str, str, str]], name: str) -> DataFrame:
+def unpivot_pairs(df: DataFrame, pairs: Sequence[tuple[str, str, str]], name: str) -> DataFrame:
     """Unpivot (x, y) column pairs into rows of (name, x, y)."""
     stack = F.stack(
         F.lit(len(pairs)),
@@ -104,7 +104,7 @@ def regression(df: DataFrame, pairs: Sequence[tuple[str, str, str]], keys: Seque
     perfect fit).  All are null when n < 3 or Sxx = 0; r and p_value also
     when Syy = 0.
     """
-    sums = _regression_sums(_pairs_long(df, pairs, "pair"), [*keys, "pair"])
+    sums = _regression_sums(unpivot_pairs(df, pairs, "pair"), [*keys, "pair"])
     return sums.select(*keys, "pair", *_regression_columns(3))
 
 
@@ -164,7 +164,7 @@ def ols_fit(facts: DataFrame) -> DataFrame:
         ("critic", "critic_average", "critic_percent"),
         ("nominee_critic_on_audience", "nom_x", "nom_y"),
     ]
-    sums = _regression_sums(_pairs_long(rows, pairs, "fit"), ["fit"])
+    sums = _regression_sums(unpivot_pairs(rows, pairs, "fit"), ["fit"])
     ok = (F.col("n") >= 2) & (F.col("sxx") != 0)
     slope = F.col("sxy") / F.col("sxx")
     fits = sums.select(
@@ -187,7 +187,7 @@ def ols_predict(facts: DataFrame) -> DataFrame:
         facts.select("wikidata_id", "audience_average", "audience_percent", "critic_average", "critic_percent", "oscar_nominations")
     )
     coef = F.broadcast(ols_fit(facts).filter(F.col("fit").isin("audience", "critic")).select("fit", "slope", "intercept"))
-    long = _pairs_long(
+    long = unpivot_pairs(
         facts.select("wikidata_id", "audience_average", "audience_percent", "critic_average", "critic_percent"),
         [("audience", "audience_average", "audience_percent"), ("critic", "critic_average", "critic_percent")],
         "fit",
@@ -200,7 +200,7 @@ def ols_predict(facts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- moments
 
 
-def _metrics_long(df: DataFrame, metrics: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def unpivot_metrics(df: DataFrame, metrics: Sequence[str], keys: Sequence[str]) -> DataFrame:
     stack = F.stack(
         F.lit(len(metrics)), *[v for m in metrics for v in (F.lit(m), F.col(m).cast("double"))]
     ).alias("metric", "value")
@@ -260,7 +260,7 @@ def normality_test(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Sequenc
     and m4/m2^2 - 3.  k2 and p_value are null when n < 8 or m2 = 0;
     skewness and kurtosis when n = 0 or m2 = 0.
     """
-    long = _metrics_long(label_cohorts(facts, cohorts), metrics, ["cohort"])
+    long = unpivot_metrics(label_cohorts(facts, cohorts), metrics, ["cohort"])
     moments = long.groupBy("cohort", "metric").agg(
         F.count("value").alias("n"),
         F.var_pop("value").alias("m2"),
@@ -311,7 +311,7 @@ def cohort_t_test(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> D
     """Oscar winners (oscar_wins > 0) against all non-winners (oscar_wins = 0), per metric."""
     winner = F.col("oscar_wins") > 0
     other = F.col("oscar_wins") == 0
-    long = _metrics_long(facts.withColumn("_w", winner).withColumn("_o", other), metrics, ["_w", "_o"])
+    long = unpivot_metrics(facts.withColumn("_w", winner).withColumn("_o", other), metrics, ["_w", "_o"])
     s = long.groupBy("metric").agg(
         F.count_if(F.col("_w") & F.col("value").isNotNull()).alias("n1"),
         F.count_if(F.col("_o") & F.col("value").isNotNull()).alias("n2"),
@@ -336,7 +336,7 @@ def cohort_t_test(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS) -> D
 def column_t_test(facts: DataFrame) -> DataFrame:
     """Rescaled average against rescaled percent, as independent samples, for audiences and critics."""
     pairs = [AUDIENCE_PAIR, CRITIC_PAIR]
-    long = _pairs_long(facts, pairs, "pair")
+    long = unpivot_pairs(facts, pairs, "pair")
     s = long.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("x").alias("n1"),
@@ -391,7 +391,7 @@ def oscar_rating_tests(facts: DataFrame, metrics: Sequence[str] = SCORE_METRICS)
         ("nominee", F.col("oscar_nominations") > 0),
         ("non_winner", F.col("oscar_wins") == 0),
     ]
-    long = _metrics_long(label_cohorts(facts, cohorts), metrics, ["cohort"])
+    long = unpivot_metrics(label_cohorts(facts, cohorts), metrics, ["cohort"])
     stats_cols = ("n", "mean", "v", "m2", "g1", "g2")
     per_cohort = long.groupBy("cohort", "metric").agg(
         F.count("value").alias("n"),
@@ -444,7 +444,7 @@ def oscar_counting_effect(facts: DataFrame, metrics: Sequence[str] = SCORE_METRI
     groups = {"winners": F.col("won") > 0, "others": F.col("won") == 0, "nominees": F.col("named") > 0}
     counted = facts.select(*metrics, counts).select("*", *[test.alias(g) for g, test in groups.items()])
     value = F.col("value")
-    sums = _metrics_long(counted, metrics, ["counting", *groups]).groupBy("counting", "metric").agg(
+    sums = unpivot_metrics(counted, metrics, ["counting", *groups]).groupBy("counting", "metric").agg(
         *[F.count_if(F.col(g)).alias(f"n_{g}") for g in groups],
         *[F.avg(F.when(F.col(g), value)).alias(f"mean_{g}") for g in groups],
         *[F.var_samp(F.when(F.col(g), value)).alias(f"v_{g}") for g in groups],

@@ -1,237 +1,184 @@
-"""Support vector classifiers, one model per pair of classes, combined by vote.
-
-The linear classifier uses MLlib's hinge-loss ``LinearSVC``, fitting every
-class pair at once on block-stacked features, with regularization chosen
-so that each pair minimizes the usual ``0.5 |w|^2 + C * sum(hinge)``.
-
-The Gaussian-kernel classifier maps features through random Fourier
-features (Rahimi and Recht, 2007): ``z(x) = sqrt(2/D) cos(Wx + b)`` with
-rows of W drawn from N(0, 2*gamma*I) and b from U(0, 2*pi), so that
-``z(x).z(y)`` approximates ``exp(-gamma |x - y|^2)``.  On z it fits the
-least-squares form of the soft-margin classifier, whose solution is
-closed-form from per-class sums, so training is a single aggregation
-instead of an iterative solve.  Both the feature map and the squared loss
-make it an approximation of the exact hinge-loss kernel machine, whose
-solvers need the whole Gram matrix on one machine.
-
-Training rows are collapsed to distinct (features, label) with a weight
-column, so repeated vectors cost one row.
+"""Support vector classifiers with a Gaussian or a linear kernel, one model per pair of classes, combined by vote.
+
+Each pair minimizes ``0.5 |w|^2 + C * sum(hinge)`` with an unpenalized intercept, by solving its dual problem.
+Training rows first collapse to distinct vectors with weights: a vector held by n rows may take up to n * C.  The
+pairs are solved beside each other, each in one task of a single Spark job, however many steps a solver takes.
+
+A task needs a pair's vectors at once.  So each class is represented by at most ``most_vectors`` distinct vectors;
+a class that has more is sampled by a hash of the vector, and the weights of those kept stand for all.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.features import FEATURES, LABEL
-
-
-def fourier_features(
-    features: Sequence[str], n_components: int = 200, gamma: float = 0.5, seed: int = 7
-) -> Column:
-    """Random Fourier feature array for the Gaussian kernel exp(-gamma |x - y|^2)."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_components, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=n_components)
-    scale = math.sqrt(2.0 / n_components)
-    x = [F.col(f).cast("double") for f in features]
-    comps = []
-    for j in range(n_components):
-        arg = F.lit(float(b[j]))
-        for i in range(len(features)):
-            arg = arg + F.lit(float(w[j, i])) * x[i]
-        comps.append(F.lit(scale) * F.cos(arg))
-    return F.array(*comps)
-
-
-def _dot(arr: Column, weights: Sequence[float], intercept: float) -> Column:
-    w = F.array(*[F.lit(float(v)) for v in weights])
-    return F.aggregate(F.zip_with(arr, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(intercept))
-
-
-def fit_pairs_least_squares(
-    train: DataFrame,
-    mapped: Column,
-    c: float,
-    label: str = LABEL,
-    features: Sequence[str] = FEATURES,
-) -> list[tuple[int, int, list[float], float]]:
-    """Least-squares soft-margin classifiers (Suykens and Vandewalle, 1999) for every class pair.
-
-    Each pair minimizes ``0.5 |w|^2 + (C/2) * sum_i n_i (y_i - w.z_i)^2`` over
-    the augmented features z = (mapped, 1), with y = +1 for the larger
-    class and -1 for the smaller.  The minimizer solves
-    ``(I + C (G_a + G_b)) w = C (h_b - h_a)`` where, per class, G is the
-    weighted sum of z z^T and h the weighted sum of z.  One distributed
-    aggregation computes G and h for every class; the pair systems, each of
-    the feature dimension, are solved on the driver.  No iteration over the
-    data is needed.
-    """
-    from pyspark.ml.stat import Summarizer
-
-    points = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight")).withColumn(
-        "z", F.concat(mapped, F.array(F.lit(1.0)))
-    )
-    outer = F.flatten(F.transform(F.col("z"), lambda a: F.transform(F.col("z"), lambda b: a * b * F.col("weight"))))
-    stats = (
-        points.groupBy(label)
-        .agg(
-            Summarizer.sum(array_to_vector(outer)).alias("zz"),
-            Summarizer.sum(array_to_vector(F.transform(F.col("z"), lambda a: a * F.col("weight")))).alias("h"),
-        )
-        .collect()
-    )
-    if not stats:
-        return []
-    dim = len(stats[0]["h"])
-    gram = {int(r[label]): r["zz"].toArray().reshape(dim, dim) for r in stats}
-    sums = {int(r[label]): r["h"].toArray() for r in stats}
-    classes = sorted(gram)
-    if len(classes) == 1:
-        return [(classes[0], classes[0], [], 0.0)]
-    models = []
-    for a, b in itertools.combinations(classes, 2):
-        w = np.linalg.solve(np.eye(dim) + c * (gram[a] + gram[b]), c * (sums[b] - sums[a]))
-        models.append((a, b, w[:-1].tolist(), float(w[-1])))
-    return models
-
-
-def fit_one_vs_one(
-    train: DataFrame,
-    mapped: Column,
-    c: float,
-    label: str = LABEL,
-    features: Sequence[str] = FEATURES,
-    max_iter: int = 50,
-    rows_per_partition: int = 200_000,
-    tol: float = 1e-6,
-    bias_scale: float = 10.0,
-    n_mapped: int | None = None,
-) -> list[tuple[int, int, list[float], float]]:
-    """Fit one hinge-loss linear SVM per pair of training classes, all in a single MLlib fit.
-
-    Every training point is repeated once per class pair that contains its
-    class, with its mapped features placed in that pair's block of a
-    stacked feature vector and zeros elsewhere.  The blocks share no
-    weights, so the stacked hinge-loss problem splits into the pair
-    problems; with regularization ``1/(C * W)``, W the total weight of the
-    stacked rows, each pair minimizes ``0.5 |w|^2 + C * sum(hinge)``.  Each
-    block carries a constant feature ``bias_scale`` as its intercept, which
-    keeps the intercept's share of the penalty small.  One iterative fit
-    replaces one fit per pair, so the number of Spark jobs no longer grows
-    with the number of classes.
-
-    Returns (class a, class b, weights, intercept) per pair, a < b; a
-    positive decision value votes for b.
+from reelstats.operators.features import FEATURES, LABEL, standardization
+
+Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: Largest violation of the optimality conditions that a solution may keep, and steps after which a solver gives up.
+TOLERANCE, MOST_STEPS = 1e-3, 500_000
+#: Vectors up to which all kernel values of a pair are held in memory.
+WHOLE_KERNEL = 3_000
+
+
+def gaussian(gamma: float) -> Kernel:
+    """exp(-gamma |x - y|^2) of all rows of x with all rows of y."""
+    return lambda x, y: np.exp(-gamma * np.maximum(0, (x**2).sum(axis=1)[:, None] - 2 * x @ y.T + (y**2).sum(axis=1)))
+
+
+def linear(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Inner products of all rows of x with all rows of y."""
+    return x @ y.T
+
+
+@dataclass
+class Solution:
+    """Dual coefficients times labels, the intercept, and whether the optimality conditions hold."""
+
+    coefficients: np.ndarray
+    intercept: float
+    converged: bool
+
+
+def solve_dual(x: np.ndarray, y: np.ndarray, upper: np.ndarray, kernel: Kernel) -> Solution:
+    """The soft-margin classifier of vectors ``x`` with labels ``y`` (1 or -1) and bounds ``upper`` on their coefficients.
+
+    Every step takes the coefficient that violates the optimality conditions most, with the partner that
+    lowers the objective most, and moves both as far as their bounds allow.
     """
-    points = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight")).withColumn(
-        "z", mapped
-    )
-    per_class = points.groupBy(label).agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("k")).collect()
-    classes = sorted(int(r[label]) for r in per_class)
-    if len(classes) < 2:
-        return [(classes[0], classes[0], [], 0.0)] if classes else []
-    pairs = list(itertools.combinations(classes, 2))
-    dim = (n_mapped if n_mapped is not None else len(points.select("z").first()["z"])) + 1
-    memberships: dict[int, list[tuple[int, float]]] = {cl: [] for cl in classes}
-    for pid, (a, b) in enumerate(pairs):
-        memberships[a].append((pid, 0.0))
-        memberships[b].append((pid, 1.0))
-    lookup = F.create_map(
-        *[
-            x
-            for cl, ms in memberships.items()
-            for x in (F.lit(cl), F.array(*[F.struct(F.lit(p).alias("pid"), F.lit(y).alias("y")) for p, y in ms]))
-        ]
-    )
-    zb = F.concat(F.col("z"), F.array(F.lit(bias_scale)))
-    stacked = points.select("weight", zb.alias("zb"), F.explode(lookup[F.col(label)]).alias("m")).select(
-        "weight",
-        F.col("m.y").alias("y"),
-        array_to_vector(
-            F.concat(
-                F.array_repeat(F.lit(0.0), F.col("m.pid") * dim),
-                F.col("zb"),
-                F.array_repeat(F.lit(0.0), (len(pairs) - 1 - F.col("m.pid")) * dim),
-            )
-        ).alias("features"),
-    )
-    n_rows = sum(int(r["k"]) for r in per_class) * (len(classes) - 1)
-    total_weight = sum(float(r["n"]) for r in per_class) * (len(classes) - 1)
-    # The stacked points are bounded by distinct feature vectors times pairs;
-    # each solver iteration is a job over them, so they are packed into as
-    # few partitions as their number allows.
-    stacked = stacked.coalesce(max(1, math.ceil(n_rows / rows_per_partition))).cache()
+    whole = kernel(x, x) if len(x) <= WHOLE_KERNEL else None
+    row = lambda i: whole[i] if whole is not None else kernel(x[i : i + 1], x)[0]
+    own = np.diag(whole).copy() if whole is not None else np.array([kernel(p[None], p[None])[0, 0] for p in x])
+    alpha, slope = np.zeros(len(x)), -np.ones(len(x))  # slope of the objective by each coefficient
+    best, worst = np.inf, -np.inf
+    for _ in range(MOST_STEPS):
+        rises = np.where(y > 0, alpha < upper, alpha > 0)
+        falls = np.where(y > 0, alpha > 0, alpha < upper)
+        pull = -y * slope
+        i = int(np.where(rises, pull, -np.inf).argmax())
+        best, worst = pull[i], np.where(falls, pull, np.inf).min()
+        if best - worst <= TOLERANCE:
+            break
+        near = row(i)
+        gain = np.where(falls & (pull < best), (best - pull) ** 2 / np.maximum(own[i] + own - 2 * near, 1e-12), -np.inf)
+        j = int(gain.argmax())
+        move = (best - pull[j]) / max(own[i] + own[j] - 2 * near[j], 1e-12)
+        move = min(move, upper[i] - alpha[i] if y[i] > 0 else alpha[i], alpha[j] if y[j] > 0 else upper[j] - alpha[j])
+        for k, step in ((i, y[i] * move), (j, -y[j] * move)):
+            alpha[k] = min(max(alpha[k] + step, 0.0), upper[k])
+            if upper[k] - alpha[k] < 1e-12 * upper[k]:
+                alpha[k] = upper[k]
+        slope += y * move * (near - row(j))
+    return Solution(alpha * y, float(best + worst) / 2, bool(best - worst <= TOLERANCE))
+
+
+@dataclass
+class PairModel:
+    """A classifier of two labels: a positive decision votes for ``larger``."""
+
+    smaller: int
+    larger: int
+    vectors: np.ndarray
+    coefficients: np.ndarray
+    intercept: float
+    converged: bool
+
+    def votes(self, x: np.ndarray, kernel: Kernel) -> np.ndarray:
+        decision = kernel(x, self.vectors) @ self.coefficients + self.intercept
+        return np.where(decision > 0, self.larger, self.smaller)
+
+
+def weighted_vectors(train: DataFrame, features: Sequence[str], most_vectors: int, label: str = LABEL) -> DataFrame:
+    """(label, x, weight): distinct vectors of each class with the rows they stand for."""
+    points = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    points = points.select(F.col(label).cast("long").alias("label"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"), "rows")
+    own = Window.partitionBy("label")
+    kept = points.withColumn("place", F.row_number().over(own.orderBy(F.xxhash64("x"), "x"))).where(F.col("place") <= most_vectors)
+    totals = points.groupBy("label").agg(F.sum("rows").alias("all_rows"))
+    scaled = F.col("rows") * F.col("all_rows") / F.sum("rows").over(own)
+    return kept.join(totals, "label").select("label", "x", scaled.alias("weight"))
+
+
+def fit_pairs(train: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int = 4096) -> list[PairModel]:
+    """One model for each pair of training labels, solved in parallel; none with fewer than two labels."""
+    points = weighted_vectors(train, features, most_vectors).cache()
     try:
-        model = LinearSVC(
-            featuresCol="features",
-            labelCol="y",
-            weightCol="weight",
-            regParam=1.0 / (c * total_weight),
-            maxIter=max_iter,
-            tol=tol,
-            standardization=False,
-            fitIntercept=False,
-        ).fit(stacked)
+        labels = sorted(r.label for r in points.select("label").distinct().collect())
+        pairs = list(itertools.combinations(labels, 2))
+        if not pairs:
+            return []
+        members = F.create_map(*[v for own in labels for v in (F.lit(own), F.array(*[F.lit(i) for i, p in enumerate(pairs) if own in p]))])
+
+        def solve(key: tuple, table: pa.Table) -> pa.Table:
+            smaller, larger = pairs[key[0].as_py()]
+            x = np.array(table["x"].to_pylist())
+            y = np.where(table["label"].to_numpy() == larger, 1.0, -1.0)
+            found = solve_dual(x, y, c * table["weight"].to_numpy(), kernel)
+            used = found.coefficients != 0
+            return pa.table(
+                {
+                    "smaller": [smaller], "larger": [larger], "vectors": [x[used].ravel().tolist()], "coefficients": [found.coefficients[used].tolist()],
+                    "intercept": [found.intercept], "converged": [found.converged],
+                }
+            )
+
+        schema = "smaller long, larger long, vectors array<double>, coefficients array<double>, intercept double, converged boolean"
+        rows = points.withColumn("pair", F.explode(members[F.col("label")])).groupBy("pair").applyInArrow(solve, schema).collect()
     finally:
-        stacked.unpersist()
-    coef = model.coefficients.toArray()
-    out = []
-    for pid, (a, b) in enumerate(pairs):
-        block = coef[pid * dim : (pid + 1) * dim]
-        out.append((a, b, block[:-1].tolist(), float(block[-1] * bias_scale)))
-    return out
+        points.unpersist()
+    unfinished = [(r.smaller, r.larger) for r in rows if not r.converged]
+    if unfinished:
+        warnings.warn(f"support vector models did not converge for labels {unfinished}", RuntimeWarning, stacklevel=2)
+    shaped = lambda r: np.array(r.vectors).reshape(-1, len(features))
+    return [PairModel(r.smaller, r.larger, shaped(r), np.array(r.coefficients), r.intercept, r.converged) for r in rows]
+
+
+def voted(x: np.ndarray, models: Sequence[PairModel], kernel: Kernel) -> np.ndarray:
+    """The label with most votes for each row of ``x``; ties go to the smallest label."""
+    labels = np.array(sorted({m.smaller for m in models} | {m.larger for m in models}))
+    votes = np.zeros((len(x), len(labels)), dtype=int)
+    for model in models:
+        votes[np.arange(len(x)), np.searchsorted(labels, model.votes(x, kernel))] += 1
+    return labels[votes.argmax(axis=1)]
+
+
+def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int = 4096) -> DataFrame:
+    """The prediction for each distinct test vector: the features and prediction, null without training rows."""
+    positions = test.select(*features).distinct()
+    models = fit_pairs(train, kernel, c, features, most_vectors)
+    if not models:
+        only = train.select(LABEL).first()
+        return positions.withColumn("prediction", F.lit(only[0] if only else None).cast("bigint"))
 
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([batch[f].to_numpy(zero_copy_only=False).astype(float) for f in features])
+            for at in range(0, len(x), 1000):
+                part = batch.slice(at, 1000)
+                yield pa.record_batch(dict(zip(features, part.columns, strict=True)) | {"prediction": voted(x[at : at + 1000], models, kernel)})
 
-def vote_column(mapped: Column, models: Sequence[tuple[int, int, list[float], float]]) -> Column:
-    """The class with most pairwise votes; ties go to the smallest label."""
-    if not models:
-        return F.lit(None).cast("bigint")
-    if len(models) == 1 and models[0][0] == models[0][1]:
-        return F.lit(models[0][0]).cast("bigint")
-    winners = [F.when(_dot(mapped, w, b0) > 0, F.lit(b)).otherwise(F.lit(a)) for a, b, w, b0 in models]
-    classes = sorted({m[0] for m in models} | {m[1] for m in models})
-    votes = []
-    for cl in classes:
-        count = sum((F.when(wn == cl, 1).otherwise(0) for wn in winners), F.lit(0))
-        votes.append(F.struct(count.alias("v"), F.lit(-cl).alias("neg")))
-    return (-F.greatest(*votes)["neg"]).cast("bigint")
-
-
-def predict_positions(
-    test: DataFrame, mapped: Column, models, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Predictions for each distinct test position, computed once per position."""
-    pos = test.select(*features).distinct().withColumn("_z", mapped)
-    return pos.select(*features, vote_column(F.col("_z"), models).alias("prediction"))
-
-
-def kernel_svm_positions(
-    train: DataFrame,
-    test: DataFrame,
-    c: float = 10.0,
-    gamma: float = 0.5,
-    n_components: int = 32,
-    seed: int = 7,
-) -> DataFrame:
-    """Gaussian-kernel SVM predictions per distinct test position (random Fourier features)."""
-    mapped = fourier_features(FEATURES, n_components, gamma, seed)
-    models = fit_pairs_least_squares(train, mapped, c)
-    return predict_positions(test, mapped, models)
-
-
-def linear_svm_positions(train: DataFrame, test: DataFrame, c: float = 0.001) -> DataFrame:
-    """Linear SVM on standardized features, per distinct test position."""
-    from reelstats.operators.features import standardization
-
-    scale = standardization(train)
-    mapped = F.array(*[(F.col(f).cast("double") - m) / s for f, (m, s) in scale.items()])
-    models = fit_one_vs_one(train, mapped, c, n_mapped=len(scale))
-    return predict_positions(test, mapped, models)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in positions.schema.fields)
+    return positions.mapInArrow(predict, f"{schema}, prediction bigint")
+
+
+def kernel_svm_positions(train: DataFrame, test: DataFrame, c: float = 10.0, gamma: float = 0.5, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Gaussian-kernel predictions per distinct test vector, on the features as they are."""
+    return svm_positions(train, test, gaussian(gamma), c, features)
+
+
+def linear_svm_positions(train: DataFrame, test: DataFrame, c: float = 0.001, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Linear predictions per distinct test vector, on features standardized by the training rows."""
+    scale = np.array(list(standardization(train, features).values()))
+
+    def scaled(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return linear((x - scale[:, 0]) / scale[:, 1], (y - scale[:, 0]) / scale[:, 1])
+
+    return svm_positions(train, test, scaled, c, features)

@@ -619,3 +619,69 @@ def director_after_first_oscar(spark: SparkSession, folder: str) -> DataFrame:
 
 def award_cohort_scatter(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.award_cohort_scatter(_facts(spark, folder))
+
+
+def rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely averages track percentages by order alone."""
+    from reelstats.operators import ranks
+
+    return ranks.rank_correlation(_facts(spark, folder))
+
+
+def winners_vs_similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Oscar winners against non-winners of their year and genres; writes winners and the films like them.
+
+    In the written tables, a winner's similar films are those with its release_year and genres as winner_genres.
+    """
+    from reelstats.operators import matching
+
+    films = _written(spark, "scored_films", folder, matching.scored_films(_facts(spark, folder)))
+    sets = _written(spark, "similar_genre_sets", folder, matching.similar_genre_sets(films))
+    others = films.filter("not winner").withColumnRenamed("genres", "similar_genres")
+    _written(spark, "similar_films", folder, others.join(sets.withColumnRenamed("genres", "winner_genres"), ["release_year", "similar_genres"]).drop("winner"))
+    return matching.paired_test(_written(spark, "winner_matches", folder, matching.winner_matches(films, sets)))
+
+
+def winner_difference_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How certain the score difference between Oscar winners and other films is."""
+    from reelstats.operators import matching
+
+    return matching.winner_difference_intervals(_facts(spark, folder))
+
+
+def link_pages_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest film for each ratings page that names none."""
+    from reelstats.operators import titles
+
+    return titles.link_pages_by_title(dedupe_ratings(spark, folder), read_table(spark, folder, "movies"))
+
+
+def oscar_circle_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors and cast members by their ties to Oscar-winning films."""
+    from reelstats.operators import circles
+
+    return circles.oscar_circle_ranking(_facts(spark, folder))
+
+
+def ratings_at_award_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetch of award text with the scores known at that moment."""
+    return crawl.ratings_at_award_fetch(read_table(spark, folder, "ratings"), read_table(spark, folder, "awards"))
+
+
+def score_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Jumps of audience and critic percentages, from the ratings crawl as a stream."""
+    from reelstats.sources.tables import table_stream_path
+    from reelstats.streaming import jobs as stream_jobs
+
+    return stream_jobs.score_change_alerts(spark, table_stream_path(folder, "ratings"), _work_dir(spark, "score_change_alerts", folder))
+
+
+def predict_oscars_from_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether scores alone predict Oscar wins; writes every test row's truth and predictions."""
+    from reelstats.operators import evaluate, features
+
+    scores = ["audience_percent", "critic_average", "critic_percent"]
+    facts = movie_facts(spark, folder)
+    train, test = features.split_by_year(facts.select("wikidata_id", "release_year", *scores, F.col("oscar_wins").cast("bigint").alias(features.LABEL)))
+    predicted = _written(spark, "oscars_from_scores", folder, evaluate.predictions_from(train, test, scores, cell=1 / 128))
+    return evaluate.winner_scores(predicted, train.count())

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -323,3 +323,48 @@ def daily_fetch_counts(
     )
     _run(writer)
     return read_version(spark, days, DAY_COUNTS)[0]
+
+
+# ---------------------------------------------------------------- alerts
+
+
+READINGS = "rotten_tomatoes_id string, metric string, fetched_at timestamp, value bigint"
+ALERTS = f"{READINGS}, previous_fetched_at timestamp, previous_value bigint"
+ALERT_METRICS = ("audience_percent", "critic_percent")
+
+
+def score_jumps(readings: DataFrame, points: int = 10) -> DataFrame:
+    """Readings that differ from the page's reading before them by at least ``points``."""
+    in_time = Window.partitionBy("rotten_tomatoes_id", "metric").orderBy("fetched_at")
+    before = {f"previous_{c}": F.lag(c).over(in_time) for c in ("fetched_at", "value")}
+    return readings.withColumns(before).filter(F.abs(F.col("value") - F.col("previous_value")) >= points)
+
+
+def score_change_alerts(
+    spark: SparkSession, source: str, work: str, points: int = 10, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Jumps of a page's percentages between two fetches, brought up to date by every micro-batch.
+
+    A table of distinct readings takes in each batch, and the alerts follow from it.  So a row that arrives late
+    takes its place by fetch time, and may add, change or withdraw alerts, however late it is.
+    """
+    table, alerts = os.path.join(work, "readings"), os.path.join(work, "table")
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        values = [v for m in ALERT_METRICS for v in (F.lit(m), F.col(m))]
+        arrived = batch.select("rotten_tomatoes_id", "fetched_at", F.stack(F.lit(len(ALERT_METRICS)), *values).alias("metric", "value"))
+        valid = arrived.filter((F.col("value") >= 0) & (F.col("value") < 10_000)).select(*current.columns)
+        return current.unionByName(valid).groupBy("rotten_tomatoes_id", "metric", "fetched_at").agg(F.max("value").alias("value"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(table, READINGS, batch, batch_id, merge)
+        readings, _ = read_version(batch.sparkSession, table, READINGS)
+        merge_batch(alerts, ALERTS, score_jumps(readings, points), batch_id, lambda _, found: found)
+
+    writer = (
+        file_stream(spark, source, schemas.RATINGS, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .foreachBatch(write)
+    )
+    _run(writer)
+    return read_version(spark, alerts, ALERTS)[0]

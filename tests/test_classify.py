@@ -97,7 +97,7 @@ def test_kernel_svm_separates_a_disc_from_its_surround(spark):
         rows.append((f"r{i}", 2000 if i % 4 else 2017, int(x), int(y), 2 if d < 5 else 0))
     df = spark.createDataFrame(rows, SCHEMA)
     train, test = features.split_by_year(df)
-    pos = svm.kernel_svm_positions(train, test, c=10.0, gamma=0.5, n_components=128)
+    pos = svm.kernel_svm_positions(train, test, c=10.0, gamma=0.5)
     scored = neighbours.predict_rows(test, pos)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     majority = test.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]
@@ -122,7 +122,7 @@ def test_majority_and_accuracy(spark):
     assert acc["knn"].n_test == 0 and acc["knn"].accuracy is None
 
 
-def test_stacked_linear_svm_separates_three_classes(spark):
+def test_linear_svm_separates_three_classes(spark):
     # Three well-separated clusters labelled 0, 2 and 5; every pair is linearly separable.
     rng = np.random.default_rng(8)
     rows = []
@@ -138,3 +138,61 @@ def test_stacked_linear_svm_separates_three_classes(spark):
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.95
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0, 2, 5}
+
+
+def optimum_gap(x, y, upper, kernel):
+    """How far the solution's penalised loss is from the dual objective, which no solution can undercut."""
+    found = svm.solve_dual(x, y, upper, kernel)
+    assert found.converged and (np.abs(found.coefficients) <= upper * (1 + 1e-12)).all() and abs(found.coefficients.sum()) < 1e-6 * upper.sum()
+    length = found.coefficients @ kernel(x, x) @ found.coefficients
+    loss = upper @ np.maximum(0, 1 - y * (kernel(x, x) @ found.coefficients + found.intercept))
+    dual = np.abs(found.coefficients).sum() - length / 2
+    return (length / 2 + loss - dual) / max(1.0, dual)
+
+
+@pytest.mark.parametrize("kernel", [svm.linear, svm.gaussian(0.5)], ids=["linear", "gaussian"])
+def test_dual_solution_is_the_optimum(kernel, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(150, 2))
+    y = np.where(x[:, 0] + 0.7 * rng.normal(size=150) > 0.3, 1.0, -1.0)
+    upper = 10 * rng.integers(1, 50, size=150).astype(float)
+    assert 0 <= optimum_gap(x, y, upper, kernel) < 2e-2
+    whole = svm.solve_dual(x, y, upper, kernel)
+    monkeypatch.setattr(svm, "WHOLE_KERNEL", 10)
+    by_row = svm.solve_dual(x, y, upper, kernel)
+    decide = lambda s: kernel(x, x) @ s.coefficients + s.intercept
+    assert np.allclose(decide(whole), decide(by_row), atol=0.05)
+
+
+def test_svm_samples_large_classes_and_keeps_their_weight(spark):
+    rows = [(f"r{i}", 2000, i % 50, i % 7, 0) for i in range(1000)] + [("w", 2000, 60, 60, 3)]
+    points = svm.weighted_vectors(spark.createDataFrame(rows, SCHEMA), features.FEATURES, most_vectors=40).toPandas()
+    assert dict(points.groupby("label").x.count()) == {0: 40, 3: 1}
+    assert np.allclose(points.groupby("label").weight.sum(), [1000, 1])
+
+
+def test_svm_with_one_label_or_none(spark):
+    test = spark.createDataFrame([("t", 2017, 1, 1, 0)], SCHEMA)
+    for rows, want in (([], None), ([("a", 2000, 1, 1, 4)], 4)):
+        assert svm.kernel_svm_positions(spark.createDataFrame(rows, SCHEMA), test).first().prediction == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_models_with_their_own_settings_keep_up_with_the_majority(spark, data_root, folder_name):
+    import os
+
+    from reelstats.plans import jobs
+
+    folder = os.path.join(data_root, folder_name)
+    majority = {r.model: r for r in jobs.model_accuracy(spark, folder).collect()}["majority"]
+    allowed = max(1, majority.n_test * 0.01)
+    for job in (jobs.kernel_svm_classify, jobs.linear_svm_classify):
+        right = job(spark, folder).filter("prediction = truth").count()
+        assert right >= majority.n_correct - allowed, job.__name__
+    by_year = {r.model: r.n_correct for r in jobs.compare_models_by_year(spark, folder).collect()}
+    assert by_year["svm"] >= majority.n_correct - allowed
+    split = jobs.random_split(spark, folder)
+    best = evaluate.majority_label(split.filter("split = 'train'"))
+    rest = split.filter("split = 'test'")
+    svm_row = {r.model: r for r in jobs.compare_models_random(spark, folder).collect()}["svm"]
+    assert svm_row.n_correct >= rest.filter(F.col("label") == best).count() - max(1, 0.01 * rest.count())
