@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.tables import stored
 from reelstats.llm.words import Texts, mix, slices
 
 STRETCH_WORDS = 8
@@ -182,13 +184,21 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     and text; other columns are ignored.  A null text counts as empty; rows that share a doc_id are ordered by
     their text; a single document is its own successor.
 
-    Documents are dealt out by ranges of doc_id, so almost every successor is in the same task.  The last
-    document of each task meets the first one of the next task in a join of as many rows as there are tasks.
+    Documents are dealt out by ranges of doc_id, so almost every successor is in the same range.  The limits of the
+    ranges are fixed before, so every read of a range gives the same documents.  The last document of each
+    range meets the first one of the next range in a join of as many rows as there are ranges.
     """
-    spark = docs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange(tasks, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limits = sorted(set(rows.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges))) or [0.0]
+    placed = Bucketizer(splits=[float("-inf"), *limits, float("inf")], inputCol="at", outputCol="in_range").transform(
+        rows.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
+    )
+    placed = placed.select(F.col("in_range").cast("int").alias("part"), "doc_id", "text")
+    filled = [row.part for row in placed.select("part").distinct().orderBy("part").collect()]
+    if not filled:
+        return docs.sparkSession.createDataFrame([], RESULT)
+    ordered = placed.repartitionById(len(limits) + 1, "part").sortWithinPartitions("doc_id", "text")
 
     def inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = [], []
@@ -201,24 +211,22 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     yield compare(ids[:-1], texts[:-1], texts[1:])
                     ids, texts = ids[-1:], texts[-1:]
 
-    def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        first = last = None
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = last = None
         for batch in batches:
             if batch.num_rows:
-                first = batch["text"][0].as_py() if last is None else first
+                head = batch["text"][0].as_py() if last is None else head
                 last = batch.slice(batch.num_rows - 1)
         if last is not None:
-            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "head": [first], "doc_id": last["doc_id"], "text": last["text"]})
+            yield pa.record_batch({"part": last["part"], "head": [head], "doc_id": last["doc_id"], "text": last["text"]})
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield compare(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["following"].to_pylist())
-
-    edges = ordered.mapInArrow(borders, "task long, head string, doc_id long, text string")
-    by_task = Window.orderBy("task")
-    following = F.coalesce(F.lead("head").over(by_task), F.first("head").over(by_task))
-    joined = edges.withColumn("following", following).select("doc_id", "text", "following")
-    return ordered.mapInArrow(inner, RESULT).unionByName(joined.mapInArrow(across, RESULT))
+            for row in range(batch.num_rows):
+                yield compare(*(batch.slice(row, 1)[c].to_pylist() for c in ("doc_id", "text", "following")))
+
+    edges = stored(ordered.mapInArrow(ends, "part int, head string, doc_id long, text string"), "range-ends")
+    turns = docs.sparkSession.createDataFrame(list(zip(filled, [*filled[1:], filled[0]], strict=True)), "part int, next int")
+    heads = edges.select(F.col("part").alias("next"), F.col("head").alias("following"))
+    joined = edges.join(F.broadcast(turns), "part").join(heads, "next").select("doc_id", "text", "following")
+    return ordered.select("doc_id", "text").mapInArrow(inner, RESULT).unionByName(joined.mapInArrow(across, RESULT))

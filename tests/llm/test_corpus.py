@@ -84,6 +84,18 @@ def test_fingerprints_follow_the_edit(spark, prose):
     assert edited_fingerprints(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_do_not_depend_on_reused_exchanges(spark):
+    rows = [(None if i == 7 else i // 2 if i < 60 else i * i, f"text {i} of many") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    whole = sorted(edited_fingerprints(docs).collect(), key=str)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(edited_fingerprints(docs).collect(), key=str) == whole
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(str(r.doc_id) for r in whole) == sorted(str(i) for i, _ in rows)
+
+
 def test_hilbert_steps_go_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     index = hilbert_index(cells, 3)
