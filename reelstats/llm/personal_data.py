@@ -1,15 +1,18 @@
 """Personal data in texts: strict patterns, and boosted trees that judge what looks alike.
 
-Four strict patterns (e-mail addresses, IP addresses, payment cards, phone numbers) always count.  Wider
-patterns propose further spans: any long group of digits, anything around an at sign, also a spelled-out one.
-Gradient-boosted trees learn from a sample of the corpus how the strictly matched spans look, by format and
-context but without the features that the strict rules test, and add those proposals that score above a
-threshold set for high precision on texts kept aside.
+Four strict patterns (e-mail addresses, IP addresses, payment cards, phone numbers) always count.  Beside them, a
+generator for each kind proposes every span that may be one in a looser form, such as a number without its plus sign
+or an address with its at sign spelled out; proposals may overlap.  Gradient-boosted trees for each kind score them by
+format and context.  They learn from a sample of the corpus in which the strictly matched spans were rewritten into
+looser forms, so what is right is known.  Of proposals above the kind's threshold, the best that don't overlap are added.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,15 +24,24 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with a digit or an at sign that training looks at, at most.
 SAMPLE = 4000
-#: Share of right ones among the added spans of the texts kept aside.
-PRECISION = 0.98
+#: Proposals of these documents that training uses, at most, and examples of a kind that it needs.
+PROPOSALS, LEAST_EXAMPLES = 100_000, 20
+#: Least share of right ones among accepted spans of the texts kept aside; real data that isn't marked counts as wrong there.
+PRECISION = 0.8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_PROPOSED = re.compile(r"[+(]?[0-9][0-9\x20().-]{5,}[0-9]|[^\s@<>]+\x20?(?:@|\(at\)|\[at\])\x20?[^\s@<>]+")
+_AT_SIGN = re.compile(r"\x20?(?:@|\(at\)|\[at\])\x20?")
+_DIGITS = re.compile("[0-9]+")
+#: What may stand between the digits of one number, and the forms that a dot in an IP address takes.
+_GAP, _DOTS = re.compile(r"[\x20()./-]{1,3}"), (".", "[.]", " . ")
+_BREAKS = frozenset(" \t\n\r\f\v@<>()[]")
+_CONTEXT = ("mail", "phone", "tel", "call", "card", "contact", "ip")
+#: Longest local part and domain of an e-mail address, and most groups of digits in one number.
+_LOCAL_CHARS, _DOMAIN_CHARS, _GROUPS = 64, 255, 9
 _MARKED = re.compile("[0-9@]")
 
 Span = tuple[str, int, int]
@@ -71,25 +83,96 @@ def strict_spans(text: str) -> list[Span]:
     return found
 
 
-def proposals(text: str) -> list[tuple[int, int]]:
-    """Spans that may be personal data: wide patterns with at least seven digits or an at sign."""
-    if not _MARKED.search(text) and "at" not in text:
-        return []
-    return [m.span() for m in _PROPOSED.finditer(text) if "at" in m[0] or "@" in m[0] or sum(c.isdigit() for c in m[0]) >= 7]
+def address_proposals(text: str) -> Iterator[Span]:
+    """Whatever stands around an at sign, also a spelled-out one, as far as an address can reach."""
+    for sign in _AT_SIGN.finditer(text):
+        start, end = sign.span()
+        while start > max(0, sign.start() - _LOCAL_CHARS) and text[start - 1] not in _BREAKS:
+            start -= 1
+        while end < min(len(text), sign.end() + _DOMAIN_CHARS) and text[end] not in _BREAKS:
+            end += 1
+        end = sign.end() + len(text[sign.end() : end].rstrip(".,;:!?'\""))
+        if start < sign.start() and end > sign.end():
+            yield "email", start, end
+
+
+def number_proposals(text: str) -> Iterator[Span]:
+    """Every run of neighbouring groups of digits that has as many digits as an IP address, a card or a phone number."""
+    groups = [m.span() for m in _DIGITS.finditer(text)]
+    for i, (start, _) in enumerate(groups):
+        digits, dotted = 0, True
+        for j in range(i, min(len(groups), i + _GROUPS)):
+            a, end = groups[j]
+            if j > i:
+                gap = text[groups[j - 1][1] : a] if a - groups[j - 1][1] <= 3 else ""
+                dotted = dotted and gap in _DOTS
+                if not (dotted or _GAP.fullmatch(gap)):
+                    break
+            digits += end - a
+            dotted = dotted and end - a <= 3
+            if digits > 19:
+                break
+            if dotted and j == i + 3:
+                yield "ip", start, end
+            if digits >= 13:
+                yield "card", start, end
+            if 7 <= digits <= 15:
+                yield "phone", start - (start > 0 and text[start - 1] in "+("), end
+
+
+def proposals(text: str) -> list[Span]:
+    """Spans that may be personal data; they may overlap.  Their number grows with the text's at signs and groups of digits."""
+    return [*address_proposals(text), *number_proposals(text)]
 
 
 def features(text: str, start: int, end: int) -> list[float]:
-    """Format and context of a span, without what the strict rules test (check digit, part size, plus sign)."""
+    """Format and context of a span."""
     own = text[start:end]
-    groups = [len(g) for g in re.findall("[0-9]+", own)] or [0]
-    left, right = text[max(0, start - 1) : start], text[end : end + 1]
+    groups = [len(g) for g in _DIGITS.findall(own[:400])] or [0]
+    left, right = text[max(0, start - 3) : start], text[end : end + 3]
     around = text[max(0, start - 24) : start].lower()
+    digits = "".join(c for c in own if "0" <= c <= "9")
     return [
-        len(own), sum(groups), len(groups), max(groups), min(groups), own.count("."), own.count("-"), own.count(" "), own.count("("), sum(c.isalpha() for c in own),
-        float("@" in own), float(left.isalnum()), float(right.isalnum()), float(left in "\"'=:/"), float(any(w in around for w in ("mail", "phone", "tel", "call", "card", "contact"))),
+        len(own), sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1], own.count("."), own.count("-"), own.count(" "), own.count("/"), own.count("("),
+        float(len(digits) == sum(groups) and passes_luhn(digits)), float(digits[:1] == "0"), float(ord(digits[0]) - 48 if digits else -1), float("." in own[-8:]),
+        float(left[-1:].isalnum()), float(right[:1].isalnum()), float(any("0" <= c <= "9" for c in left)), float(any("0" <= c <= "9" for c in right)),
+        *[float(w in around) for w in _CONTEXT],
     ]
 
 
+def loosened(kind: str, own: str, rng: random.Random) -> list[str]:
+    """A strictly matched span in a form that the strict patterns don't know; two forms stand side by side."""
+    if kind == "email":
+        return [own.replace("@", rng.choice([" (at) ", "(at)", " [at] ", " @ "]))]
+    if kind == "ip":
+        return [own.replace(".", rng.choice(_DOTS[1:]))]
+    if kind == "card":
+        digits, mark = re.sub("[^0-9]", "", own), rng.choice("./ ")
+        numbers = [digits]
+        if mark == " ":  # a neighbour makes both look like one number too long for a card
+            other = "".join(rng.choices("0123456789", k=len(digits) - 1))
+            numbers.append(next(other + last for last in "0123456789" if passes_luhn(other + last)))
+        width = rng.choice([4, 4, len(digits)])
+        return [mark.join(n[at : at + width] for at in range(0, len(n), width)) for n in numbers]
+    return [rng.choice(["", "00"]) + own[1:]]
+
+
+def rewritten(text: str) -> tuple[str, set[Span]]:
+    """The text with its strict spans in looser forms, and where these stand now."""
+    rng = random.Random(zlib.crc32(text.encode()))
+    out, size, free, where = [], 0, 0, set()
+    for kind, start, end in sorted(strict_spans(text), key=lambda s: (s[1], -s[2])):
+        if start >= free:
+            out.append(text[free:start])
+            size += start - free
+            for i, new in enumerate(loosened(kind, text[start:end], rng)):
+                out.append(" " * (i > 0) + new)
+                size += len(out[-1])
+                where.add((kind, size - len(new), size))
+            free = end
+    return "".join([*out, text[free:]]), where
+
+
 @dataclass
 class Trees:
     """Boosted trees of depth two over feature cuts: (feature, cut) of the root and both branches, four leaf values."""
@@ -143,45 +226,100 @@ def boost(x: np.ndarray, y: np.ndarray, rounds: int = 30, rate: float = 0.3) ->
     return trees
 
 
-def overlaps(span: tuple[int, int], others: list[Span]) -> bool:
-    return any(span[0] < end and start < span[1] for _, start, end in others)
+class Taken:
+    """Stretches of a text that are taken, none overlapping another."""
+
+    def __init__(self, spans: list[Span]):
+        self.stretches: list[tuple[int, int]] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.stretches and start < self.stretches[-1][1]:
+                self.stretches[-1] = (self.stretches[-1][0], max(end, self.stretches[-1][1]))
+            else:
+                self.stretches.append((start, end))
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_left(self.stretches, (end,))
+        return at > 0 and self.stretches[at - 1][1] > start
+
+    def add(self, start: int, end: int) -> None:
+        insort(self.stretches, (start, end))
+
 
+def without_overlaps(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places of the spans that touch no earlier one in the same text."""
+    taken: dict[int, Taken] = {}
+    kept = []
+    for i, (text, start, end) in enumerate(zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True)):
+        own = taken.setdefault(text, Taken([]))
+        if not own.touches(start, end):
+            own.add(start, end)
+            kept.append(i)
+    return np.array(kept, dtype=int)
 
-def learned_trees(docs: DataFrame, sample: int) -> Trees | None:
-    """Trees fitted on the proposals of a bounded sample of documents; None if these are all alike."""
+
+def learned_trees(docs: DataFrame, sample: int) -> dict[str, Trees]:
+    """Trees and a threshold for each kind, fitted on proposals in a bounded sample of documents.
+
+    A kind with few examples has none.  Tasks rewrite the texts and describe the proposals; only numbers are collected.
+    """
     chosen = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    sampled = docs.join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").limit(sample)
-    texts = [row.text for row in sampled.select("text").collect()]
-    rows, labels, aside = [], [], []
-    for i, text in enumerate(texts):
-        strict = strict_spans(text)
-        for span in proposals(text):
-            rows.append(features(text, *span))
-            labels.append(overlaps(span, strict))
-            aside.append(i % 4 == 0)
-    x, y, kept = np.array(rows, dtype=float), np.array(labels, dtype=float), np.array(aside, dtype=bool)
-    if not len(x) or len(set(y[~kept])) < 2 or not kept.any():
-        return None
-    trees = boost(x[~kept], y[~kept])
-    odds = trees.odds(x[kept])
-    order = np.argsort(-odds)
-    right = np.cumsum(y[kept][order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= PRECISION)
-    trees.threshold = float(odds[order[good[-1]]]) if len(good) else np.inf
-    return trees
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                text, where = rewritten(text)
+                found = proposals(text)
+                if found:
+                    own = zlib.crc32(text.encode())
+                    yield pa.record_batch(
+                        {
+                            "kind": [s[0] for s in found], "right": [s in where for s in found], "text_number": pa.array([own] * len(found), pa.int64()),
+                            "place": pa.array([s[1] for s in found], pa.int64()), "end": pa.array([s[2] for s in found], pa.int64()), "x": pa.array([[float(v) for v in features(text, *s[1:])] for s in found], pa.list_(pa.float64())),
+                        }
+                    )
+
+    described = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("text").mapInArrow(describe, "kind string, right boolean, text_number long, place long, end long, x array<double>")
+    rows = described.orderBy(F.xxhash64("text_number", "place"), "x", "kind").limit(PROPOSALS).toArrow()
+    kinds, right, aside = np.array(rows["kind"].to_pylist()), np.array(rows["right"].to_pylist(), dtype=float), rows["text_number"].to_numpy() % 4 == 0
+    texts, starts, ends = (rows[name].to_numpy() for name in ("text_number", "place", "end"))
+    every = np.array(rows["x"].to_pylist(), dtype=float)
+    out = {}
+    for kind in KINDS:
+        own = kinds == kind
+        if right[own & ~aside].sum() < LEAST_EXAMPLES or not right[own & aside].any():
+            continue
+        trees = boost(every[own & ~aside], right[own & ~aside])
+        order = np.flatnonzero(own & aside)
+        odds = trees.odds(every[order])
+        order, odds = order[np.argsort(-odds, kind="stable")], np.sort(odds)[::-1]
+        best = without_overlaps(texts[order], starts[order], ends[order])
+        odds, good = odds[best], right[order[best]]
+        hits, accepted = np.cumsum(good), np.arange(1, len(good) + 1)
+        last = np.r_[odds[1:] != odds[:-1], True]  # equal odds are accepted together
+        # The best balance of what is found and what is right, by the harmonic mean of both shares.
+        balance = np.where(last, 2 * hits / (accepted + right[own & aside].sum()), 0)
+        cut = int(balance.argmax())
+        trees.threshold = float(odds[cut]) if hits[cut] >= PRECISION * accepted[cut] else np.inf
+        out[kind] = trees
+    return out
 
-def added_spans(text: str, strict: list[Span], trees: Trees | None) -> list[Span]:
-    """Proposals that the trees accept and that touch no strict span, with the kind they look most like."""
-    open_spans = [s for s in proposals(text) if not overlaps(s, strict)] if trees else []
-    if not open_spans:
-        return []
+
+def added_spans(text: str, strict: list[Span], trees: dict[str, Trees]) -> list[Span]:
+    """The best proposals that the trees accept; none touches a strict span or another one."""
+    taken = Taken(strict)
+    by_kind: dict[str, list[Span]] = {kind: [] for kind in trees}
+    for span in proposals(text) if trees else ():
+        if span[0] in trees and not taken.touches(*span[1:]):
+            by_kind[span[0]].append(span)
+    accepted = []
+    for kind, spans in by_kind.items():
+        if spans:
+            margins = trees[kind].odds(np.array([features(text, *s[1:]) for s in spans])) - trees[kind].threshold
+            accepted += [(-margin, *span) for margin, span in zip(margins.tolist(), spans, strict=True) if margin >= 0]
     out = []
-    for (start, end), odds in zip(open_spans, trees.odds(np.array([features(text, *s) for s in open_spans])), strict=True):
-        if odds >= trees.threshold:
-            own = text[start:end]
-            digits = sum(c.isdigit() for c in own)
-            kind = "email" if "at" in own or "@" in own else "ip" if own.count(".") == 3 else "card" if digits >= 13 else "phone"
+    for _, kind, start, end in sorted(accepted):
+        if not taken.touches(start, end):
+            taken.add(start, end)
             out.append((kind, start, end))
     return out
 

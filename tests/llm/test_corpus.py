@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import jobs
 from reelstats.llm.fingerprints import edited_fingerprints
 from reelstats.llm.mixing import mixed_documents, permuted, taken_texts, target_sizes
-from reelstats.llm.personal_data import personal_data, personal_data_digests, strict_spans
+from reelstats.llm.personal_data import passes_luhn, personal_data, personal_data_digests, proposals, strict_spans
 from reelstats.llm.pieces import PieceCodec, encode_documents, token_digests
 from reelstats.llm.quality import quality_scores
 from reelstats.llm.sharding import document_shards, hilbert_index
@@ -96,6 +97,34 @@ def test_fingerprints_do_not_depend_on_reused_exchanges(spark):
     assert sorted(str(r.doc_id) for r in whole) == sorted(str(i) for i, _ in rows)
 
 
+def test_looser_forms_of_personal_data_are_learned(spark):
+    # All addresses and numbers are made up for this test.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    prefix = lambda: "".join(rng.choices("0123456789", k=15))
+    card = lambda: next(d for d in (p + c for p in iter(prefix, None) for c in "0123456789") if passes_luhn(d))
+    phone = lambda: f"+49 ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"
+    dated = lambda: f"{word()} 2021-0{rng.randrange(1, 9)}-1{rng.randrange(9)} no {rng.randrange(10**8, 10**9)} {word()}"
+    rows = [f"{dated()} {word()}@{word()}.org {dated()} {card()} {word()} {phone()} {word()}" for _ in range(400)]
+    pairs = [(card(), card()) for _ in range(20)]
+    loose = [f"{word()} {word()} (at) {word()}.org {dated()}" for _ in range(20)]
+    plain = [dated() for _ in range(50)]
+    texts = rows + [f"{word()} {a} {b} {word()}" for a, b in pairs] + loose + plain
+    found = {r.doc_id: r for r in personal_data(documents(spark, texts)).collect()}
+    cut = lambda i: [texts[i][s.start : s.end] for s in found[i].added]
+    assert sum(number in cut(400 + i) for i, pair in enumerate(pairs) for number in pair) >= 28
+    assert sum("(at)" in "".join(cut(420 + i)) for i in range(20)) >= 18
+    assert sum(bool(cut(440 + i)) for i in range(50)) <= 2
+
+
+def test_time_for_personal_data_grows_with_the_text():
+    started = time.process_time()
+    for unit in ("x", "1", "a@", "(at)", "+1-", "1."):
+        strict_spans(unit * (1_000_000 // len(unit)))
+        proposals(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 60
+
+
 def test_hilbert_steps_go_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     index = hilbert_index(cells, 3)
