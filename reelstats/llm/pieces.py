@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Words and piece pairs that a Python worker remembers before it starts over.
 REMEMBERED = 300_000
+#: Longest part that is remembered.  Where a language has no spaces a part is a whole line, which hardly ever comes again.
+REMEMBERED_CHARS = 32
 
 
 class PieceCodec:
@@ -164,10 +166,11 @@ class PieceCodec:
                     ids = self.piece_ids(self.segment(part.replace(" ", SPACE)))
                     decoded = self.raw_text(ids)
                     own = (b",".join([decimal[i] for i in ids]), part if decoded == part else decoded, np.array(ids, dtype=np.int32).tobytes())
-                if len(known) >= REMEMBERED:
-                    self.older, self.words = known, {}
-                    known = self.words
-                known[part] = own
+                if len(part) <= REMEMBERED_CHARS:
+                    if len(known) >= REMEMBERED:
+                        self.older, self.words = known, {}
+                        known = self.words
+                    known[part] = own
             out.append(own)
         return out
 
