@@ -207,22 +207,23 @@ def director_after_first_oscar(credits: DataFrame) -> DataFrame:
     )
 
 
-def director_top_genre(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
+def labelled_credits(labelled: DataFrame) -> DataFrame:
+    """One row per director credit and distinct genre label of its film, from clean rows with their labels."""
+    credits = labelled.select(
+        F.explode("director").alias("director_id"), "wikidata_id", "genre_label", "audience_average", "critic_average"
+    )
+    return credits.filter(F.col("director_id").isNotNull())
+
+
+def director_top_genre(labelled: DataFrame) -> DataFrame:
     """Each director's most credited genre label; ties go to the smallest label.
 
-    ``film_labels`` holds (wikidata_id, genre_label) pairs.  Labels are
-    trimmed and lower-cased and each credit counts once per distinct label
-    of its film.  Counting is a two-key aggregation, and the winner per
-    director is a ``min_by`` over (negated count, label), an aggregate with
-    a map-side partial step, so no window has to hold a director's rows.
+    ``labelled`` holds each clean row once per distinct label of its film.
+    Counting is a two-key aggregation, and the winner per director is a
+    ``min_by`` over (negated count, label), an aggregate with a map-side
+    partial step, so no window has to hold a director's rows.
     """
-    labels = (
-        film_labels.select(
-            "wikidata_id", F.lower(F.regexp_replace(F.col("genre_label"), r"^\s+|\s+$", "")).alias("genre_label")
-        ).distinct()
-    )
-    credit_labels = credits.select("director_id", "wikidata_id").join(labels, "wikidata_id", "inner")
-    per_label = credit_labels.groupBy("director_id", "genre_label").agg(F.count(F.lit(1)).alias("n"))
+    per_label = labelled_credits(labelled).groupBy("director_id", "genre_label").agg(F.count(F.lit(1)).alias("n"))
     best = per_label.groupBy("director_id").agg(
         F.min_by(F.struct("genre_label", "n"), F.struct(-F.col("n"), F.col("genre_label"))).alias("best")
     )
@@ -233,20 +234,14 @@ def director_top_genre(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
     )
 
 
-def director_genre_profile(credits: DataFrame, film_labels: DataFrame) -> DataFrame:
+def director_genre_profile(labelled: DataFrame) -> DataFrame:
     """Per director and normalized genre label: credits, distinct films and mean scores.
 
     Each credit counts once per distinct label of its film, as in the top
     genre table; this is the full table that the top genre is read from,
     showing how far a director specialises.
     """
-    labels = film_labels.select(
-        "wikidata_id", F.lower(F.regexp_replace(F.col("genre_label"), r"^\s+|\s+$", "")).alias("genre_label")
-    ).distinct()
-    rows = credits.select("director_id", "wikidata_id", "audience_average", "critic_average").join(
-        labels, "wikidata_id", "inner"
-    )
-    return rows.groupBy("director_id", "genre_label").agg(
+    return labelled_credits(labelled).groupBy("director_id", "genre_label").agg(
         F.count(F.lit(1)).alias("n_credits"),
         F.countDistinct("wikidata_id").alias("n_films"),
         F.avg("audience_average").alias("mean_audience_average"),

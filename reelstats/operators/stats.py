@@ -490,14 +490,10 @@ def director_oscar_t_test(profile: DataFrame) -> DataFrame:
     )
 
 
-def genre_regression(facts: DataFrame, film_labels: DataFrame) -> DataFrame:
+def genre_regression(labelled: DataFrame) -> DataFrame:
     """Percentage on average score, for audiences and critics, within each normalized genre label.
 
     A clean row counts once per distinct label of its film, as in the
     genre summary; the regression rules are those of ``regression_summary``.
     """
-    from reelstats.operators.summaries import normalized_label
-
-    labels = film_labels.select("wikidata_id", normalized_label().alias("genre_label")).distinct()
-    rows = facts.select("wikidata_id", *AUDIENCE_PAIR[1:], *CRITIC_PAIR[1:]).join(labels, "wikidata_id", "inner")
-    return regression(rows, [AUDIENCE_PAIR, CRITIC_PAIR], keys=["genre_label"])
+    return regression(labelled, [AUDIENCE_PAIR, CRITIC_PAIR], keys=["genre_label"])

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from reelstats.operators.prepare import PLACEHOLDER
 
 
-def normalized_label(c: str = "genre_label") -> Column:
-    """Label with surrounding white space removed and lower-cased, for comparison."""
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-
-
 def _rating_summary_aggs(extra: list[Column] | None = None) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
@@ -24,16 +19,12 @@ def _rating_summary_aggs(extra: list[Column] | None = None) -> list[Column]:
     return aggs + (extra or [])
 
 
-def genre_rating_summary(facts: DataFrame, film_labels: DataFrame) -> DataFrame:
+def genre_rating_summary(labelled: DataFrame) -> DataFrame:
     """Ratings and Oscar success per normalized genre label.
 
-    ``film_labels`` holds (wikidata_id, genre_label) for each film's genre
-    elements.  A clean row counts once per distinct normalized label of its
-    film, so labels are made distinct per film before the join.
+    ``labelled`` holds each clean row once per distinct label of its film.
     """
-    labels = film_labels.select("wikidata_id", normalized_label().alias("genre_label")).distinct()
-    rows = facts.select("wikidata_id", "audience_average", "critic_average", "oscar_wins")
-    return rows.join(labels, "wikidata_id", "inner").groupBy("genre_label").agg(*_rating_summary_aggs())
+    return labelled.groupBy("genre_label").agg(*_rating_summary_aggs())
 
 
 def country_rating_summary(facts: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ def _credits(spark: SparkSession, folder: str) -> DataFrame:
     return directors.director_credits(_facts(spark, folder))
 
 
+def _labelled_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.with_genre_label(_facts(spark, folder), read_table(spark, folder, "genres"))
+
+
 # ---------------------------------------------------------------- clean films
 
 
@@ -285,16 +289,11 @@ def director_award_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_top_genre(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_inputs(spark, folder)
-    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
-    labels = genres.join_genre_labels(t.movies, t.genres)
-    return directors.director_top_genre(directors.director_credits(facts), labels)
+    return directors.director_top_genre(_labelled_facts(spark, folder))
 
 
 def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_inputs(spark, folder)
-    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
-    return summaries.genre_rating_summary(facts, genres.join_genre_labels(t.movies, t.genres))
+    return summaries.genre_rating_summary(_labelled_facts(spark, folder))
 
 
 def cast_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,16 +575,11 @@ def director_oscar_t_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_regression(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_inputs(spark, folder)
-    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
-    return stats.genre_regression(facts, genres.join_genre_labels(t.movies, t.genres))
+    return stats.genre_regression(_labelled_facts(spark, folder))
 
 
 def director_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_inputs(spark, folder)
-    facts = prepare.movie_facts(t.movies, t.ratings, t.awards)
-    labels = genres.join_genre_labels(t.movies, t.genres)
-    return directors.director_genre_profile(directors.director_credits(facts), labels)
+    return directors.director_genre_profile(_labelled_facts(spark, folder))
 
 
 def film_master(spark: SparkSession, folder: str) -> DataFrame:
