@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelstats import schemas
 from reelstats.functions import awards as award_fn
@@ -52,35 +53,71 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ---------------------------------------------------------------- merged tables
 
-# A merged table keeps its last two versions, so one is whole while the other is being replaced.
+# Each hash bucket of a merged table keeps its last two versions, so one is whole while the other is being replaced.
 VERSIONS = ("a", "b")
+#: Buckets of a merged table.  A table keeps the number it began with.
+BUCKETS = 32
 
 
-def read_version(spark: SparkSession, table: str, schema, before: int | None = None) -> tuple[DataFrame, str | None]:
-    """The newest whole version of a merged table (older than batch ``before``) and its folder; empty if there is none."""
-    found = {}
-    for version in VERSIONS:
-        path = os.path.join(table, version)
-        if path_exists(spark, os.path.join(path, "_SUCCESS")):
-            row = spark.read.parquet(path).select(BATCH_COLUMN).first()
-            if row and (before is None or row[0] < before):
-                found[row[0]] = path
-    if not found:
-        return spark.createDataFrame([], schema), None
-    path = found[max(found)]
-    return spark.read.schema(schema).parquet(path), path
+def bucket_of(key: str) -> Column:
+    """The bucket of a row by its key."""
+    return F.pmod(F.hash(key), F.lit(BUCKETS)).cast("int")
 
 
-def merge_batch(table: str, schema, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the older version of ``table`` by ``merge(current rows, batch)``.
+def read_version(
+    spark: SparkSession, table: str, schema, before: int | None = None, buckets: list[int] | None = None
+) -> tuple[DataFrame, dict[int, str]]:
+    """Rows of a merged table from the newest version of each bucket (older than batch ``before``), and these versions.
 
-    A batch that is repeated after a stop starts from the version before it
-    again, so nothing is lost or applied twice.  Every batch rewrites the
-    table, so large tables want few, large batches.
+    With ``buckets``, only these are read.  A table that no batch has written yet is empty.
     """
-    current, path = read_version(batch.sparkSession, table, schema, before=batch_id)
-    target = next(p for p in (os.path.join(table, v) for v in VERSIONS) if p != path)
-    merge(current, batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, table):
+        return empty, {}
+    stored = StructType([*empty.schema.fields, *StructType.fromDDL(f"{BATCH_COLUMN} long, is_row boolean, bucket int, version string")])
+    rows = spark.read.schema(stored).parquet(table)
+    if buckets is not None:
+        rows = rows.filter(F.col("bucket").isin(buckets))
+    older = rows if before is None else rows.filter(F.col(BATCH_COLUMN) < before)
+    newest = older.groupBy("bucket").agg(F.max_by("version", BATCH_COLUMN).alias("version")).collect()
+    versions = {row.bucket: row.version for row in newest}
+    chosen = [(F.col("version") == v) & F.col("bucket").isin([k for k in versions if versions[k] == v]) for v in VERSIONS]
+    return rows.filter((chosen[0] | chosen[1]) & F.col("is_row")).select(*empty.columns), versions
+
+
+def merge_batch(
+    table: str,
+    schema,
+    batch: DataFrame,
+    batch_id: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str | None = None,
+    buckets: list[int] | None = None,
+) -> list[int]:
+    """Merge a batch into the buckets of ``table`` that its keys fall into, and return their numbers.
+
+    These buckets become ``merge(their current rows, batch)``; all others keep their files.  ``buckets`` names them
+    where the batch itself doesn't tell, for instance when rows may disappear.  Without a ``key`` the table is one
+    bucket.  A batch that is repeated after a stop starts from the versions before it again, so nothing is lost or
+    applied twice.
+    """
+    spark = batch.sparkSession
+    own = bucket_of(key) if key else F.lit(0)
+    if buckets is None:
+        buckets = sorted(row[0] for row in batch.select(own).distinct().collect()) if key else [0]
+    if not buckets:
+        return []
+    current, versions = read_version(spark, table, schema, before=batch_id, buckets=buckets)
+    target = {k: next(v for v in VERSIONS if v != versions.get(k)) for k in buckets}
+    merged = merge(current, batch).select("*", F.lit(True).alias("is_row"), own.alias("bucket"))
+    # One row without content for each bucket keeps its version known when no others are left.
+    marks = spark.createDataFrame([(False, k) for k in buckets], "is_row boolean, bucket int")
+    version = F.when(F.col("bucket").isin([k for k in buckets if target[k] == "a"]), "a").otherwise("b")
+    both = merged.filter(F.col("bucket").isin(buckets)).unionByName(marks, allowMissingColumns=True)
+    both = both.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("bigint"), "version": version})
+    writer = both.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket", "version").parquet(table)
+    return buckets
 
 
 def start_latest_upsert(
@@ -100,12 +137,12 @@ def start_latest_upsert(
     """
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_per_key(current.unionByName(batch.filter(F.col(key).isNotNull())), key)
+        return latest_per_key(current.unionByName(batch), key)
 
     writer = (
         file_stream(spark, source, schema, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_batch(target, schema, batch, batch_id, merge))
+        .foreachBatch(lambda batch, batch_id: merge_batch(target, schema, batch.filter(F.col(key).isNotNull()), batch_id, merge, key))
     )
     return _run(writer, available_now)
 
@@ -253,22 +290,27 @@ def director_profile_stream(
     means = [(F.col(f"total_{source}") / F.col("n_credits")).alias(name) for name, source in PROFILE_MEASURES]
     schema = ", ".join(["director_id string", "n_credits bigint", *[f"{c} double" for c in (*totals, *dict(PROFILE_MEASURES))]])
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(current: DataFrame, credits: DataFrame) -> DataFrame:
+        summed = current.select(*credits.columns).unionByName(credits).groupBy("director_id").agg(
+            *[F.sum(c).alias(c) for c in ("n_credits", *totals)]
+        )
+        return summed.select("*", *means)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         credits = batch.select(
             F.explode("director").alias("director_id"),
             F.lit(1).cast("bigint").alias("n_credits"),
             *[F.col(source).cast("double").alias(total) for total, source in totals.items()],
         ).filter(F.col("director_id").isNotNull())
-        summed = current.select(*credits.columns).unionByName(credits).groupBy("director_id").agg(
-            *[F.sum(c).alias(c) for c in ("n_credits", *totals)]
-        )
-        return summed.select("*", *means)
+        credits.persist()  # read twice: for the buckets it touches and for the merge
+        merge_batch(target, schema, credits, batch_id, merge, "director_id")
+        credits.unpersist()
 
     target = os.path.join(work, "table")
     writer = (
         clean_film_stream(spark, movies, ratings_source, awards_source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .foreachBatch(lambda batch, batch_id: merge_batch(target, schema, batch, batch_id, merge))
+        .foreachBatch(write)
     )
     _run(writer)
     return read_version(spark, target, schema)[0].select("director_id", *dict(PROFILE_MEASURES))
@@ -299,20 +341,26 @@ def daily_fetch_counts(
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     page = F.col("rotten_tomatoes_id")
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+    keys = ["fetch_day", "rotten_tomatoes_id"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current, _ = read_version(spark, pages, PAGE_COUNTS, before=batch_id)
         newest = current.agg(F.max("fetch_day")).first()[0]
         is_open = F.col("fetch_day") >= F.date_sub(F.lit(newest), lateness_days) if newest else F.lit(True)
         arrived = batch.select(
             day.alias("fetch_day"), page, F.lit(1).cast("bigint").alias("n_rows"), page.isNotNull().cast("bigint").alias("n_pages")
         ).filter(is_open)
-        keys = ["fetch_day", "rotten_tomatoes_id"]
-        counted = current.unionByName(arrived).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.max("n_pages").alias("n_pages"))
-        closed = counted.withColumn("rotten_tomatoes_id", F.when(is_open, page))
-        return closed.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pages").alias("n_pages"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(pages, PAGE_COUNTS, batch, batch_id, merge)
-        counts, _ = read_version(batch.sparkSession, pages, PAGE_COUNTS)
+        def merge(current: DataFrame, arrived: DataFrame) -> DataFrame:
+            counted = current.unionByName(arrived).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.max("n_pages").alias("n_pages"))
+            closed = counted.withColumn("rotten_tomatoes_id", F.when(is_open, page))
+            return closed.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pages").alias("n_pages"))
+
+        to_close = current.filter(~is_open & page.isNotNull()).select("fetch_day")
+        touched = arrived.select("fetch_day").union(to_close).select(bucket_of("fetch_day")).distinct().collect()
+        merge_batch(pages, PAGE_COUNTS, arrived, batch_id, merge, "fetch_day", sorted(row[0] for row in touched))
+        counts, _ = read_version(spark, pages, PAGE_COUNTS)
         per_day = counts.groupBy("fetch_day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pages").alias("n_pages"))
         merge_batch(days, DAY_COUNTS, per_day, batch_id, lambda _, counted: counted)
 
@@ -348,18 +396,18 @@ def score_change_alerts(
     A table of distinct readings takes in each batch, and the alerts follow from it.  So a row that arrives late
     takes its place by fetch time, and may add, change or withdraw alerts, however late it is.
     """
-    table, alerts = os.path.join(work, "readings"), os.path.join(work, "table")
+    table, alerts, key = os.path.join(work, "readings"), os.path.join(work, "table"), "rotten_tomatoes_id"
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         values = [v for m in ALERT_METRICS for v in (F.lit(m), F.col(m))]
-        arrived = batch.select("rotten_tomatoes_id", "fetched_at", F.stack(F.lit(len(ALERT_METRICS)), *values).alias("metric", "value"))
+        arrived = batch.select(key, "fetched_at", F.stack(F.lit(len(ALERT_METRICS)), *values).alias("metric", "value"))
         valid = arrived.filter((F.col("value") >= 0) & (F.col("value") < 10_000)).select(*current.columns)
-        return current.unionByName(valid).groupBy("rotten_tomatoes_id", "metric", "fetched_at").agg(F.max("value").alias("value"))
+        return current.unionByName(valid).groupBy(key, "metric", "fetched_at").agg(F.max("value").alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, READINGS, batch, batch_id, merge)
-        readings, _ = read_version(batch.sparkSession, table, READINGS)
-        merge_batch(alerts, ALERTS, score_jumps(readings, points), batch_id, lambda _, found: found)
+        touched = merge_batch(table, READINGS, batch, batch_id, merge, key)
+        readings, _ = read_version(batch.sparkSession, table, READINGS, buckets=touched)
+        merge_batch(alerts, ALERTS, score_jumps(readings, points), batch_id, lambda _, found: found, key, touched)
 
     writer = (
         file_stream(spark, source, schemas.RATINGS, max_files_per_trigger)

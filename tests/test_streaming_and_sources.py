@@ -166,3 +166,27 @@ def test_streams_over_an_empty_folder(spark, scratch):
     assert stream_jobs.award_counts_stream(spark, src, os.path.join(scratch, "b")).count() == 0
     assert stream_jobs.daily_fetch_counts(spark, src, os.path.join(scratch, "c")).count() == 0
     assert stream_jobs.director_profile_stream(spark, movies, src, src, os.path.join(scratch, "d")).count() == 0
+
+
+def test_a_small_batch_leaves_most_files_unchanged(spark, scratch):
+    from pathlib import Path
+
+    def upsert(current, batch):
+        return current.unionByName(batch).groupBy("k").max("v").toDF("k", "v")
+
+    def files_now():
+        return {path: path.stat().st_mtime_ns for path in Path(scratch).rglob("*.parquet")}
+
+    schema, rows = "k long, v long", {k: 0 for k in range(2000)}
+    stream_jobs.merge_batch(scratch, schema, spark.createDataFrame(list(rows.items()), schema), 0, upsert, "k")
+    before = files_now()
+    for batch_id, changed in ((1, {5: 1, 3000: 1}), (2, {5: 2}), (2, {5: 2}), (3, {})):
+        stream_jobs.merge_batch(scratch, schema, spark.createDataFrame(list(changed.items()), schema), batch_id, upsert, "k")
+        rows |= changed
+        assert dict(stream_jobs.read_version(spark, scratch, schema)[0].collect()) == rows
+    after = files_now()
+    assert sum(after.get(path) == time for path, time in before.items()) >= len(before) - 2
+    emptied = stream_jobs.merge_batch(scratch, schema, spark.createDataFrame([(5, 3)], schema), 4, lambda _, batch: batch.limit(0), "k")
+    left = {row.k for row in stream_jobs.read_version(spark, scratch, schema)[0].collect()}
+    gone = spark.createDataFrame(list(rows.items()), schema).filter(stream_jobs.bucket_of("k").isin(emptied)).collect()
+    assert left == set(rows) - {row.k for row in gone} and 5 not in left
