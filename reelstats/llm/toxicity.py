@@ -117,8 +117,11 @@ def log_odds(net: Network, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.tanh(pooled) @ net.weights + net.offset[0], language
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network | None:
-    """Fit a network and its thresholds; None if only one label occurs."""
+def train(texts: pa.Array, labels: np.ndarray, stands_for: np.ndarray, seed: int = 7) -> Network | None:
+    """Fit a network and its thresholds; None if only one label occurs.
+
+    ``stands_for`` says how many labelled documents each text represents, so that thresholds suit the real shares.
+    """
     if len(set(labels.tolist())) < 2:
         return None
     net = new_network(seed)
@@ -148,11 +151,11 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network | None:
     net.training = False
     odds = np.concatenate([np.tanh(responses(net, held[i][0], np.array([0, len(held[i][0])]))[0]) @ net.weights + net.offset[0] for i in check])
     spoken = np.array([held[i][1] for i in check])
-    net.thresholds[:] = best_threshold(odds, labels[check])
+    net.thresholds[:] = best_threshold(odds, labels[check], stands_for[check])
     for k in range(len(FUNCTION_WORDS)):
         own = spoken == k
         if labels[check][own].sum() >= 20 and (1 - labels[check][own]).sum() >= 20:
-            net.thresholds[k] = best_threshold(odds[own], labels[check][own])
+            net.thresholds[k] = best_threshold(odds[own], labels[check][own], stands_for[check][own])
     return net
 
 
@@ -202,22 +205,28 @@ def gradients(net: Network, texts: list[np.ndarray], labels: np.ndarray, balance
     return [table, *filters, *biases, active.T @ miss, miss.sum(keepdims=True)]
 
 
-def best_threshold(odds: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the highest F1 score, midway between the two values around it."""
+def best_threshold(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """The cut with the highest weighted F1 score, midway between the two values around it."""
     order = np.argsort(-odds, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
+    hits = np.cumsum((labels * weights)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + max(1, (labels * weights).sum()))
     at = int(f1.argmax())
     below = odds[order[at + 1]] if at + 1 < len(order) else odds[order[at]] - 1
     return float((odds[order[at]] + below) / 2)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``most`` documents of each label, chosen by a hash of the id."""
+def training_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts and labels of at most ``most`` documents of each label, chosen by a hash of the id.
+
+    The last array says how many labelled documents each one stands for.
+    """
     known = training_labels(labels, "toxic")
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").toArrow()
-    return rows["text"].combine_chunks(), rows["label"].to_numpy()
+    label = rows["label"].to_numpy()
+    known_rows = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    stands_for = np.array([known_rows[k] / max(1, (label == k).sum()) if k in known_rows else 1.0 for k in (0, 1)])
+    return rows["text"].combine_chunks(), label, stands_for[label]
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, name: str = "toxicity", sample: int = SAMPLE) -> DataFrame:
