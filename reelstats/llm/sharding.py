@@ -47,18 +47,16 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def ordinal(df: DataFrame, name: str) -> Column:
-    """A number that orders the column as its values do: for a text, the bytes after what all share."""
+def with_ordinal(df: DataFrame, name: str, ordinal: str) -> DataFrame:
+    """Add a number that orders the column as its values do: for a text, how many rows have a smaller one; null is least.
+
+    Texts are compared in full.  Each distinct one is counted, and joined back to its rows.
+    """
     if dict(df.dtypes)[name] != "string":
-        return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
-    low, high = df.agg(F.min(name), F.max(name)).first()
-    shared = 0
-    for a, b in zip((low or "").encode(), (high or "").encode(), strict=False):
-        if a != b:
-            break
-        shared += 1
-    digits = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), shared + 1, 6)), 12, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
+        return df.withColumn(ordinal, F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))))
+    counts = df.groupBy(F.col(name).alias("of_value")).agg(F.count("*").alias("rows_of_value"))
+    ranks = running_total(counts, "rows_of_value", "of_value").select("of_value", F.col("before").cast("double").alias(ordinal))
+    return df.join(ranks, F.col(name).eqNullSafe(F.col("of_value"))).drop("of_value")
 
 
 def cell(name: str, cuts: list[float]) -> Column:
@@ -73,7 +71,9 @@ def hilbert_shards(rows: DataFrame, columns: list[str], shards: int, *ties: str)
     Shard sizes differ by one row at most.  ``ties`` order rows of one curve position and should end
     with a key.  Null values come before all others.  With fewer rows than shards some shards are empty.
     """
-    numbered = rows.select("*", *[ordinal(rows, c).alias(f"_{i}") for i, c in enumerate(columns)])
+    numbered = rows
+    for i, c in enumerate(columns):
+        numbered = with_ordinal(numbered, c, f"_{i}")
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
     cuts = numbered.agg(*[F.percentile_approx(f"_{i}", steps, 10_000) for i in range(len(columns))]).first()
     cells = [cell(f"_{i}", c or [0.0]) for i, c in enumerate(cuts)]

@@ -17,8 +17,8 @@ from reelstats.llm.mixing import mixed_documents, permuted, taken_texts, target_
 from reelstats.llm.personal_data import passes_luhn, personal_data, personal_data_digests, proposals, strict_spans
 from reelstats.llm.pieces import PieceCodec, encode_documents, token_digests
 from reelstats.llm.quality import quality_scores
-from reelstats.llm.sharding import document_shards, hilbert_index
-from reelstats.llm.toxicity import toxicity_scores
+from reelstats.llm.sharding import document_shards, hilbert_index, hilbert_shards
+from reelstats.llm.toxicity import best_threshold, toxicity_scores
 from reelstats.llm.vector_search import top_inner_products
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "▁ mark", "  two  spaces ", "é漢字🙂\x00", "x" * 3000, "the " * 2000, "<s> 0x41 <0x41>"]
@@ -132,6 +132,21 @@ def test_hilbert_steps_go_to_neighbours():
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_sources_that_differ_late_in_their_names_keep_apart(spark):
+    names = [None, "archive", *[f"https://example.org/a/long/common/path/{k}" for k in "abcdef"]]
+    rows = spark.createDataFrame([(i, names[i % 8]) for i in range(800)], "doc_id long, source string")
+    shards = {}
+    for r in hilbert_shards(rows, ["source"], 8, "doc_id").collect():
+        shards.setdefault(r.source, set()).add(r.shard)
+    assert shards == {name: {i} for i, name in enumerate(names)}
+
+
+def test_thresholds_count_what_a_sampled_text_stands_for():
+    odds, labels = np.array([5.0, 4.0, 3.0, 2.0, 1.0]), np.array([1, 1, 0, 1, 0])
+    assert best_threshold(odds, labels, np.ones(5)) == 1.5
+    assert best_threshold(odds, labels, np.where(labels == 1, 1.0, 10.0)) == 3.5
+
+
 @pytest.mark.parametrize("shards", [7, 40, 500])
 def test_shards_are_even_and_without_gaps(spark, prose, shards):
     rows = document_shards(documents(spark, prose), shards).collect()
