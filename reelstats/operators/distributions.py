@@ -99,8 +99,8 @@ def approx_box_summary(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Seq
     """Box statistics from quartiles that are member values, without sorting rows or interpolating.
 
     The clean films are read once, into value counts.  A quartile is the
-    smallest value that the quarter, half or three quarters of the rows do
-    not exceed, found from running counts of each cohort's distinct values.
+    value of the row nearest to the exact quantile's place in sorted order,
+    found from running counts of each cohort's distinct values.
     Whiskers, notches and outliers follow the exact rules applied to it.
     """
     counts = materialize(value_counts(facts, cohorts, metrics))
@@ -109,7 +109,7 @@ def approx_box_summary(facts: DataFrame, cohorts: Sequence[Cohort], metrics: Seq
     names = ("q1", "median", "q3")
     quartiles = running.groupBy("cohort", "metric").agg(
         F.max("total").alias("n"),
-        *[F.min(F.when(F.col("upto") >= p * F.col("total"), F.col("value"))).alias(name) for name, p in zip(names, QUARTILES)],
+        *[F.min(F.when(F.col("upto") > F.round(p * (F.col("total") - 1)), F.col("value"))).alias(name) for name, p in zip(names, QUARTILES)],
     )
     return _box_from_quartiles(counts, materialize(quartiles), cohorts, metrics)
 
