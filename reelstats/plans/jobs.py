@@ -443,7 +443,9 @@ def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
     """A fixed location in the shared folder for one job over one input folder.
 
     Fixed, so that a rerun finds the previous checkpoint and output and
-    resumes or replaces them instead of starting a second copy.
+    resumes or replaces them instead of starting a second copy.  The number
+    in the path is that of the tables' layout: outputs in an older layout
+    stay untouched, and their jobs begin anew.
     """
     import hashlib
     import os
@@ -451,7 +453,7 @@ def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
     from reelstats.session import shared_folder
 
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(shared_folder(spark), "reelstats", job, tag)
+    return os.path.join(shared_folder(spark), "reelstats", "layout-2", job, tag)
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
