@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 import os
 import re
@@ -135,6 +136,25 @@ def test_title_links_equal_comparison_with_every_film(spark, data_root):
     assert got == plain_links([r.rotten_tomatoes_id for r in pages.collect()], films)
 
 
+def test_long_names_link_to_short_and_long_titles(spark):
+    # Names made up for this test, on both sides of the length from which names meet by rare words.
+    letters = "a b c d e f g h i j k l m n".split()
+    films = [(f"{first}-{last}", " ".join(letters[first:last])) for first in (0, 2, 5) for last in range(7, 15)]
+    ids = ["m/" + "_".join(letters[:n]) for n in range(1, 15)] + ["m/" + "_".join(letters[n:]) for n in range(1, 8)]
+    pages = spark.createDataFrame([(i, None) for i in ids], "rotten_tomatoes_id string, imdb_id string")
+    got = titles.link_pages_by_title(pages, spark.createDataFrame(films, "wikidata_id string, label string")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == plain_links(ids, films)
+
+
+def test_links_read_as_many_counts_however_many_titles_share_words(spark):
+    def counts_read(vocabulary):
+        films = [(list(words), 1, "-".join(words)) for words in itertools.combinations(sorted(vocabulary), 4)]
+        titled = spark.createDataFrame(films, "words array<string>, films long, wikidata_id string")
+        return titles.alike_by_parts(spark.createDataFrame([(["a", "b", "c", "d"],)], "words array<string>"), titled).count()
+
+    # Of 4 words, 5 parts have 3 or 4, which makes sets of 4 half alike.
+    assert counts_read("abcdefgh") == counts_read("abcdefghijkl") == 5
+
 def walked(rows, steps=3000):
     """Closeness by following the walk's chances step by step."""
     people, won = {}, set()
