@@ -25,6 +25,8 @@ from reelstats.operators.features import FEATURES, LABEL, standardization
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Largest violation of the optimality conditions that a solution may keep, and steps after which a solver gives up.
 TOLERANCE, MOST_STEPS = 1e-3, 500_000
+#: Kernel value up to which two vectors count as unrelated.
+UNRELATED = 1e-13
 #: Vectors up to which all kernel values of a pair are held in memory.
 WHOLE_KERNEL = 3_000
 
@@ -48,41 +50,82 @@ class Solution:
     converged: bool
 
 
+class KernelRows:
+    """Rows of a kernel matrix as places and values, without values next to 0 where these are most.
+
+    A narrow Gaussian relates a vector to few others, and steps that touch only those cost little.
+    """
+
+    def __init__(self, x: np.ndarray, kernel: Kernel) -> None:
+        self.x, self.kernel = x, kernel
+        self.own = np.concatenate([np.diag(kernel(x[at : at + 100], x[at : at + 100])) for at in range(0, len(x), 100)])
+        self.near = self._related()
+        self.whole = kernel(x, x) if self.near is None and len(x) <= WHOLE_KERNEL else None
+
+    def _related(self) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        found, total = [], 0
+        for at in range(0, len(self.x), 100):
+            values = self.kernel(self.x[at : at + 100], self.x)
+            rows = [np.flatnonzero(related) for related in np.abs(values) > UNRELATED]
+            total += sum(map(len, rows))
+            if total > 0.2 * len(self.x) * (at + len(values)):
+                return None
+            found += [(places, own[places]) for places, own in zip(rows, values, strict=True)]
+        return found
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray | slice, np.ndarray]:
+        if self.near is not None:
+            return self.near[i]
+        return slice(None), self.whole[i] if self.whole is not None else self.kernel(self.x[i : i + 1], self.x)[0]
+
+
 def solve_dual(x: np.ndarray, y: np.ndarray, upper: np.ndarray, kernel: Kernel) -> Solution:
     """The soft-margin classifier of vectors ``x`` with labels ``y`` (1 or -1) and bounds ``upper`` on their coefficients.
 
     Every step takes the coefficient that violates the optimality conditions most, with the partner that
     lowers the objective most, and moves both as far as their bounds allow.
     """
-    whole = kernel(x, x) if len(x) <= WHOLE_KERNEL else None
-    row = lambda i: whole[i] if whole is not None else kernel(x[i : i + 1], x)[0]
-    own = np.diag(whole).copy() if whole is not None else np.array([kernel(p[None], p[None])[0, 0] for p in x])
-    alpha, slope = np.zeros(len(x)), -np.ones(len(x))  # slope of the objective by each coefficient
-    best, worst = np.inf, -np.inf
+    rows = KernelRows(x, kernel)
+    own, found = rows.own, np.zeros(len(x))  # found: coefficients times labels
+    low, high = np.where(y > 0, 0.0, -upper), np.where(y > 0, upper, 0.0)
+    pull = y.astype(float)  # fall of the objective as a coefficient rises
+    full, empty = np.where(high > 0, 0.0, -np.inf), np.where(low < 0, 0.0, np.inf)  # infinite where a bound is reached
+    rising, falling = pull + full, pull + empty
     for _ in range(MOST_STEPS):
-        rises = np.where(y > 0, alpha < upper, alpha > 0)
-        falls = np.where(y > 0, alpha > 0, alpha < upper)
-        pull = -y * slope
-        i = int(np.where(rises, pull, -np.inf).argmax())
-        best, worst = pull[i], np.where(falls, pull, np.inf).min()
+        i, j = int(rising.argmax()), int(falling.argmin())
+        best, worst = rising[i], falling[j]
         if best - worst <= TOLERANCE:
             break
-        near = row(i)
-        gain = np.where(falls & (pull < best), (best - pull) ** 2 / np.maximum(own[i] + own - 2 * near, 1e-12), -np.inf)
-        j = int(gain.argmax())
-        move = (best - pull[j]) / max(own[i] + own[j] - 2 * near[j], 1e-12)
-        move = min(move, upper[i] - alpha[i] if y[i] > 0 else alpha[i], alpha[j] if y[j] > 0 else upper[j] - alpha[j])
-        for k, step in ((i, y[i] * move), (j, -y[j] * move)):
-            alpha[k] = min(max(alpha[k] + step, 0.0), upper[k])
-            if upper[k] - alpha[k] < 1e-12 * upper[k]:
-                alpha[k] = upper[k]
-        slope += y * move * (near - row(j))
-    return Solution(alpha * y, float(best + worst) / 2, bool(best - worst <= TOLERANCE))
+        places, near = rows[i]
+        curve = np.maximum(own[places] + own[i] - 2 * near, 1e-12)
+        gain = np.maximum(best - falling[places], 0) ** 2 / curve
+        k = int(gain.argmax())
+        bend = curve[k]
+        if isinstance(places, slice):
+            j = k
+        elif j in places or gain[k] >= (best - worst) ** 2 / (own[i] + own[j]):
+            j = int(places[k])
+        else:
+            bend = own[i] + own[j]
+        move = min((best - falling[j]) / bend, high[i] - found[i], found[j] - low[j])
+        others, far = rows[j]
+        for c, step in ((i, move), (j, -move)):
+            found[c] += step
+            least = 1e-12 * upper[c]
+            found[c] = high[c] if high[c] - found[c] < least else low[c] if found[c] - low[c] < least else found[c]
+            full[c], empty[c] = (-np.inf if found[c] == high[c] else 0.0), (np.inf if found[c] == low[c] else 0.0)
+        pull[places] -= move * near
+        pull[others] += move * far
+        for touched in (places, others) if rows.near is not None else (places,):
+            now = pull[touched]
+            rising[touched], falling[touched] = now + full[touched], now + empty[touched]
+    best, worst = rising.max(), falling.min()
+    return Solution(found, float(best + worst) / 2, bool(best - worst <= TOLERANCE))
 
 
 @dataclass
 class PairModel:
-    """A classifier of two labels: a positive decision votes for ``larger``."""
+    """A classifier of two labels: a positive sum of kernel values times coefficients, plus the intercept, votes for ``larger``."""
 
     smaller: int
     larger: int
@@ -91,10 +134,6 @@ class PairModel:
     intercept: float
     converged: bool
 
-    def votes(self, x: np.ndarray, kernel: Kernel) -> np.ndarray:
-        decision = kernel(x, self.vectors) @ self.coefficients + self.intercept
-        return np.where(decision > 0, self.larger, self.smaller)
-
 
 def weighted_vectors(train: DataFrame, features: Sequence[str], most_vectors: int, label: str = LABEL) -> DataFrame:
     """(label, x, weight): distinct vectors of each class with the rows they stand for."""
@@ -131,7 +170,9 @@ def fit_pairs(train: DataFrame, kernel: Kernel, c: float, features: Sequence[str
             )
 
         schema = "smaller long, larger long, vectors array<double>, coefficients array<double>, intercept double, converged boolean"
-        rows = points.withColumn("pair", F.explode(members[F.col("label")])).groupBy("pair").applyInArrow(solve, schema).collect()
+        # Dealt by range, as pairs are few and small enough for Spark to solve all of them in one task otherwise.
+        dealt = points.withColumn("pair", F.explode(members[F.col("label")])).repartitionByRange(len(pairs), "pair")
+        rows = dealt.groupBy("pair").applyInArrow(solve, schema).collect()
     finally:
         points.unpersist()
     unfinished = [(r.smaller, r.larger) for r in rows if not r.converged]
@@ -141,13 +182,26 @@ def fit_pairs(train: DataFrame, kernel: Kernel, c: float, features: Sequence[str
     return [PairModel(r.smaller, r.larger, shaped(r), np.array(r.coefficients), r.intercept, r.converged) for r in rows]
 
 
-def voted(x: np.ndarray, models: Sequence[PairModel], kernel: Kernel) -> np.ndarray:
-    """The label with most votes for each row of ``x``; ties go to the smallest label."""
-    labels = np.array(sorted({m.smaller for m in models} | {m.larger for m in models}))
-    votes = np.zeros((len(x), len(labels)), dtype=int)
-    for model in models:
-        votes[np.arange(len(x)), np.searchsorted(labels, model.votes(x, kernel))] += 1
-    return labels[votes.argmax(axis=1)]
+class Voters:
+    """All pairs' classifiers over one list of distinct vectors, so that each kernel value is computed once for all pairs."""
+
+    def __init__(self, models: Sequence[PairModel]) -> None:
+        self.labels = np.array(sorted({m.smaller for m in models} | {m.larger for m in models}))
+        self.sides = [np.searchsorted(self.labels, [m.smaller, m.larger]) for m in models]
+        self.vectors, at = np.unique(np.vstack([m.vectors for m in models]), axis=0, return_inverse=True)
+        self.coefficients, self.intercepts, first = np.zeros((len(self.vectors), len(models))), np.array([m.intercept for m in models]), 0
+        for k, model in enumerate(models):
+            # A vector that both labels share occurs twice.
+            np.add.at(self.coefficients[:, k], at.ravel()[first : first + len(model.vectors)], model.coefficients)
+            first += len(model.vectors)
+
+    def voted(self, x: np.ndarray, kernel: Kernel) -> np.ndarray:
+        """The label with most votes for each row of ``x``; ties go to the smallest label."""
+        decisions = kernel(x, self.vectors) @ self.coefficients + self.intercepts
+        votes = np.zeros((len(x), len(self.labels)), dtype=int)
+        for (smaller, larger), decision in zip(self.sides, decisions.T, strict=True):
+            votes[np.arange(len(x)), np.where(decision > 0, larger, smaller)] += 1
+        return self.labels[votes.argmax(axis=1)]
 
 
 def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int = 4096) -> DataFrame:
@@ -157,16 +211,19 @@ def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, f
     if not models:
         only = train.select(LABEL).first()
         return positions.withColumn("prediction", F.lit(only[0] if only else None).cast("bigint"))
+    voters = Voters(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.column_stack([batch[f].to_numpy(zero_copy_only=False).astype(float) for f in features])
-            for at in range(0, len(x), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.record_batch(dict(zip(features, part.columns, strict=True)) | {"prediction": voted(x[at : at + 1000], models, kernel)})
+            for at in range(0, len(x), 100):
+                part = batch.slice(at, 100)
+                yield pa.record_batch(dict(zip(features, part.columns, strict=True)) | {"prediction": voters.voted(x[at : at + 100], kernel)})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in positions.schema.fields)
-    return positions.mapInArrow(predict, f"{schema}, prediction bigint")
+    # Positions are few bytes but much work, so their number of tasks is given.
+    dealt = positions.repartition(positions.sparkSession.sparkContext.defaultParallelism, *features)
+    return dealt.mapInArrow(predict, f"{schema}, prediction bigint")
 
 
 def kernel_svm_positions(train: DataFrame, test: DataFrame, c: float = 10.0, gamma: float = 0.5, features: Sequence[str] = FEATURES) -> DataFrame:

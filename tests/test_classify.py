@@ -164,6 +164,31 @@ def test_dual_solution_is_the_optimum(kernel, monkeypatch):
     assert np.allclose(decide(whole), decide(by_row), atol=0.05)
 
 
+def test_far_vectors_cost_a_narrow_kernel_nothing(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.unique(rng.integers(0, 60, (700, 2)), axis=0).astype(float)
+    x = np.vstack([x, x[:50]])  # vectors that both labels share
+    y = np.concatenate([np.where(x[:-50].sum(axis=1) + rng.normal(0, 9, len(x) - 50) > 60, 1.0, -1.0), np.ones(50)])
+    upper, kernel = 10.0 * rng.integers(1, 20, len(x)), svm.gaussian(0.5)
+    stored = svm.KernelRows(x, kernel).near
+    assert stored is not None and sum(len(places) for places, _ in stored) < 0.1 * len(x) ** 2
+    assert 0 <= optimum_gap(x, y, upper, kernel) < 2e-2
+    near = svm.solve_dual(x, y, upper, kernel)
+    monkeypatch.setattr(svm, "UNRELATED", -1.0)
+    assert svm.KernelRows(x, kernel).near is None
+    every = svm.solve_dual(x, y, upper, kernel)
+    decide = lambda s: kernel(x, x) @ s.coefficients + s.intercept
+    assert np.allclose(decide(near), decide(every), atol=0.05)
+
+
+def test_votes_equal_those_of_each_pair_alone():
+    rng = np.random.default_rng(4)
+    kernel, shared = svm.gaussian(0.5), rng.integers(0, 9, (12, 2)).astype(float)
+    models = [svm.PairModel(a, b, shared[rng.integers(0, 12, 8)], rng.normal(size=8), rng.normal() / 9, True) for a, b in ((0, 2), (0, 5), (2, 5))]
+    x = rng.uniform(0, 9, (200, 2))
+    votes = [Counter(m.larger if (kernel(p[None], m.vectors) @ m.coefficients)[0] + m.intercept > 0 else m.smaller for m in models) for p in x]
+    assert svm.Voters(models).voted(x, kernel).tolist() == [min(v, key=lambda label: (-v[label], label)) for v in votes]
+
 def test_svm_samples_large_classes_and_keeps_their_weight(spark):
     rows = [(f"r{i}", 2000, i % 50, i % 7, 0) for i in range(1000)] + [("w", 2000, 60, 60, 3)]
     points = svm.weighted_vectors(spark.createDataFrame(rows, SCHEMA), features.FEATURES, most_vectors=40).toPandas()
