@@ -35,28 +35,34 @@ def oscar_circle_ranking(facts: DataFrame, tolerance: float = 1e-5, most_turns:
     changes by more than ``tolerance`` of itself.  If no film won, closeness is null.
     """
     links = materialize(film_people(facts))
-    people = links.groupBy("person_id").agg(F.max("is_director").alias("is_director"), F.count(F.lit(1)).alias("n_films"))
-    films = links.groupBy("wikidata_id").agg(F.count(F.lit(1)).alias("n_people"), F.max("won").alias("won"))
-    edges = materialize(links.select("wikidata_id", "person_id").join(people.select("person_id", "n_films"), "person_id").join(films, "wikidata_id"))
+    people = materialize(
+        links.groupBy("person_id").agg(F.max("is_director").alias("is_director"), F.count(F.lit(1)).alias("n_films")).withColumn("person", F.monotonically_increasing_id())
+    )
+    films = materialize(links.groupBy("wikidata_id").agg(F.count(F.lit(1)).alias("n_people"), F.max("won").alias("won")).withColumn("film", F.monotonically_increasing_id()))
     winners = films.where("won").count()
     if not winners:
         return people.select("person_id", "is_director", "n_films", F.lit(None).cast("double").alias("closeness"))
 
-    start = edges.groupBy("person_id").agg(F.first("n_films").alias("n_films"), F.sum(F.when(F.col("won"), (1 - STAY) / winners / F.col("n_people")).otherwise(0.0)).alias("start"))
-    state = materialize(start.select("person_id", "n_films", "start", F.col("start").alias("now"), F.lit(0.0).alias("before")))
+    # Turns move numbers instead of ids, and each side keeps its links as a list.
+    edges = materialize(links.select("wikidata_id", "person_id").join(people.select("person_id", "person"), "person_id").join(films, "wikidata_id").select("film", "person", "n_people", "won"))
+    casts = materialize(edges.groupBy("film").agg(F.collect_list("person").alias("people")))
+    first = F.sum(F.when(F.col("won"), (1 - STAY) / winners / F.col("n_people")).otherwise(0.0))
+    start = edges.groupBy("person").agg(F.collect_list("film").alias("films"), first.alias("start"))
+    state = materialize(start.select("person", "films", "start", F.col("start").alias("now"), F.lit(0.0).alias("before")))
     # The system's eigenvalues lie between 1 - STAY and 1.
     middle, reach = 1 - STAY / 2, STAY / 2
     weight = 1.0
     for turn in range(most_turns):
-        at_films = edges.join(state.select("person_id", (F.col("now") * STAY / F.col("n_films")).alias("leaves")), "person_id").groupBy("wikidata_id").agg(F.sum("leaves").alias("arrives"))
-        arrived = edges.join(at_films, "wikidata_id").groupBy("person_id").agg(F.sum(F.col("arrives") / F.col("n_people")).alias("arrives"))
+        leaving = state.where("now != 0").select((F.col("now") * STAY / F.size("films")).alias("leaves"), F.explode("films").alias("film"))
+        at_films = leaving.groupBy("film").agg(F.sum("leaves").alias("arrives"))
+        arrived = casts.join(at_films, "film").select((F.col("arrives") / F.size("people")).alias("arrives"), F.explode("people").alias("person")).groupBy("person").agg(F.sum("arrives").alias("arrives"))
         weight = 1.0 if turn == 0 else 1 / (1 - (reach / middle) ** 2 / (2 if turn == 1 else 4) * weight)
-        missing = F.col("start") + F.col("arrives") - F.col("now")
+        missing = F.col("start") + F.coalesce("arrives", F.lit(0.0)) - F.col("now")
         following = weight * (missing / middle + F.col("now") - F.col("before")) + F.col("before")
-        state = materialize(state.join(arrived, "person_id").select("person_id", "n_films", "start", following.alias("now"), F.col("now").alias("before"), missing.alias("missing")))
+        state = materialize(state.join(arrived, "person", "left").select("person", "films", "start", following.alias("now"), F.col("now").alias("before"), missing.alias("missing")))
         wrong = state.agg(F.max(F.when(F.col("missing") != 0, F.coalesce(F.try_divide(F.abs("missing"), F.abs("before")), F.lit(1.0))))).first()[0]
         if (wrong or 0) <= tolerance:
             break
     else:
         warnings.warn(f"shares still change by {wrong:.1e} of themselves after {most_turns} turns", RuntimeWarning, stacklevel=2)
-    return people.join(state.select("person_id", F.greatest("now", F.lit(0.0)).alias("closeness")), "person_id").select("person_id", "is_director", "n_films", "closeness")
+    return people.join(state.select("person", F.greatest("now", F.lit(0.0)).alias("closeness")), "person").select("person_id", "is_director", "n_films", "closeness")

@@ -240,3 +240,14 @@ def test_scores_alone_as_features(spark, data_root):
             nearest = np.lexsort((labels, np.round(((points - x(r)) ** 2).sum(axis=1), 12)))[:40]
             right += int(np.bincount(labels[nearest]).argmax() == r.oscar_wins)
     assert got["knn"].n_train == len(train) and abs(got["knn"].n_correct - right) <= 1
+
+
+def test_turns_of_the_walk_move_numbers_only(spark, monkeypatch):
+    # Two films made up for this test.
+    films = [("f1", 2000, [], ["a"], ["b", "c"], 5.0, 5.0, 2), ("f2", 2001, [], ["c"], ["d"], 5.0, 5.0, 0)]
+    tables, keep = [], circles.materialize
+    monkeypatch.setattr(circles, "materialize", lambda df: tables.append(df.schema) or keep(df))
+    shares = {r.person_id: r.closeness for r in circles.oscar_circle_ranking(spark.createDataFrame(films, FILM)).collect()}
+    assert math.isclose(sum(shares.values()), 1, rel_tol=1e-3) and math.isclose(shares["a"], shares["b"], rel_tol=1e-3)
+    turns = [t for t in tables if "now" in t.names]
+    assert len(turns) > 1 and not any("string" in f.dataType.simpleString() for t in turns for f in t.fields)
