@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.stats import SCORE_METRICS, grid, student_t_two_sided_p, unpivot_metrics
 
 #: Resamples in all, and those that one task draws.
 RESAMPLES, TASK_RESAMPLES = 4000, 250
+#: Genres up to which a film's set is looked up by its parts; their number doubles with every genre.
+FEW_GENRES = 8
 
 
 def scored_films(facts: DataFrame) -> DataFrame:
@@ -24,19 +26,54 @@ def scored_films(facts: DataFrame) -> DataFrame:
     )
 
 
+def genre_parts(genres: str) -> Column:
+    """Every choice of one genre or more from a sorted set, in its order."""
+    choices = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(genres)).cast("int") - 1)
+    return F.transform(choices, lambda c: F.filter(genres, lambda g, i: F.getbit(c, i) == 1))
+
+
+def greatest_overlaps(pairs: DataFrame) -> DataFrame:
+    """The rows of each winner's year and genres that tie for the greatest overlap."""
+    most = F.max("overlap").over(Window.partitionBy("release_year", "genres"))
+    return pairs.withColumn("most", most).where("overlap = most").drop("most")
+
+
+def similar_by_parts(winners: DataFrame, others: DataFrame) -> DataFrame:
+    """The most similar sets among those of up to ``FEW_GENRES`` genres, found by the genres that they share.
+
+    Of all sets that hold a part of a winner's genres the smallest overlap most.  So a winner reads one size for each
+    of its parts, and only the sets behind the best parts are fetched: these share just that part, or a larger
+    one would be better.
+    """
+    few = lambda df, name: df.where(F.size(name).between(1, FEW_GENRES)).select("*", F.explode(genre_parts(name)).alias("part"))
+    offered = few(others, "similar_genres").withColumn("size", F.size("similar_genres"))
+    smallest = offered.groupBy("release_year", "part").agg(F.min("size").alias("size"))
+    overlap = F.size("part") / (F.size("genres") + F.col("size") - F.size("part"))
+    best = greatest_overlaps(few(winners, "genres").join(smallest, ["release_year", "part"]).withColumn("overlap", overlap))
+    return best.join(offered, ["release_year", "part", "size"]).select("release_year", "genres", "similar_genres", "overlap")
+
+
+def similar_by_genre(winners: DataFrame, others: DataFrame) -> DataFrame:
+    """The overlap of all sets that share a genre where one of them has more than ``FEW_GENRES``."""
+    each = lambda df, name: df.select("*", F.explode(name).alias("genre"))
+    many = lambda df, name: df.where(F.size(name) > FEW_GENRES)
+    year = ["release_year", "genre"]
+    met = each(many(winners, "genres"), "genres").join(each(others, "similar_genres"), year)
+    met = met.unionByName(each(winners.where(F.size("genres") <= FEW_GENRES), "genres").join(each(many(others, "similar_genres"), "similar_genres"), year))
+    counted = met.groupBy("release_year", "genres", "similar_genres").agg(F.count(F.lit(1)).alias("shared"))
+    either = F.size("genres") + F.size("similar_genres") - F.col("shared")
+    return counted.withColumn("overlap", F.col("shared") / either).drop("shared")
+
+
 def similar_genre_sets(films: DataFrame) -> DataFrame:
     """(release_year, genres, similar_genres, overlap): for each winner's genres, those of other films of the year that overlap most.
 
     Overlap is shared genres by genres in either.  Sets are compared instead of films, so a year's most common
     genres cost no more than their distinct combinations; all sets that tie for the greatest overlap are kept.
     """
-    year = ["release_year"]
-    sets = lambda df, name: df.select(*year, F.col("genres").alias(name)).distinct().select("*", F.explode(name).alias("genre"))
-    shared = sets(films.where("winner"), "genres").join(sets(films.where("not winner"), "similar_genres"), [*year, "genre"])
-    counted = shared.groupBy(*year, "genres", "similar_genres").agg(F.count(F.lit(1)).alias("shared"))
-    either = F.size("genres") + F.size("similar_genres") - F.col("shared")
-    most = F.max("overlap").over(Window.partitionBy(*year, "genres"))
-    return counted.withColumn("overlap", F.col("shared") / either).withColumn("most", most).where("overlap = most").drop("shared", "most")
+    winners = films.where("winner").select("release_year", "genres").distinct()
+    others = films.where("not winner").select("release_year", F.col("genres").alias("similar_genres")).distinct()
+    return greatest_overlaps(similar_by_parts(winners, others).unionByName(similar_by_genre(winners, others)))
 
 
 def winner_matches(films: DataFrame, sets: DataFrame) -> DataFrame:

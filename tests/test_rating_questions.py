@@ -18,6 +18,7 @@ from reelstats.plans import jobs
 from reelstats.sources.tables import read_table
 from reelstats.streaming.jobs import score_change_alerts
 
+GENRE_SETS = "release_year int, genres array<string>, winner boolean"
 FILM = "wikidata_id string, release_year int, genre array<string>, director array<string>, cast_member array<string>, audience_average double, critic_average double, oscar_wins bigint"
 
 
@@ -91,6 +92,33 @@ def test_matching_without_winners_or_variation(spark):
         assert tuple(got)[1:] == (*want, None, None)
 
 
+def test_similar_genre_sets_equal_comparison_of_all_sets(spark):
+    rng = np.random.default_rng(3)
+    films = [(int(rng.integers(2)), sorted(rng.choice(list("abcdefghijklmn"), rng.integers(13), replace=False).tolist()), bool(rng.random() < 0.3)) for _ in range(300)]
+    want = set()
+    for year, genres in {(y, tuple(g)) for y, g, won in films if won}:
+        others = {tuple(g) for y, g, won in films if y == year and not won and set(g) & set(genres)}
+        overlaps = {g: len(set(g) & set(genres)) / len(set(g) | set(genres)) for g in others}
+        want |= {(year, genres, g, v) for g, v in overlaps.items() if v == max(overlaps.values())}
+    got = matching.similar_genre_sets(spark.createDataFrame(films, GENRE_SETS)).collect()
+    assert len(got) == len(want) and {(r.release_year, tuple(r.genres), tuple(r.similar_genres), r.overlap) for r in got} == want
+
+
+def most_rows(plan):
+    """The most rows that any step of an executed plan put out."""
+    kind, children = plan.getClass().getSimpleName(), plan.children()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else [children.apply(i) for i in range(children.size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, inner)])
+
+
+def test_a_common_genre_does_not_pair_all_sets(spark):
+    films = [(2000, ["a", f"b{i}", f"c{i % 7}{won}"], won) for i in range(400) for won in (True, False)]
+    found = matching.similar_genre_sets(spark.createDataFrame(films, GENRE_SETS))
+    assert {(r.genres[1], r.similar_genres[1], r.overlap) for r in found.collect()} == {(f"b{i}", f"b{i}", 0.5) for i in range(400)}
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(films)
+
+
 def test_intervals_equal_resampling_film_by_film(spark, facts):
     got = {r.metric: r for r in matching.winner_difference_intervals(facts).collect()}
     assert got == {r.metric: r for r in matching.winner_difference_intervals(facts.repartition(5)).collect()}
