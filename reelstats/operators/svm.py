@@ -4,8 +4,10 @@ Each pair minimizes ``0.5 |w|^2 + C * sum(hinge)`` with an unpenalized intercept
 Training rows first collapse to distinct vectors with weights: a vector held by n rows may take up to n * C.  The
 pairs are solved beside each other, each in one task of a single Spark job, however many steps a solver takes.
 
-A task needs a pair's vectors at once.  So each class is represented by at most ``most_vectors`` distinct vectors;
-a class that has more is sampled by a hash of the vector, and the weights of those kept stand for all.
+A task needs a pair's distinct vectors at once.  Award counts are small whole numbers that films share, so their
+vectors grow far slower than the rows, and the Gaussian models of them learn from all.  ``most_vectors`` bounds a class
+for features that hardly repeat and for the linear kernel, which relates all vectors: a class that has more is sampled
+by a hash of the vector, and the weights of those kept stand for all.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TOLERANCE, MOST_STEPS = 1e-3, 500_000
 UNRELATED = 1e-13
 #: Vectors up to which all kernel values of a pair are held in memory.
 WHOLE_KERNEL = 3_000
+#: Distinct vectors of a class where these aren't bounded by the features themselves.
+SAMPLED = 4096
 
 
 def gaussian(gamma: float) -> Kernel:
@@ -135,10 +139,12 @@ class PairModel:
     converged: bool
 
 
-def weighted_vectors(train: DataFrame, features: Sequence[str], most_vectors: int, label: str = LABEL) -> DataFrame:
-    """(label, x, weight): distinct vectors of each class with the rows they stand for."""
+def weighted_vectors(train: DataFrame, features: Sequence[str], most_vectors: int | None, label: str = LABEL) -> DataFrame:
+    """(label, x, weight): distinct vectors of each class with the rows they stand for; all of them without ``most_vectors``."""
     points = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("rows"))
     points = points.select(F.col(label).cast("long").alias("label"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"), "rows")
+    if most_vectors is None:
+        return points.withColumnRenamed("rows", "weight")
     own = Window.partitionBy("label")
     kept = points.withColumn("place", F.row_number().over(own.orderBy(F.xxhash64("x"), "x"))).where(F.col("place") <= most_vectors)
     totals = points.groupBy("label").agg(F.sum("rows").alias("all_rows"))
@@ -146,7 +152,7 @@ def weighted_vectors(train: DataFrame, features: Sequence[str], most_vectors: in
     return kept.join(totals, "label").select("label", "x", scaled.alias("weight"))
 
 
-def fit_pairs(train: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int = 4096) -> list[PairModel]:
+def fit_pairs(train: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int | None = None) -> list[PairModel]:
     """One model for each pair of training labels, solved in parallel; none with fewer than two labels."""
     points = weighted_vectors(train, features, most_vectors).cache()
     try:
@@ -204,7 +210,7 @@ class Voters:
         return self.labels[votes.argmax(axis=1)]
 
 
-def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int = 4096) -> DataFrame:
+def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, features: Sequence[str] = FEATURES, most_vectors: int | None = None) -> DataFrame:
     """The prediction for each distinct test vector: the features and prediction, null without training rows."""
     positions = test.select(*features).distinct()
     models = fit_pairs(train, kernel, c, features, most_vectors)
@@ -226,9 +232,11 @@ def svm_positions(train: DataFrame, test: DataFrame, kernel: Kernel, c: float, f
     return dealt.mapInArrow(predict, f"{schema}, prediction bigint")
 
 
-def kernel_svm_positions(train: DataFrame, test: DataFrame, c: float = 10.0, gamma: float = 0.5, features: Sequence[str] = FEATURES) -> DataFrame:
+def kernel_svm_positions(
+    train: DataFrame, test: DataFrame, c: float = 10.0, gamma: float = 0.5, features: Sequence[str] = FEATURES, most_vectors: int | None = None
+) -> DataFrame:
     """Gaussian-kernel predictions per distinct test vector, on the features as they are."""
-    return svm_positions(train, test, gaussian(gamma), c, features)
+    return svm_positions(train, test, gaussian(gamma), c, features, most_vectors)
 
 
 def linear_svm_positions(train: DataFrame, test: DataFrame, c: float = 0.001, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -238,4 +246,4 @@ def linear_svm_positions(train: DataFrame, test: DataFrame, c: float = 0.001, fe
     def scaled(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return linear((x - scale[:, 0]) / scale[:, 1], (y - scale[:, 0]) / scale[:, 1])
 
-    return svm_positions(train, test, scaled, c, features)
+    return svm_positions(train, test, scaled, c, features, SAMPLED)

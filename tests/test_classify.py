@@ -196,6 +196,14 @@ def test_svm_samples_large_classes_and_keeps_their_weight(spark):
     assert np.allclose(points.groupby("label").weight.sum(), [1000, 1])
 
 
+def test_kernel_svm_learns_from_every_vector_of_large_classes(spark):
+    place = F.col("id") % 2
+    spread = [(10 * F.floor(F.col("id") / 100)).alias("nominations"), (10 * (F.col("id") % 100)).alias("wins")]
+    train = spark.range(8600).select(F.col("id").cast("string").alias("wikidata_id"), *spread, place.alias("label"))
+    found = svm.kernel_svm_positions(train, train)
+    assert train.join(found, list(features.FEATURES)).where("prediction = label").count() == 8600
+
+
 def test_svm_with_one_label_or_none(spark):
     test = spark.createDataFrame([("t", 2017, 1, 1, 0)], SCHEMA)
     for rows, want in (([], None), ([("a", 2000, 1, 1, 4)], 4)):
