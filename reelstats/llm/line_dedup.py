@@ -144,14 +144,36 @@ def extension(side: str, n: Lengths) -> Column:
     return (equal(side) + F.when(equal(side) == 4, equal(f"far_{side}")).otherwise(0)) * n.step
 
 
-def with_original(places: DataFrame, keys: list[str], *carried: str) -> DataFrame:
-    """Places that have an earlier one with equal keys, and the first of these as ``original``.
+def first_places(places: DataFrame, keys: list[str], *carried: str) -> DataFrame:
+    """The first place with each value of the keys as ``original``, and how many places have it.
 
-    The originals are written before the join, so that Spark can split the places of a very common key.
+    Write them before places are joined to them, so that Spark can split the places of a very common key.
     """
     first = F.min(F.struct(*KEY, "place", *carried)).alias("original")
-    originals = places.groupBy(*keys).agg(first, F.count("*").alias("places")).where("places > 1").drop("places")
-    return places.join(stored(originals, "original-places"), keys).where(F.struct(*KEY, "place") > F.struct(*[F.col(f"original.{c}") for c in (*KEY, "place")]))
+    return places.groupBy(*keys).agg(first, F.count("*").alias("places"))
+
+
+def with_original(places: DataFrame, originals: DataFrame, keys: list[str]) -> DataFrame:
+    """Places that have an earlier one with equal keys, and the first of these as ``original``."""
+    repeated = originals.where("places > 1").drop("places")
+    return places.join(repeated, keys).where(F.struct(*KEY, "place") > F.struct(*[F.col(f"original.{c}") for c in (*KEY, "place")]))
+
+
+def ways_to_match(distinct: DataFrame, steps: int) -> DataFrame:
+    """Places once for each way to deal ``steps`` equal steps to both sides, with a hash of these steps as ``way``.
+
+    One side always has the larger part.  Where that is all four near steps or more, places whose near steps on that
+    side are their own can't match and are left out.
+    """
+    for side in ("before", "after"):
+        alike = distinct.groupBy("fingerprint", side).agg(F.count("*").alias("places")).where("places > 1")
+        distinct = distinct.join(alike.select("fingerprint", side, F.lit(True).alias(f"shares_{side}")), ["fingerprint", side], "left")
+    ways = []
+    for k in range(steps + 1):
+        way = F.xxhash64("fingerprint", F.lit(k), *steps_around("before", k), *steps_around("after", steps - k))
+        side = "before" if k >= steps - k else "after"
+        ways.append(F.when(F.col(f"shares_{side}"), way) if max(k, steps - k) >= 4 else way)
+    return distinct.withColumn("way", F.explode(F.array_compact(F.array(*ways)))).drop("shares_before", "shares_after")
 
 
 def matches_of(found: DataFrame, n: Lengths, least: int) -> DataFrame:
@@ -164,11 +186,10 @@ def matches_of(found: DataFrame, n: Lengths, least: int) -> DataFrame:
     often = found.groupBy("fingerprint").agg(F.count("*").alias("places")).where("places > 1").select("fingerprint")
     shared = stored(found.join(stored(often, "repeated-fingerprints"), "fingerprint"), "shared-fingerprints")
     alike = ["fingerprint", *AROUND]
-    copies = with_original(shared, alike).withColumns({"back": F.lit(n.window), "onward": F.lit(n.line + n.window)})
-    distinct = shared.groupBy(*alike).agg(F.min(F.struct(*KEY, "place", "left")).alias("own")).select(*alike, "own.*")
-    steps = min(8, -(-(least - n.line) // n.step))
-    ways = [F.xxhash64("fingerprint", F.lit(k), *steps_around("before", k), *steps_around("after", steps - k)) for k in range(steps + 1)]
-    partly = with_original(distinct.withColumn("way", F.explode(F.array(*ways))), ["way"], *AROUND)
+    originals = stored(first_places(shared, alike, "left"), "places-alike")
+    copies = with_original(shared, originals, alike).withColumns({"back": F.lit(n.window), "onward": F.lit(n.line + n.window)})
+    ways = ways_to_match(originals.select(*alike, "original.*"), min(8, -(-(least - n.line) // n.step)))
+    partly = with_original(ways, stored(first_places(ways, ["way"], *AROUND).where("places > 1"), "original-places"), ["way"])
     partly = partly.withColumns({"back": extension("before", n), "onward": extension("after", n) + n.line})
     columns = [*KEY, "place", "left", "original.doc_id", "original.text_hash", "original.place", "back", "onward"]
     names = [*KEY, "place", "left", "from_doc", "from_text", "from_place", "back", "onward"]

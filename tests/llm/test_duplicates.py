@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from reelstats.llm.components import connected_components
-from reelstats.llm.line_dedup import without_repeated_passages
+from reelstats.llm.line_dedup import ways_to_match, without_repeated_passages
 from reelstats.llm.near_duplicates import near_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -106,6 +106,14 @@ def repeats(rows, least):
     return out
 
 
+def test_places_are_compared_only_where_their_near_steps_are_shared(spark):
+    sides = [(1, 1), (1, 2), (3, 3), (4, 4)]  # the first two share the steps before the line
+    rows = [(7, before, i, after, 50 + i) for i, (before, after) in enumerate(sides)]
+    places = spark.createDataFrame(rows, "fingerprint long, before long, far_before long, after long, far_after long")
+    assert {r.far_before: r["count"] for r in ways_to_match(places, 7).groupBy("far_before").count().collect()} == {0: 4, 1: 4}
+    assert ways_to_match(places, 3).count() == 4 * 4
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_repeated_passages_go_wherever_they_begin(spark, seed):
     rng = random.Random(seed)
