@@ -9,7 +9,7 @@ DataFrame operations:
    passage as long as a window and a line is sure to share one with its earlier occurrence.
 2. A fingerprint carries hashes of the words around it, a few words each, as far as the window reaches.  That
    leads to the next fingerprint or to the end of the passage.
-3. A place is joined to the first one, by doc_id and word, that has the same fingerprint and enough of the same words
+3. A place is compared with the first one, by doc_id and word, that has the same fingerprint and enough of the same words
    around it, so a common line doesn't hide a passage that began to repeat later.
 4. Matches that touch make one run.  Runs that are long enough go; the original stays.
 """
@@ -144,36 +144,27 @@ def extension(side: str, n: Lengths) -> Column:
     return (equal(side) + F.when(equal(side) == 4, equal(f"far_{side}")).otherwise(0)) * n.step
 
 
-def first_places(places: DataFrame, keys: list[str], *carried: str) -> DataFrame:
-    """The first place with each value of the keys as ``original``, and how many places have it.
+def first_place(keys: list[str], *carried: str) -> Column:
+    """The first place, by doc_id and word, of those with the same values of the keys."""
+    return F.first(F.struct(*KEY, "place", *carried)).over(Window.partitionBy(*keys).orderBy(*KEY, "place"))
 
-    Write them before places are joined to them, so that Spark can split the places of a very common key.
-    """
-    first = F.min(F.struct(*KEY, "place", *carried)).alias("original")
-    return places.groupBy(*keys).agg(first, F.count("*").alias("places"))
-
-
-def with_original(places: DataFrame, originals: DataFrame, keys: list[str]) -> DataFrame:
-    """Places that have an earlier one with equal keys, and the first of these as ``original``."""
-    repeated = originals.where("places > 1").drop("places")
-    return places.join(repeated, keys).where(F.struct(*KEY, "place") > F.struct(*[F.col(f"original.{c}") for c in (*KEY, "place")]))
 
-
-def ways_to_match(distinct: DataFrame, steps: int) -> DataFrame:
+def ways_to_match(places: DataFrame, steps: int, compared: Column | None = None) -> DataFrame:
     """Places once for each way to deal ``steps`` equal steps to both sides, with a hash of these steps as ``way``.
 
     One side always has the larger part.  Where that is all four near steps or more, places whose near steps on that
-    side are their own can't match and are left out.
+    side are their own can't match and are left out.  Places that aren't ``compared`` stay once, without a way.
     """
-    for side in ("before", "after"):
-        alike = distinct.groupBy("fingerprint", side).agg(F.count("*").alias("places")).where("places > 1")
-        distinct = distinct.join(alike.select("fingerprint", side, F.lit(True).alias(f"shares_{side}")), ["fingerprint", side], "left")
+    compared = F.lit(True) if compared is None else compared
+    shares = {side: F.count_if(compared).over(Window.partitionBy("fingerprint", side)) > 1 for side in ("before", "after")}
+    marked = places.withColumns({f"shares_{side}": shared for side, shared in shares.items()})
     ways = []
     for k in range(steps + 1):
         way = F.xxhash64("fingerprint", F.lit(k), *steps_around("before", k), *steps_around("after", steps - k))
         side = "before" if k >= steps - k else "after"
         ways.append(F.when(F.col(f"shares_{side}"), way) if max(k, steps - k) >= 4 else way)
-    return distinct.withColumn("way", F.explode(F.array_compact(F.array(*ways)))).drop("shares_before", "shares_after")
+    own = F.when(compared, F.array_compact(F.array(*ways))).otherwise(F.array(F.lit(None).cast("long")))
+    return marked.withColumn("way", F.explode(own)).drop("shares_before", "shares_after")
 
 
 def matches_of(found: DataFrame, n: Lengths, least: int) -> DataFrame:
@@ -182,21 +173,29 @@ def matches_of(found: DataFrame, n: Lengths, least: int) -> DataFrame:
     The first place of a fingerprint may share only its line, and a later one the whole passage.  So places are
     compared with the first that has the same steps around the line, for every way to deal the steps that a
     passage has at least to both sides.  Places that are equal in all steps need one comparison.
+
+    Fingerprints outweigh the texts, so they are dealt out once: all windows before the table is written have the
+    fingerprint among their keys.
     """
-    often = found.groupBy("fingerprint").agg(F.count("*").alias("places")).where("places > 1").select("fingerprint")
-    shared = stored(found.join(stored(often, "repeated-fingerprints"), "fingerprint"), "shared-fingerprints")
-    alike = ["fingerprint", *AROUND]
-    originals = stored(first_places(shared, alike, "left"), "places-alike")
-    copies = with_original(shared, originals, alike).withColumns({"back": F.lit(n.window), "onward": F.lit(n.line + n.window)})
-    ways = ways_to_match(originals.select(*alike, "original.*"), min(8, -(-(least - n.line) // n.step)))
-    partly = with_original(ways, stored(first_places(ways, ["way"], *AROUND).where("places > 1"), "original-places"), ["way"])
+    often = F.count("*").over(Window.partitionBy("fingerprint"))
+    shared = found.withColumn("places", often).where("places > 1").drop("places")
+    shared = shared.withColumn("original", first_place(["fingerprint", *AROUND]))
+    alike = Window.partitionBy("fingerprint", *AROUND).orderBy(*KEY, "place")
+    shared = shared.withColumn("turn", F.row_number().over(alike))
+    ways = ways_to_match(shared, min(8, -(-(least - n.line) // n.step)), F.col("turn") == 1)
+    # A place with a way needs the steps around it, and one without its original.
+    needed = {c: F.when(F.col("way").isNotNull(), F.col(c)) for c in AROUND} | {"original": F.when(F.col("way").isNull(), F.col("original"))}
+    places = stored(ways.withColumns(needed).drop("fingerprint", "turn"), "shared-places")
+    copies = places.where("way IS NULL").withColumns({"back": F.lit(n.window), "onward": F.lit(n.line + n.window)})
+    partly = places.where("way IS NOT NULL").withColumn("original", first_place(["way"], *AROUND))
     partly = partly.withColumns({"back": extension("before", n), "onward": extension("after", n) + n.line})
     columns = [*KEY, "place", "left", "original.doc_id", "original.text_hash", "original.place", "back", "onward"]
     names = [*KEY, "place", "left", "from_doc", "from_text", "from_place", "back", "onward"]
     both = copies.select(*columns).toDF(*names).unionByName(partly.select(*columns).toDF(*names))
     same = (F.col("doc_id") == F.col("from_doc")) & (F.col("text_hash") == F.col("from_text"))
     return (
-        both.withColumn("onward", F.least("onward", "left"))
+        both.where(F.struct(*KEY, "place") > F.struct("from_doc", "from_text", "from_place"))
+        .withColumn("onward", F.least("onward", "left"))
         .where(F.least("back", "place") + F.col("onward") >= least)
         .select(*KEY, F.greatest(F.col("place") - F.col("back"), F.when(same, F.col("from_place") + F.col("onward")), F.lit(0)).alias("first"), (F.col("place") + F.col("onward")).alias("end"))
         .where("end > first")
@@ -208,7 +207,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, runs): the words to remove, as sorted (first, end), for documents that have any."""
     n = lengths(min_words)
     least = min_words - 2 * (n.step - 1)
-    matches = matches_of(stored(fingerprints(docs, n), "fingerprints"), n, min(least, n.line + n.window))
+    matches = matches_of(fingerprints(docs, n), n, min(least, n.line + n.window))
     document = Window.partitionBy(*KEY).orderBy("first", "end")
     reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
     opened = matches.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(document))

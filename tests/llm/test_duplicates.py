@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from reelstats.llm import line_dedup
 from reelstats.llm.components import connected_components
 from reelstats.llm.line_dedup import ways_to_match, without_repeated_passages
 from reelstats.llm.near_duplicates import near_duplicates
@@ -114,6 +115,21 @@ def test_places_are_compared_only_where_their_near_steps_are_shared(spark):
     assert ways_to_match(places, 3).count() == 4 * 4
 
 
+def test_fingerprints_are_dealt_out_and_written_once(spark, monkeypatch, capsys):
+    plans, stored = [], line_dedup.stored
+
+    def watched(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    passage = " ".join(WORDS[:60])
+    found = without_repeated_passages(documents(spark, [(1, passage), (2, passage)])).collect()
+    assert sorted((r.doc_id, r.removed_words) for r in found) == [(1, 0), (2, 60)]
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_repeated_passages_go_wherever_they_begin(spark, seed):
     rng = random.Random(seed)
