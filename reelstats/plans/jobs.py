@@ -439,12 +439,12 @@ def compare_models_random(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- outputs and streams
 
 
-def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
+def _work_dir(spark: SparkSession, job: str, folder: str, layout: int = 2) -> str:
     """A fixed location in the shared folder for one job over one input folder.
 
     Fixed, so that a rerun finds the previous checkpoint and output and
-    resumes or replaces them instead of starting a second copy.  The number
-    in the path is that of the tables' layout: outputs in an older layout
+    resumes or replaces them instead of starting a second copy.  ``layout``
+    is that of the job's tables and stream state: outputs in an older layout
     stay untouched, and their jobs begin anew.
     """
     import hashlib
@@ -453,7 +453,7 @@ def _work_dir(spark: SparkSession, job: str, folder: str) -> str:
     from reelstats.session import shared_folder
 
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(shared_folder(spark), "reelstats", "layout-2", job, tag)
+    return os.path.join(shared_folder(spark), "reelstats", f"layout-{layout}", job, tag)
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,7 +558,7 @@ def director_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     return stream_jobs.director_profile_stream(
         spark, read_table(spark, folder, "movies"), table_stream_path(folder, "ratings"), table_stream_path(folder, "awards"),
-        _work_dir(spark, "director_profile_stream", folder),
+        _work_dir(spark, "director_profile_stream", folder, layout=3),
     )
 
 

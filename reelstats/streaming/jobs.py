@@ -284,7 +284,10 @@ def director_profile_stream(
     """The per-director profile, brought up to date by every micro-batch of clean films.
 
     The table holds each director's credits and totals beside the means,
-    so a batch only adds its own credits, summed per director.
+    so a batch only adds its own credits, summed per director.  Columns are
+    chosen before the batches are cut, since Spark can't tell from the
+    batch function which ones it reads, and the join would keep them all in
+    its state.
     """
     totals = {f"total_{source}": source for _, source in PROFILE_MEASURES}
     means = [(F.col(f"total_{source}") / F.col("n_credits")).alias(name) for name, source in PROFILE_MEASURES]
@@ -309,6 +312,7 @@ def director_profile_stream(
     target = os.path.join(work, "table")
     writer = (
         clean_film_stream(spark, movies, ratings_source, awards_source, max_files_per_trigger)
+        .select("director", *totals.values())
         .writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
         .foreachBatch(write)
     )

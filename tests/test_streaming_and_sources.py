@@ -71,6 +71,30 @@ def test_incremental_facts_and_profile_equal_batch(spark, odd, scratch):
     assert diff(profile.collect(), expected.collect()) == []
 
 
+def test_profile_stream_keeps_only_what_it_averages(spark, scratch):
+    import datetime
+
+    from reelstats import schemas
+
+    # Made-up films and crawl rows: one film without an id, one listed twice, one without award text.
+    day = datetime.datetime(2017, 3, 1)
+    films = [("Q1", "tt1", ["a", None, "a"]), ("Q2", "tt2", ["a", "b"]), ("Q2", "tt2", ["b"]), ("Q3", None, ["c"])]
+    movies = spark.createDataFrame(
+        [(q, "x", tt, None, "x", "2001-01-01", people, ["z"], *[None] * 5) for q, tt, people in films], schemas.MOVIES
+    )
+    ratings = [("m/1", "tt1", 2.0, 50, 1, 4.0, 50, day), ("m/2", "tt2", 5.0, 50, 1, 1.0, 50, day), ("m/3", None, 1.0, 1, 1, 1.0, 1, day)]
+    awards = [("tt1", "Won 2 Oscars. Another 3 wins & 5 nominations.", None, None, day), ("tt2", None, None, None, day), (None, "3 wins", None, None, day)]
+    spark.createDataFrame(ratings, schemas.RATINGS).coalesce(1).write.parquet(f"{scratch}/r/0")
+    spark.createDataFrame(awards, schemas.AWARDS).coalesce(1).write.parquet(f"{scratch}/a/0")
+    profile = stream_jobs.director_profile_stream(spark, movies, f"{scratch}/r/*", f"{scratch}/a/*", f"{scratch}/w")
+    found = {r.director_id: [round(x, 9) for x in r[1:]] for r in profile.collect()}
+    assert found == {"a": [0.3, 0.3, 3.333333333, 2.0, 1.333333333, 0.0], "b": [0.5, 0.1, 0.0, 0.0, 0.0, 0.0]}
+    state = spark.read.format("statestore").option("path", f"{scratch}/w/checkpoint")
+    kept = {side: set(state.option("joinSide", side).load().schema["value"].dataType.names) for side in ("left", "right")}
+    assert kept["left"] - {"matched"} == {"r_imdb_id", "director", "audience_average", "critic_average"}
+    assert kept["right"] - {"matched"} == {"imdb_id", "nominations", "wins", "oscar_nominations", "oscar_wins"}
+
+
 def test_daily_counts_accept_late_rows(spark, scratch):
     import datetime
 
