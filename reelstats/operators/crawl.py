Shuffle only the columns film_master shows

Symptom: The film record shuffled about twice the size of its input tables.
Evidence: For 480,000 films (0.09 GB) it wrote 174 MB of shuffle and read 201 MB. 66 MB of that were the latest award rows: their aggregate picked whole rows, so Spark read and shuffled plots and genres that the record leaves out. Pages looked up by film id carried their page id twice.
Fix: The latest award rows now pick each column by an aggregate of its own, so unused ones drop out of scan and shuffle. The newest page of a film is the least of its records, which needs one copy of the page id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 426 s, shuffle 1.82 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.31 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 226 -> 210 MB; at 6 GB of input CPU 1490 -> 1300 s, shuffle 10.94 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.85 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 436 -> 471 s, shuffle 1.82 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.31 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 226 -> 210 MB.

@@ -25,16 +25,23 @@ RATING_VALUES = (
 )
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "fetched_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str = "fetched_at", one_by_one: bool = False) -> DataFrame:
     """The row with the greatest ``order`` value for each key, all columns as stored.
 
     ``max_by`` over a struct of the row is an ordinary aggregate with a
     map-side partial step: a key with many fetches is reduced in each task
     before the shuffle, unlike a window, which would sort all of a key's
     rows in one task.
+
+    With ``one_by_one``, each column has an aggregate of its own, so Spark
+    neither reads nor shuffles those that the caller leaves out.  All of
+    them see the rows in the same order and so pick the same one.  Each
+    carries the ``order`` value along, which pays for wide columns.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
+    if one_by_one:
+        return df.groupBy(key).agg(*[(F.max(c) if c == order else F.max_by(c, order)).alias(c) for c in others]).select(*cols)
     best = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("row"))
     return best.select(key, *[F.col(f"row.{c}").alias(c) for c in others]).select(*cols)
 
@@ -55,7 +62,7 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 
 def dedupe_awards(awards: DataFrame) -> DataFrame:
     """The latest fetch of each film's award summary."""
-    return latest_per_key(awards.filter(F.col("imdb_id").isNotNull()), "imdb_id").select(
+    return latest_per_key(awards.filter(F.col("imdb_id").isNotNull()), "imdb_id", one_by_one=True).select(
         "imdb_id", "omdb_awards", "omdb_genres", "omdb_plot", "fetched_at"
     )
 
@@ -96,13 +103,15 @@ def film_master(movies: DataFrame, ratings: DataFrame, awards: DataFrame) -> Dat
     """
     pages = dedupe_ratings(ratings)
     values = [c for c in RATING_VALUES if c != "imdb_id"]
-    record = F.struct(F.col("rotten_tomatoes_id").alias("page"), *values)
-    own = pages.select(F.col("rotten_tomatoes_id").alias("page_key"), record.alias("own"))
-    newest_first = F.struct(-F.unix_micros("fetched_at"), F.col("rotten_tomatoes_id"))
+    record = [F.col("rotten_tomatoes_id").alias("page"), *values]
+    own = pages.select(F.col("rotten_tomatoes_id").alias("page_key"), F.struct(*record).alias("own"))
+    # Page ids are unique here, so the least of these is the newest page, and on a tie the one with the smallest id.
+    newest_first = F.struct((-F.unix_micros("fetched_at")).alias("age"), *record)
     linked = (
         pages.filter(F.col("imdb_id").isNotNull())
         .groupBy(F.col("imdb_id").alias("film_key"))
-        .agg(F.min_by(record, newest_first).alias("linked"))
+        .agg(F.min(newest_first).alias("linked"))
+        .withColumn("linked", F.col("linked").dropFields("age"))
     )
     texts = dedupe_awards(awards).select(F.col("imdb_id").alias("text_key"), F.col("omdb_awards").alias("awards"))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
+from reelstats import schemas
 from reelstats.functions.dates import release_timestamp
-from reelstats.operators import stats, summaries
+from reelstats.operators import crawl, stats, summaries
 from reelstats.operators.bayes import gaussian_nb_classify
 from reelstats.plans import jobs
 from reelstats.sources.files import read_headerless_csv, write_headerless_csv
@@ -67,3 +69,31 @@ def test_pairs_of_directors_and_cast(spark):
     facts = spark.createDataFrame(rows, "wikidata_id string, director array<string>, cast_member array<string>, audience_average double, critic_average double")
     found = {(r.director_id, r.cast_id): (r.n_films, round(r.avg_audience_average, 9), round(r.avg_critic_average, 9)) for r in summaries.cast_director_pairs(facts).collect()}
     assert found == {("d", "a"): (2, 0.7, 0.6), ("d", "b"): (1, 0.5, 0.7), ("a", "a"): (1, 0.9, 0.2)}
+
+
+def test_film_records_carry_only_what_they_show(spark, sf0001):
+    shown = jobs.film_master(spark, sf0001)
+    assert not {"omdb_plot", "omdb_genres"} & set(re.findall(r"\w+", shown._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_film_records_from_repeated_and_odd_fetches(spark):
+    # Films, pages and award texts are made up for the test.
+    old, new = datetime.datetime(2017, 1, 1), datetime.datetime(2017, 2, 1)
+    films = [("Q1", "tt1", "m/c"), ("Q2", "tt1", "m/gone"), ("Q3", "tt2", None), ("Q4", None, None), ("Q4", "tt3", None)]
+    movies = spark.createDataFrame([(q, None, tt, page, *[None] * 9) for q, tt, page in films], schemas.MOVIES)
+    ratings = [
+        ("m/a", "tt1", float("nan"), None, 5, 1.0, 1, new), ("m/a", "tt1", float("nan"), None, 5, 1.0, 1, new), ("m/a", "tt2", 1.0, 1, 1, 1.0, 1, old),
+        ("m/b", "tt1", 2.0, 2, 2, 2.0, 2, new), ("m/c", "tt1", 3.0, 3, 3, 3.0, 3, old), ("m/d", None, 4.0, 4, 4, 4.0, 4, new),
+    ]
+    awards = [("tt1", "3 wins", "Drama", "x", old), ("tt1", None, "Drama", "y", new), ("tt2", "2 wins", None, None, new), ("tt2", "1 win", "War", "z", old), (None, "9 wins", None, None, new)]
+    found = crawl.film_master(movies, spark.createDataFrame(ratings, schemas.RATINGS), spark.createDataFrame(awards, schemas.AWARDS))
+    rows = sorted(((r.wikidata_id, r.imdb_id or "", r.linked_by, r.rating_page_id, r.audience_ratings, r.awards, r.wins) for r in found.collect()))
+    assert rows == [
+        ("Q1", "tt1", "page", "m/c", 3, None, 0),
+        ("Q2", "tt1", "film", "m/a", 5, None, 0),
+        ("Q3", "tt2", "none", None, None, "2 wins", 2),
+        ("Q4", "", "none", None, None, None, 0),
+        ("Q4", "tt3", "none", None, None, None, 0),
+    ]
+    latest = {r.imdb_id: tuple(r)[1:] for r in crawl.dedupe_awards(spark.createDataFrame(awards, schemas.AWARDS)).collect()}
+    assert latest == {"tt1": (None, "Drama", "y", new), "tt2": ("2 wins", None, None, new)}
