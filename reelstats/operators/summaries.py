@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.prepare import PLACEHOLDER
@@ -67,17 +67,29 @@ def cast_director_pairs(facts: DataFrame, placeholder: str = PLACEHOLDER) -> Dat
     """Per director and cast member: the distinct clean films they share and the mean scores over their rows.
 
     A row counts once per pair, even if it lists a person repeatedly; null
-    and placeholder elements form no pair.  Pairs are summed within each
-    task before the shuffle, so a large cast costs one row per pair there.
+    and placeholder elements form no pair.  A film is far smaller than its
+    pairs, so rows are first summed per film and films brought together by
+    id.  Each task then marks a film's pairs once, and only sums per pair
+    are left to shuffle.
     """
 
     def people(name: str) -> Column:
-        return F.explode(F.array_distinct(F.filter(name, lambda p: p.isNotNull() & (p != placeholder))))
-
-    scored = facts.select(people("director").alias("director_id"), "cast_member", "wikidata_id", "audience_average", "critic_average")
-    pairs = scored.select("director_id", people("cast_member").alias("cast_id"), "wikidata_id", "audience_average", "critic_average")
-    return pairs.groupBy("director_id", "cast_id").agg(
-        F.countDistinct("wikidata_id").alias("n_films"),
-        F.avg("audience_average").alias("avg_audience_average"),
-        F.avg("critic_average").alias("avg_critic_average"),
+        return F.array_distinct(F.filter(name, lambda p: p.isNotNull() & (p != placeholder)))
+
+    scores = ("audience_average", "critic_average")
+    # The joins leave clean films partitioned by imdb id, so with it as a key the rows are summed where they are.
+    keys = [c for c in ("imdb_id", "wikidata_id") if c in facts.columns]
+    # Rows with and without a score stay apart, so one count serves both scores.
+    known = [F.col(c).isNotNull() for c in scores]
+    films = facts.groupBy(*keys, people("director").alias("directors"), people("cast_member").alias("cast"), *known).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in scores]
+    )
+    # All partitions are kept: adaptive execution would merge them by the size of films, before these grow into pairs.
+    by_film = films.repartition(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wikidata_id")
+    led = by_film.select(F.explode("directors").alias("director_id"), "cast", "wikidata_id", "n", *scores)
+    pairs = led.select("director_id", F.explode("cast").alias("cast_id"), "wikidata_id", "n", *scores)
+    same_film = Window.partitionBy("wikidata_id", "director_id", "cast_id").orderBy("wikidata_id")
+    return pairs.withColumn("nth", F.row_number().over(same_film)).groupBy("director_id", "cast_id").agg(
+        F.count_if((F.col("nth") == 1) & F.col("wikidata_id").isNotNull()).alias("n_films"),
+        *[(F.sum(c) / F.sum(F.when(F.col(c).isNotNull(), F.col("n")))).alias(f"avg_{c}") for c in scores],
     )

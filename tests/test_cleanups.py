@@ -71,6 +71,23 @@ def test_pairs_of_directors_and_cast(spark):
     assert found == {("d", "a"): (2, 0.7, 0.6), ("d", "b"): (1, 0.5, 0.7), ("a", "a"): (1, 0.9, 0.2)}
 
 
+def test_pairs_from_repeated_and_missing_ids(spark):
+    # Films and people are made up for the test: f1 is listed under two film ids and with another cast, one film has no id.
+    rows = [
+        ("f1", "tt1", ["d"], ["a", "b"], 0.2, 0.4), ("f1", "tt1", ["d"], ["a", "b"], 0.4, 0.4), ("f1", "tt2", ["d"], ["a", "c"], 0.9, None),
+        (None, "tt3", ["d"], ["a", "e"], 0.5, 0.6), ("f2", "tt4", ["d"], ["a"], 0.5, None), ("f2", "tt4", ["d"], ["c"], None, None), ("f3", "tt5", ["d"], [], 1.0, 1.0),
+    ]
+    facts = spark.createDataFrame(rows, "wikidata_id string, imdb_id string, director array<string>, cast_member array<string>, audience_average double, critic_average double")
+    found = {r.cast_id: tuple(x if x is None else round(x, 9) for x in r[2:]) for r in summaries.cast_director_pairs(facts).collect()}
+    assert found == {"a": (2, 0.5, 0.466666667), "b": (1, 0.3, 0.4), "c": (2, 0.9, None), "e": (0, 0.5, 0.6)}
+    assert summaries.cast_director_pairs(facts.limit(0)).count() == 0
+
+
+def test_pairs_are_shuffled_once(spark, sf0001):
+    plan = jobs.cast_director_pairs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(director_id", plan)) == 1
+
+
 def test_film_records_carry_only_what_they_show(spark, sf0001):
     shown = jobs.film_master(spark, sf0001)
     assert not {"omdb_plot", "omdb_genres"} & set(re.findall(r"\w+", shown._jdf.queryExecution().executedPlan().toString()))
